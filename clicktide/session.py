@@ -43,10 +43,8 @@ def build_session(master: str | None = None, app_name: str = "clicktide", **extr
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by the session, if any."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    return sc.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    return configured or sc.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -63,8 +61,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
                 "clicktide keeps job outputs and checkpoints there"
             )
         folder = tempfile.mkdtemp(prefix="clicktide-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

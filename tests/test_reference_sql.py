@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clicktide.plans import metrics, quality, shape, star
+from clicktide.plans import landing, layers, metrics, quality, shape, star
 from tests.compare import assert_same
 
 CASES = {
@@ -33,6 +33,12 @@ CASES = {
     "flatten_events": (shape.flatten_events, shape.FLATTEN_EVENTS_SQL),
     "extract_properties": (shape.extract_properties, shape.EXTRACT_PROPERTIES_SQL),
     "normalize_clean_events": (shape.normalize_clean_events, shape.NORMALIZE_CLEAN_EVENTS_SQL),
+    "cleanse_bronze_to_silver": (layers.cleanse_bronze_to_silver, layers.CLEANSE_BRONZE_TO_SILVER_SQL),
+    "silver_layer_job": (layers.silver_layer_job, layers.SILVER_LAYER_JOB_SQL),
+    "run_all_layers": (layers.run_all_layers, layers.RUN_ALL_LAYERS_SQL),
+    "landing_file_health": (landing.landing_file_health, landing.LANDING_FILE_HEALTH_SQL),
+    "schema_drift_report": (landing.schema_drift_report, landing.SCHEMA_DRIFT_REPORT_SQL),
+    "export_events_to_landing": (landing.export_events_to_landing, landing.EXPORT_EVENTS_TO_LANDING_SQL),
 }
 
 
