@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clicktide.plans import landing, layers, metrics, quality, shape, star
+from clicktide.plans import behaviour, landing, layers, metrics, quality, shape, star
 from tests.compare import assert_same
 
 CASES = {
@@ -39,6 +39,25 @@ CASES = {
     "landing_file_health": (landing.landing_file_health, landing.LANDING_FILE_HEALTH_SQL),
     "schema_drift_report": (landing.schema_drift_report, landing.SCHEMA_DRIFT_REPORT_SQL),
     "export_events_to_landing": (landing.export_events_to_landing, landing.EXPORT_EVENTS_TO_LANDING_SQL),
+    "session_summary": (behaviour.session_summary, behaviour.SESSION_SUMMARY_SQL),
+    "sessionize_by_inactivity": (behaviour.sessionize_by_inactivity, behaviour.SESSIONIZE_BY_INACTIVITY_SQL),
+    "sessionize_by_count": (behaviour.sessionize_by_count, behaviour.SESSIONIZE_BY_COUNT_SQL),
+    "user_daily_activity": (behaviour.user_daily_activity, behaviour.USER_DAILY_ACTIVITY_SQL),
+    "page_transition_counts": (behaviour.page_transition_counts, behaviour.PAGE_TRANSITION_COUNTS_SQL),
+    "latest_user_profile": (behaviour.latest_user_profile, behaviour.LATEST_USER_PROFILE_SQL),
+    "user_plan_history": (behaviour.user_plan_history, behaviour.USER_PLAN_HISTORY_SQL),
+    "new_vs_returning_users": (behaviour.new_vs_returning_users, behaviour.NEW_VS_RETURNING_USERS_SQL),
+    "retention_by_first_seen": (behaviour.retention_by_first_seen, behaviour.RETENTION_BY_FIRST_SEEN_SQL),
+    "rolling_7day_active_users": (behaviour.rolling_7day_active_users, behaviour.ROLLING_7DAY_ACTIVE_USERS_SQL),
+    "ordered_user_funnel": (behaviour.ordered_user_funnel, behaviour.ORDERED_USER_FUNNEL_SQL),
+    "revenue_by_product": (behaviour.revenue_by_product, behaviour.REVENUE_BY_PRODUCT_SQL),
+    "top_products_by_revenue": (behaviour.top_products_by_revenue, behaviour.TOP_PRODUCTS_BY_REVENUE_SQL),
+    "top_search_queries": (behaviour.top_search_queries, behaviour.TOP_SEARCH_QUERIES_SQL),
+    "video_play_stats": (behaviour.video_play_stats, behaviour.VIDEO_PLAY_STATS_SQL),
+    "revenue_by_country_device": (behaviour.revenue_by_country_device, behaviour.REVENUE_BY_COUNTRY_DEVICE_SQL),
+    "plan_revenue_split": (behaviour.plan_revenue_split, behaviour.PLAN_REVENUE_SPLIT_SQL),
+    "referral_attribution": (behaviour.referral_attribution, behaviour.REFERRAL_ATTRIBUTION_SQL),
+    "hourly_volume_outliers": (behaviour.hourly_volume_outliers, behaviour.HOURLY_VOLUME_OUTLIERS_SQL),
 }
 
 
