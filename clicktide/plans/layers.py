@@ -27,40 +27,17 @@ from clicktide.plans.sqlparts import EVENT_TS_PARSE_SQL, FLAT_SELECT_SQL, KEPT_C
 from clicktide.plans.star import write_star
 from clicktide.session import run_folder
 from clicktide.sources.landing import EVENT_SCHEMA_WITH_CORRUPT, parse_landing_lines
-from clicktide.sources.storage import read_layer, write_counted, write_table
-from clicktide.sources.tables import event_log, ingested_files, landing_lines
-
-BRONZE_SCHEMA = T.StructType(
-    [EVENT_SCHEMA_WITH_CORRUPT[c] for c in BRONZE_COLUMNS[:10]]
-    + [
-        T.StructField("event_ts_ts", T.TimestampType()),
-        T.StructField("event_date", T.DateType()),
-        T.StructField("event_hour", T.IntegerType()),
-        T.StructField("ingest_ts", T.TimestampType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
-CLEAN_COLUMNS = tuple(EVENT_LOG_SCHEMA.names) + ("event_ts_ts", "event_date", "event_hour")
-CLEAN_SCHEMA = T.StructType(
-    list(EVENT_LOG_SCHEMA.fields)
-    + [
-        T.StructField("event_ts_ts", T.TimestampType()),
-        T.StructField("event_date", T.DateType()),
-        T.StructField("event_hour", T.IntegerType()),
-    ]
+from clicktide.sources.layout import (
+    BRONZE_SCHEMA,
+    CLEAN_COLUMNS,
+    COMMIT_SCHEMA,
+    QUARANTINE_COLUMNS,
+    read_bronze,
+    read_clean,
+    read_normalized,
 )
-QUARANTINE_SCHEMA = T.StructType(
-    list(CLEAN_SCHEMA.fields)
-    + [
-        T.StructField("_corrupt_record", T.StringType()),
-        T.StructField("reasons", T.ArrayType(T.StringType())),
-    ]
-)
-COMMIT_SCHEMA = T.StructType(
-    [T.StructField("source_file", T.StringType()), T.StructField("ingest_ts", T.TimestampType())]
-)
-
+from clicktide.sources.storage import write_counted, write_table
+from clicktide.sources.tables import event_log, ingested_files, landing_lines
 
 # ---------------------------------------------------------------- bronze
 
@@ -151,9 +128,6 @@ def ingest_lines(
     return IngestResult(run_ts, rows, n_files)
 
 
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    return read_layer(spark, bronze_path, BRONZE_SCHEMA, BRONZE_COLUMNS)
-
 
 def ingest_landing_to_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every landing line into a new bronze table and return the loaded rows."""
@@ -189,32 +163,29 @@ class CleanseResult:
     clean: int
 
 
-def run_cleanse(bronze: DataFrame, clean_path: str, quarantine_path: str) -> CleanseResult:
+def run_cleanse(bronze: DataFrame, clean_path: str, quarantine_path: str, run_id: str = "full") -> CleanseResult:
     """Deduplicate and validate bronze; replace the clean and quarantine tables.
 
     The tagged winners feed two writes, so they are persisted once (memory
     and disk; lost blocks are recomputed from lineage) instead of repeating
     the deduplication shuffle.  Both writes replace their tables, also when the
-    quarantine is empty.  Row counts are observed during the writes.
+    quarantine is empty.  Row counts are observed during the writes.  The
+    quarantine is partitioned by ``run`` so later incremental merges can add
+    their rejects as runs of their own.
     """
     if "_corrupt_record" not in bronze.columns:
         bronze = bronze.withColumn("_corrupt_record", F.lit(None).cast("string"))
     tagged = q.tagged_winners(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean, quarantine = q.split_clean(tagged)
-        n_quarantine = write_counted(quarantine.select(*QUARANTINE_SCHEMA.names), quarantine_path)
+        rejected = quarantine.withColumn("run", F.lit(run_id)).select(*QUARANTINE_COLUMNS, "run")
+        n_quarantine = write_counted(rejected, quarantine_path, partition_by=("run",))
         n_clean = write_counted(clean.select(*CLEAN_COLUMNS), clean_path, partition_by=("event_date",))
     finally:
         tagged.unpersist()
     return CleanseResult(clean_path, quarantine_path, n_quarantine, n_clean)
 
 
-def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
-    return read_layer(spark, clean_path, CLEAN_SCHEMA, CLEAN_COLUMNS)
-
-
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return read_layer(spark, quarantine_path, QUARANTINE_SCHEMA)
 
 
 def cleanse_bronze_to_silver(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -237,9 +208,6 @@ def run_silver(spark: SparkSession, bronze: DataFrame, silver_dir: str) -> Clean
     return res
 
 
-def read_normalized(spark: SparkSession, path: str) -> DataFrame:
-    return read_layer(spark, path, NORMALIZED_SCHEMA)
-
 
 def silver_layer_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole silver layer over the event log; return the normalized table."""

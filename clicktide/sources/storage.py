@@ -24,11 +24,13 @@ def write_table(
     balanced: bool = True,
     max_records_per_file: int | None = None,
     fmt: str = "parquet",
+    dynamic: bool = False,
 ) -> None:
     """Write ``df`` to ``path``; replace by default, append on request.
 
     An overwrite replaces the whole table even when ``df`` is empty (static
     partition overwrite), so a rerun never leaves stale partitions behind.
+    With ``dynamic=True`` only the partitions present in ``df`` are replaced.
     """
     if partition_by and balanced:
         df = df.hint("rebalance", *partition_by)
@@ -37,6 +39,8 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
 
 
@@ -55,3 +59,60 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType, columns: Se
 
 def schema_of(df: DataFrame) -> T.StructType:
     return df.schema
+
+
+def table_exists(path: str) -> bool:
+    """Whether a layer table exists at ``path`` (local folders are checked directly)."""
+    import os
+
+    if "://" in path:
+        raise ValueError("pass a local path or use exists_on_storage")
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return os.path.exists(local)
+
+
+def exists_on_storage(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether ``path`` can be read as a table; works for any file system."""
+    if "://" not in path:
+        return table_exists(path)
+    try:
+        spark.read.schema(schema).parquet(path)
+        return True
+    except Exception:
+        return False
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def clear_partitions(
+    spark: SparkSession, path: str, schema: T.StructType, partition_col: str, values: list
+) -> None:
+    """Empty the given partitions of a partitioned Parquet table at ``path``.
+
+    Uses a temporary external catalog table and a static-partition
+    ``INSERT OVERWRITE`` of no rows, which is how Spark replaces a partition
+    with nothing; dropping the temporary table keeps the data.
+    """
+    import uuid
+
+    if not values:
+        return
+    name = f"clicktide_clear_{uuid.uuid4().hex}"
+    data_cols = [f for f in schema.fields if f.name != partition_col]
+    part = schema[partition_col]
+    spark.sql(
+        f"CREATE TABLE {name} ({_ddl(T.StructType(data_cols))}, `{partition_col}` {part.dataType.simpleString()}) "
+        f"USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
+    )
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+        for v in values:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = '{v}') "
+                f"SELECT {cols} WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clicktide.plans import behaviour, landing, layers, metrics, quality, shape, star
+from clicktide.plans import behaviour, incremental, landing, layers, metrics, quality, shape, star, streams
 from tests.compare import assert_same
 
 CASES = {
@@ -58,6 +58,13 @@ CASES = {
     "plan_revenue_split": (behaviour.plan_revenue_split, behaviour.PLAN_REVENUE_SPLIT_SQL),
     "referral_attribution": (behaviour.referral_attribution, behaviour.REFERRAL_ATTRIBUTION_SQL),
     "hourly_volume_outliers": (behaviour.hourly_volume_outliers, behaviour.HOURLY_VOLUME_OUTLIERS_SQL),
+    "upsert_new_bronze_into_clean": (incremental.upsert_new_bronze_into_clean, incremental.UPSERT_NEW_BRONZE_INTO_CLEAN_SQL),
+    "backfill_late_dates": (incremental.backfill_late_dates, incremental.BACKFILL_LATE_DATES_SQL),
+    "stream_dedup_clean": (streams.stream_dedup_clean, streams.STREAM_DEDUP_CLEAN_SQL),
+    "stream_hourly_active_users": (streams.stream_hourly_active_users, streams.STREAM_HOURLY_ACTIVE_USERS_SQL),
+    "stream_event_type_windows": (streams.stream_event_type_windows, streams.STREAM_EVENT_TYPE_WINDOWS_SQL),
+    "stream_quarantine_monitor": (streams.stream_quarantine_monitor, streams.STREAM_QUARANTINE_MONITOR_SQL),
+    "stream_session_windows": (streams.stream_session_windows, streams.STREAM_SESSION_WINDOWS_SQL),
 }
 
 
