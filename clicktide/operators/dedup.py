@@ -4,9 +4,8 @@ An event may be delivered several times, by later files and later ingest runs.
 Copies share a non-NULL ``event_id``; the copy with the latest ``ingest_ts``
 wins (a NULL ``ingest_ts`` counts as oldest), then the greatest
 ``source_file``.  Copies tied on both are broken by their payload values
-(each descending, NULL last, so a copy with a value beats one without), then
-by a fingerprint of the whole payload, so the winner never depends on row
-order or partitioning.  Rows with a
+(each descending, NULL last, so a copy with a value beats one without), so
+the winner never depends on row order or partitioning.  Rows with a
 NULL ``event_id`` are never merged: each is kept.
 
 Plan: one ``row_number() = 1`` window keyed on ``event_id``.  Spark plans it as
@@ -40,11 +39,6 @@ def payload_text(df: DataFrame, exclude: tuple[str, ...] = ("ingest_ts", "source
     return F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
 
 
-def payload_fingerprint(df: DataFrame, exclude: tuple[str, ...] = ("ingest_ts", "source_file")) -> Column:
-    """A 64-bit hash of the payload, used only to break exact version ties."""
-    return F.xxhash64(payload_text(df, exclude))
-
-
 # Payload fields that break ties between copies loaded by the same run and file.
 TIE_BREAK_FIELDS = (
     "event_ts",
@@ -65,13 +59,23 @@ TIE_BREAK_FIELDS = (
 )
 
 
-def _version_order(df: DataFrame, version: tuple[str, ...]) -> list[Column]:
+def _version_order(df: DataFrame, key: str, version: tuple[str, ...]) -> list[Column]:
+    """Winner first: version columns, then every payload value, each descending, NULL last.
+
+    Rows equal on all of these are identical apart from the key, so which of
+    them wins cannot change the result.
+    """
     order = [F.col(c).desc_nulls_last() for c in version]
     top = set(df.columns)
     order += [F.col(c).desc_nulls_last() for c in TIE_BREAK_FIELDS if c.split(".")[0] in top]
-    if "props" in top:
-        order.append(F.array_sort(F.map_entries("props")).desc_nulls_last())
-    order.append(F.col("_fingerprint").desc())
+    covered = {key, *version, *(c.split(".")[0] for c in TIE_BREAK_FIELDS)}
+    for field in df.schema.fields:
+        if field.name in covered and not isinstance(field.dataType, T.MapType):
+            continue
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.MapType):
+            c = F.array_sort(F.map_entries(c))
+        order.append(c.desc_nulls_last())
     return order
 
 
@@ -81,18 +85,13 @@ def latest_per_event(
     version: tuple[str, ...] = ("ingest_ts", "source_file"),
 ) -> DataFrame:
     """One row per non-NULL ``key``: the latest version; NULL-key rows all kept."""
-    order = _version_order(df, version)
-    keyed = df.withColumns(
-        {
-            "_fingerprint": payload_fingerprint(df),
-            "_null_key_row": F.when(F.col(key).isNull(), F.monotonically_increasing_id()),
-        }
-    )
+    order = _version_order(df, key, version)
+    keyed = df.withColumn("_null_key_row", F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
     w = Window.partitionBy(key, "_null_key_row").orderBy(*order)
     return (
         keyed.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
-        .drop("_rank", "_fingerprint", "_null_key_row")
+        .drop("_rank", "_null_key_row")
     )
 
 
@@ -102,14 +101,7 @@ def superseded_flag(
     version: tuple[str, ...] = ("ingest_ts", "source_file"),
 ) -> DataFrame:
     """Every row with ``_winner``: true for the row that survives deduplication."""
-    order = _version_order(df, version)
-    keyed = df.withColumns(
-        {
-            "_fingerprint": payload_fingerprint(df),
-            "_null_key_row": F.when(F.col(key).isNull(), F.monotonically_increasing_id()),
-        }
-    )
+    order = _version_order(df, key, version)
+    keyed = df.withColumn("_null_key_row", F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
     w = Window.partitionBy(key, "_null_key_row").orderBy(*order)
-    return keyed.withColumn("_winner", F.row_number().over(w) == 1).drop(
-        "_fingerprint", "_null_key_row"
-    )
+    return keyed.withColumn("_winner", F.row_number().over(w) == 1).drop("_null_key_row")
