@@ -48,7 +48,12 @@ def write_counted(df: DataFrame, path: str, name: str = "rows", **kwargs) -> int
     """Write ``df`` and return its row count, observed during the same write."""
     obs = Observation(name)
     write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, **kwargs)
-    return int(obs.get.get("rows", 0) or 0)
+    try:
+        return int(obs.get.get("rows", 0) or 0)
+    except Exception:
+        # The optimizer dropped the observation because the plan is provably
+        # empty (e.g. a filtered local relation); counting it is free.
+        return df.count()
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType, columns: Sequence[str] | None = None) -> DataFrame:
