@@ -163,7 +163,13 @@ class CleanseResult:
     clean: int
 
 
-def run_cleanse(bronze: DataFrame, clean_path: str, quarantine_path: str, run_id: str = "full") -> CleanseResult:
+def run_cleanse(
+    bronze: DataFrame,
+    clean_path: str,
+    quarantine_path: str,
+    run_id: str = "full",
+    quarantine_mode: str = "overwrite",
+) -> CleanseResult:
     """Deduplicate and validate bronze; replace the clean and quarantine tables.
 
     The tagged winners feed two writes, so they are persisted once (memory
@@ -171,7 +177,8 @@ def run_cleanse(bronze: DataFrame, clean_path: str, quarantine_path: str, run_id
     the deduplication shuffle.  Both writes replace their tables, also when the
     quarantine is empty.  Row counts are observed during the writes.  The
     quarantine is partitioned by ``run`` so later incremental merges can add
-    their rejects as runs of their own.
+    their rejects as runs of their own; ``quarantine_mode="append"`` keeps the
+    rejects of earlier full runs as well.
     """
     if "_corrupt_record" not in bronze.columns:
         bronze = bronze.withColumn("_corrupt_record", F.lit(None).cast("string"))
@@ -179,7 +186,7 @@ def run_cleanse(bronze: DataFrame, clean_path: str, quarantine_path: str, run_id
     try:
         clean, quarantine = q.split_clean(tagged)
         rejected = quarantine.withColumn("run", F.lit(run_id)).select(*QUARANTINE_COLUMNS, "run")
-        n_quarantine = write_counted(rejected, quarantine_path, partition_by=("run",))
+        n_quarantine = write_counted(rejected, quarantine_path, mode=quarantine_mode, partition_by=("run",))
         n_clean = write_counted(clean.select(*CLEAN_COLUMNS), clean_path, partition_by=("event_date",))
     finally:
         tagged.unpersist()

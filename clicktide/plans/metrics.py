@@ -122,15 +122,16 @@ def metric_frames(events: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_metrics(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
+def write_metrics(spark: SparkSession, events: DataFrame, out_dir: str, mode: str = "overwrite") -> DataFrame:
     """Replace the five metric tables under ``out_dir``; return (metric, rows).
 
-    Each table is overwritten, so a rerun leaves no duplicate rows.  Row counts
-    are observed during the writes.
+    Each table is overwritten, so a rerun leaves no duplicate rows; pass
+    ``mode="append"`` to keep a history of runs instead.  Row counts are
+    observed during the writes.
     """
     counts = []
     for name, frame in metric_frames(events).items():
-        counts.append((name, write_counted(frame, f"{out_dir}/{name}")))
+        counts.append((name, write_counted(frame, f"{out_dir}/{name}", mode=mode)))
     return spark.createDataFrame(counts, "metric string, rows bigint")
 
 

@@ -73,6 +73,28 @@ def read_landing_files(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     )
 
 
+def read_landing_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Raw lines of landing files: (source_file, line), for the line-based parser."""
+    df = spark.read.option("recursiveFileLookup", "true").text(paths if isinstance(paths, str) else list(paths))
+    return df.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
+
+
+def read_landing_files_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Landing NDJSON files with the schema inferred by Spark's JSON source.
+
+    Inference costs an extra pass over the input, props becomes a struct of
+    the keys seen (absent when no file carries one), and type conflicts widen
+    to text; prefer ``read_landing_files`` with the fixed schema for loading.
+    """
+    df = (
+        spark.read.option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("recursiveFileLookup", "true")
+        .json(paths if isinstance(paths, str) else list(paths))
+    )
+    return df.select(F.col("_metadata.file_path").alias("source_file"), *df.columns)
+
+
 def json_object_keys(line: Column | str = "line") -> Column:
     """Top-level keys of a line holding one JSON object; NULL for anything else."""
     c = F.col(line) if isinstance(line, str) else line
