@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -86,17 +86,21 @@ class PropensityResult:
     cutoff: object
 
 
-def score_sessions(events: DataFrame, train_fraction: float = 0.7) -> PropensityResult:
+def score_sessions(events: DataFrame, model_path: str, train_fraction: float = 0.7) -> PropensityResult:
     """Train on sessions starting before the ``train_fraction`` time quantile; score all.
 
     The cut is an approximate quantile of session start times (one scalar on
-    the driver).  Output: session key, start, label, split and propensity.
+    the driver).  The fitted pipeline is saved to ``model_path`` and scoring
+    uses the saved model, which carries coefficients but no training summary.
+    Output: session key, start, label, split and propensity.
     """
     feats = session_features(events).checkpoint()
     cutoff_us = feats.select(F.unix_micros("session_start").alias("t")).approxQuantile("t", [train_fraction], 0.001)[0]
     split = F.when(F.unix_micros("session_start") < F.lit(int(cutoff_us)), F.lit("train")).otherwise(F.lit("holdout"))
     feats = feats.withColumn("split", split)
-    model = propensity_pipeline().fit(feats.where(F.col("split") == "train"))
+    fitted = propensity_pipeline().fit(feats.where(F.col("split") == "train"))
+    fitted.write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
     scored = model.transform(feats).select(
         *SESSION,
         "session_start",
