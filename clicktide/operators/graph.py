@@ -9,7 +9,7 @@ where ``dangling`` is the rank held by pages with no outgoing move.  Power
 iteration runs as DataFrame joins and aggregations over the edge list; the
 rank vector is checkpointed to the shared checkpoint folder every few steps
 to cut lineage, and iteration stops when the L1 change falls below the
-tolerance.  Only that scalar change reaches the driver.
+tolerance.  Only that scalar change reaches the Spark driver.
 """
 
 from __future__ import annotations

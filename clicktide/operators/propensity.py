@@ -90,7 +90,7 @@ def score_sessions(events: DataFrame, model_path: str, train_fraction: float = 0
     """Train on sessions starting before the ``train_fraction`` time quantile; score all.
 
     The cut is an approximate quantile of session start times (one scalar on
-    the driver).  The fitted pipeline is saved to ``model_path`` and scoring
+    the Spark driver).  The fitted pipeline is saved to ``model_path`` and scoring
     uses the saved model, which carries coefficients but no training summary.
     Output: session key, start, label, split and propensity.
     """

@@ -69,26 +69,35 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed_files(spark: SparkSession, commit_path: str, seed: DataFrame | None = None, bronze_path: str | None = None) -> DataFrame:
-    """Files already loaded: the commit log, its seed, and files found in bronze.
+    """Files already loaded: the commit log, its seed, and files of unfinished runs.
 
-    A run that wrote bronze but stopped before committing left its rows in
-    bronze; those files count as loaded, so resuming never loads them twice.
+    A run that wrote bronze but stopped before committing left rows stamped
+    later than every commit; those files count as loaded, so resuming never
+    loads them twice.  Only bronze rows newer than the last commit are read,
+    which Parquet row-group statistics on ``ingest_ts`` (one value per run)
+    let the scan skip almost entirely.
     """
     parts = []
     if seed is not None:
         parts.append(seed.select("source_file", "ingest_ts"))
     if _path_exists(spark, commit_path):
         parts.append(_read_commits(spark, commit_path))
+    if not parts:
+        commits = spark.createDataFrame([], COMMIT_SCHEMA)
+    else:
+        commits = parts[0]
+        for p in parts[1:]:
+            commits = commits.unionByName(p)
     if bronze_path is not None and _path_exists(spark, bronze_path):
-        parts.append(
-            spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path).select("source_file", "ingest_ts")
+        last = commits.agg(F.max("ingest_ts")).scalar()
+        unfinished = (
+            spark.read.schema(BRONZE_SCHEMA)
+            .parquet(bronze_path)
+            .where(F.coalesce(F.col("ingest_ts") > last, F.lit(True)))
+            .select("source_file", "ingest_ts")
         )
-    if not parts:
-        return spark.createDataFrame([], COMMIT_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        commits = commits.unionByName(unfinished)
+    return commits
 
 
 def ingest_lines(

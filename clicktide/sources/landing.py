@@ -111,7 +111,7 @@ def infer_lines_schema(lines: DataFrame, line: str = "line") -> str:
     """The merged schema of the JSON objects among ``lines`` (a DDL string).
 
     Inference runs as one distributed aggregate over the lines parsed as
-    VARIANT; only the resulting schema text reaches the driver.
+    VARIANT; only the resulting schema text reaches the Spark driver.
     """
     objects = lines.select(F.try_parse_json(F.col(line)).alias("v")).where(
         F.schema_of_variant("v").startswith("OBJECT")
