@@ -52,6 +52,6 @@ def test_wau_at_least_dau(events):
 def test_dedup_does_not_depend_on_partitioning(spark, sf001):
     log = event_log(spark, sf001)
     cols = ["event_id", "ingest_ts", "source_file", "event_ts", "user_id", "page", "event_type"]
-    a = sorted(tuple(r) for r in latest_per_event(log).select(*cols).collect())
-    b = sorted(tuple(r) for r in latest_per_event(log.repartition(13)).select(*cols).collect())
+    a = sorted((tuple(r) for r in latest_per_event(log).select(*cols).collect()), key=repr)
+    b = sorted((tuple(r) for r in latest_per_event(log.repartition(13)).select(*cols).collect()), key=repr)
     assert a == b
