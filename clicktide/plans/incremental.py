@@ -73,9 +73,24 @@ def merge_into_clean(
     clean = read_clean(spark, clean_path) if clean_exists else None
     parts = [new.where(F.col("event_id").isNotNull())]
     if clean is not None:
+        # Two-phase lookup: a narrow scan (id, date) finds the dates that hold
+        # arriving ids; full rows are then read only from those date
+        # partitions (a filter on the partition column prunes the rest).  The
+        # dates are calendar days: a short list, bounded by the table's range.
+        old_date_list = [
+            r.event_date
+            for r in clean.select("event_id", "event_date")
+            .join(ids, "event_id", "left_semi")
+            .select("event_date")
+            .distinct()
+            .collect()
+        ]
+        in_old_dates = clean.where(F.col("event_date").isin(old_date_list))
         parts.append(
-            clean.join(ids, "event_id", "left_semi").withColumn("_corrupt_record", F.lit(None).cast("string"))
+            in_old_dates.join(ids, "event_id", "left_semi").withColumn("_corrupt_record", F.lit(None).cast("string"))
         )
+    else:
+        old_date_list = []
     if exists_on_storage(spark, quarantine_path, CLEAN_SCHEMA):
         parts.append(
             read_quarantine(spark, quarantine_path)
@@ -92,23 +107,17 @@ def merge_into_clean(
         q.tag_reasons(new.where(F.col("event_id").isNull()), "_corrupt_record")
     )
 
-    old_dates = (
-        clean.join(ids, "event_id", "left_semi").select("event_date")
-        if clean is not None
-        else spark.createDataFrame([], "event_date date")
-    )
-    affected = old_dates.union(winners_clean.select("event_date")).distinct().checkpoint()
+    new_dates = [r.event_date for r in winners_clean.select("event_date").distinct().collect()]
+    touched = sorted(set(old_date_list) | set(new_dates))
     if clean is not None:
-        kept = clean.join(affected, "event_date", "left_semi").join(ids, "event_id", "left_anti")
+        kept = clean.where(F.col("event_date").isin(touched)).join(ids, "event_id", "left_anti")
         content = kept.unionByName(winners_clean)
     else:
         content = winners_clean
     # Materialize before replacing partitions of the table it was read from.
     content = content.checkpoint()
     write_table(content, clean_path, mode="overwrite", partition_by=("event_date",), dynamic=True)
-    # Affected dates is a list of calendar days, bounded by the table's date range.
     written = {r.event_date for r in content.select("event_date").distinct().collect()}
-    touched = [r.event_date for r in affected.collect()]
     emptied = [d for d in touched if d not in written]
     if emptied and clean is not None:
         clear_partitions(spark, clean_path, CLEAN_SCHEMA, "event_date", [d.isoformat() for d in emptied])
