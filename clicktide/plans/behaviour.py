@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.operators import commerce, sessions, users
+from clicktide.operators import commerce, sessions, traffic, users
 from clicktide.operators.metrics import active_users_by
 from clicktide.sources.tables import normalized_events
 
@@ -254,3 +254,27 @@ FROM s WHERE stddev > 0 AND abs(events - mean) > 3 * stddev"""
 
 def active_users_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_users_by(normalized_events(spark, data_dir), "event_date", "device_type")
+
+
+def active_users_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users per event date and country (NULL is a country of its own)."""
+    return active_users_by(normalized_events(spark, data_dir), "event_date", "geo_country")
+
+
+ACTIVE_USERS_BY_COUNTRY_SQL = """SELECT event_date, geo_country, count(DISTINCT user_id) AS active_users
+FROM normalized_events GROUP BY event_date, geo_country"""
+
+
+def crawler_burst_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-hours with >= 10 events and over 5x the user's median active hour."""
+    return traffic.crawler_bursts(normalized_events(spark, data_dir))
+
+
+CRAWLER_BURST_REPORT_SQL = """WITH h AS (
+  SELECT user_id, event_date, event_hour, count(*) AS events FROM normalized_events GROUP BY ALL
+),
+m AS (SELECT user_id, median(events) AS median_hourly_events FROM h GROUP BY user_id)
+SELECT h.user_id, h.event_date, CAST(h.event_hour AS INTEGER) AS event_hour, h.events,
+  CAST(m.median_hourly_events AS DOUBLE) AS median_hourly_events, h.events / m.median_hourly_events AS ratio
+FROM h JOIN m USING (user_id)
+WHERE h.events >= 10 AND h.events > 5 * m.median_hourly_events"""

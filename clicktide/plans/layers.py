@@ -16,17 +16,15 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from clicktide.model import EVENT_LOG_SCHEMA, NORMALIZED_SCHEMA
 from clicktide.operators import quality as q
 from clicktide.operators import shape
-from clicktide.operators.ingest import BRONZE_COLUMNS, event_log_as_bronze, to_bronze
+from clicktide.operators.ingest import event_log_as_bronze, to_bronze
 from clicktide.plans.metrics import write_metrics
-from clicktide.plans.sqlparts import EVENT_TS_PARSE_SQL, FLAT_SELECT_SQL, KEPT_CTE, PROPS_SELECT_SQL, REASONS_SQL
+from clicktide.plans.sqlparts import EVENT_TS_PARSE_SQL, FLAT_SELECT_SQL, KEPT_CTE, PROPS_SELECT_SQL
 from clicktide.plans.star import write_star
 from clicktide.session import run_folder
-from clicktide.sources.landing import EVENT_SCHEMA_WITH_CORRUPT, parse_landing_lines
+from clicktide.sources.landing import parse_landing_lines
 from clicktide.sources.layout import (
     BRONZE_SCHEMA,
     CLEAN_COLUMNS,

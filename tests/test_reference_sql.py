@@ -65,6 +65,8 @@ CASES = {
     "stream_event_type_windows": (streams.stream_event_type_windows, streams.STREAM_EVENT_TYPE_WINDOWS_SQL),
     "stream_quarantine_monitor": (streams.stream_quarantine_monitor, streams.STREAM_QUARANTINE_MONITOR_SQL),
     "stream_session_windows": (streams.stream_session_windows, streams.STREAM_SESSION_WINDOWS_SQL),
+    "active_users_by_country": (behaviour.active_users_by_country, behaviour.ACTIVE_USERS_BY_COUNTRY_SQL),
+    "crawler_burst_report": (behaviour.crawler_burst_report, behaviour.CRAWLER_BURST_REPORT_SQL),
 }
 
 

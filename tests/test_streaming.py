@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from clicktide.model import EVENT_LOG_SCHEMA, NORMALIZED_SCHEMA
@@ -16,7 +15,6 @@ from clicktide.plans.layers import run_cleanse
 from clicktide.sources.layout import CLEAN_COLUMNS, read_clean
 from clicktide.sources.tables import event_log, landing_lines, normalized_events
 from clicktide.streaming import jobs
-from clicktide.streaming.sources import stream_table
 
 
 def _split_into_files(df, folder, n, order_col):
