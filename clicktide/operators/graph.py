@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.sessions import page_transitions
+from clicktide.session import ensure_checkpoint_dir
 
 
 def transition_graph(events: DataFrame) -> DataFrame:
@@ -43,6 +44,7 @@ def pagerank(
     step reads the previous rank vector exactly once (one join, one
     aggregation), so a block of steps plans as a chain, not a tree.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     nodes = (
         edges.select(F.col("src").alias("node"))
         .union(edges.select(F.col("dst").alias("node")))

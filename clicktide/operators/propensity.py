@@ -23,6 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.session import ensure_checkpoint_dir
+
 SESSION = ("session_id", "user_id")
 COUNTED_TYPES = ("click", "search", "play", "pause", "signup", "logout")
 CATEGORICAL = ("device_type", "user_plan")
@@ -94,6 +96,7 @@ def score_sessions(events: DataFrame, model_path: str, train_fraction: float = 0
     uses the saved model, which carries coefficients but no training summary.
     Output: session key, start, label, split and propensity.
     """
+    ensure_checkpoint_dir(events.sparkSession)
     feats = session_features(events).checkpoint()
     cutoff_us = feats.select(F.unix_micros("session_start").alias("t")).approxQuantile("t", [train_fraction], 0.001)[0]
     split = F.when(F.unix_micros("session_start") < F.lit(int(cutoff_us)), F.lit("train")).otherwise(F.lit("holdout"))

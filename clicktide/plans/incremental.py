@@ -20,7 +20,7 @@ from clicktide.operators import quality as q
 from clicktide.operators.dedup import latest_per_event
 from clicktide.operators.metrics import daily_active_users
 from clicktide.plans.layers import CLEANSE_BRONZE_TO_SILVER_SQL, run_cleanse
-from clicktide.session import run_folder
+from clicktide.session import ensure_checkpoint_dir, run_folder
 from clicktide.sources.layout import (
     CLEAN_COLUMNS,
     CLEAN_SCHEMA,
@@ -67,6 +67,7 @@ def merge_into_clean(
     replaced, not appended to.
     """
     run_id = run_id or uuid.uuid4().hex
+    ensure_checkpoint_dir(spark)
     new = _as_bronze(new_rows)
     ids = new.where(F.col("event_id").isNotNull()).select("event_id").distinct()
     clean_exists = exists_on_storage(spark, clean_path, CLEAN_SCHEMA)

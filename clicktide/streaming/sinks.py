@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicktide.session import ensure_checkpoint_dir
 from clicktide.sources.storage import exists_on_storage, write_table
 
 
@@ -25,6 +26,7 @@ def upsert_partitioned(
     Writing the same updates twice leaves the same table.
     """
     spark = updates.sparkSession
+    ensure_checkpoint_dir(spark)
     updates = updates.select(*schema.names).checkpoint()
     if exists_on_storage(spark, path, schema):
         current = spark.read.schema(schema).parquet(path).select(*schema.names)
