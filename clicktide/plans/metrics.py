@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.operators import metrics as m
 from clicktide.session import run_folder
-from clicktide.sources.storage import write_counted
+from clicktide.sources.storage import run_concurrently, write_counted
 from clicktide.sources.tables import normalized_events
 
 
@@ -128,9 +128,12 @@ def write_metrics(spark: SparkSession, events: DataFrame, out_dir: str, mode: st
     ``mode="append"`` to keep a history of runs instead.  Row counts are
     observed during the writes.
     """
-    counts = []
-    for name, frame in metric_frames(events).items():
-        counts.append((name, write_counted(frame, f"{out_dir}/{name}", mode=mode)))
+    tasks = {
+        name: (lambda f=frame, n=name: write_counted(f, f"{out_dir}/{n}", mode=mode))
+        for name, frame in metric_frames(events).items()
+    }
+    rows = run_concurrently(tasks)
+    counts = [(name, rows[name]) for name in METRIC_TABLES]
     return spark.createDataFrame(counts, "metric string, rows bigint")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from clicktide.model import FACT_COLUMNS, NORMALIZED_SCHEMA
 from clicktide.operators import star
 from clicktide.session import run_folder
-from clicktide.sources.storage import read_layer, write_table
+from clicktide.sources.storage import read_layer, run_concurrently, write_table
 from clicktide.sources.tables import normalized_events
 
 
@@ -51,10 +51,15 @@ FACT_SCHEMA = T.StructType(
 
 
 def write_star(normalized: DataFrame, out_dir: str) -> None:
-    """Replace the four dimensions and the fact (partitioned by event date)."""
-    for name, frame in star.dimensions(normalized).items():
-        write_table(frame, f"{out_dir}/{name}")
-    write_table(star.fact_events(normalized), f"{out_dir}/fact_events", partition_by=("event_date",))
+    """Replace the four dimensions and the fact (partitioned by event date), as concurrent jobs."""
+    tasks = {
+        name: (lambda f=frame, n=name: write_table(f, f"{out_dir}/{n}"))
+        for name, frame in star.dimensions(normalized).items()
+    }
+    tasks["fact_events"] = lambda: write_table(
+        star.fact_events(normalized), f"{out_dir}/fact_events", partition_by=("event_date",)
+    )
+    run_concurrently(tasks)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -121,3 +121,19 @@ def clear_partitions(
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent write jobs at the same time; return their results by name.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    outputs (dimensions, daily metrics) overlap with large ones instead of
+    leaving executors idle between jobs.  The first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
