@@ -93,6 +93,9 @@ def quarantine_preview(quarantine: DataFrame, n: int = 10) -> DataFrame:
         F.col("source_file").asc_nulls_first(),
         F.col("event_id").asc_nulls_first(),
         F.col("event_ts").asc_nulls_first(),
+        # Then the other shown columns, so only identical rows can tie at the cut.
+        F.col("user_id").asc_nulls_first(),
+        F.col("event_type").asc_nulls_first(),
     ).limit(n)
 
 

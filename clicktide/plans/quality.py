@@ -57,7 +57,8 @@ def quarantine_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 QUARANTINE_PREVIEW_SQL = f"""WITH {KEPT_CTE}
 SELECT event_id, event_ts, user_id, event_type, ingest_ts, source_file
 FROM kept WHERE len(reasons) > 0
-ORDER BY ingest_ts NULLS FIRST, source_file NULLS FIRST, event_id NULLS FIRST, event_ts NULLS FIRST
+ORDER BY ingest_ts NULLS FIRST, source_file NULLS FIRST, event_id NULLS FIRST, event_ts NULLS FIRST,
+  user_id NULLS FIRST, event_type NULLS FIRST
 LIMIT 10"""
 
 
