@@ -27,6 +27,7 @@ CASES = {
     "quarantine_reasons": (quality.quarantine_reasons, quality.QUARANTINE_REASONS_SQL),
     "events_quarantined": (quality.events_quarantined, quality.EVENTS_QUARANTINED_SQL),
     "dedup_latest": (quality.dedup_latest, quality.DEDUP_LATEST_SQL),
+    "quarantine_preview": (quality.quarantine_preview, quality.QUARANTINE_PREVIEW_SQL),
     "bronze_row_accounting": (quality.bronze_row_accounting, quality.BRONZE_ROW_ACCOUNTING_SQL),
     "daily_quality_report": (quality.daily_quality_report, quality.DAILY_QUALITY_REPORT_SQL),
     "duplicate_delivery_report": (quality.duplicate_delivery_report, quality.DUPLICATE_DELIVERY_REPORT_SQL),
