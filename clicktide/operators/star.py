@@ -63,3 +63,48 @@ def dimensions(normalized: DataFrame) -> dict[str, DataFrame]:
         "dim_geo": dim_geo(normalized),
         "dim_time": dim_time(normalized),
     }
+
+
+def _null_safe_left_join(left: DataFrame, dim: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Left join on natural keys where NULL matches NULL (a NULL key is a dimension value)."""
+    renamed = dim.select(*[F.col(c).alias(f"_d_{c}") for c in dim.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_d_{k}"]) for k in keys]
+    extra = [F.col(f"_d_{c}").alias(c) for c in dim.columns if c not in keys]
+    return left.join(renamed, cond, "left").select(*[left[c] for c in left.columns], *extra)
+
+
+def fact_from_dimension_joins(normalized: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The fact built by joining normalized events to the four dimensions.
+
+    Every join is a left join on natural keys with NULL matching NULL, so no
+    event is lost or repeated (dimensions hold distinct keys).  The user,
+    device and geography joins add no columns; the time join adds the
+    calendar attributes.  ``fact_events`` computes the same columns in-row
+    without shuffling; this form serves as a conformance check of stored
+    dimensions against the events.
+    """
+    out = normalized
+    out = _null_safe_left_join(out, dims["dim_user"], ("user_id",))
+    out = _null_safe_left_join(out, dims["dim_device"], DEVICE_KEYS)
+    out = _null_safe_left_join(out, dims["dim_geo"], GEO_KEYS)
+    out = _null_safe_left_join(out, dims["dim_time"], TIME_KEYS)
+    return out.select(*FACT_COLUMNS)
+
+
+def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per dimension, fact rows whose natural key has no dimension row (NULL-safe)."""
+    parts = []
+    for name, keys in (
+        ("dim_user", ("user_id",)),
+        ("dim_device", DEVICE_KEYS),
+        ("dim_geo", GEO_KEYS),
+        ("dim_time", TIME_KEYS),
+    ):
+        dim = dims[name].select(*[F.col(k).alias(f"_d_{k}") for k in keys])
+        cond = [fact[k].eqNullSafe(dim[f"_d_{k}"]) for k in keys]
+        missing = fact.select(*keys).join(dim, cond, "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
+        parts.append(missing.select(F.lit(name).alias("dimension"), "orphan_rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

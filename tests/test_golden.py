@@ -185,3 +185,23 @@ def test_empty_input_gives_full_schemas(spark, tmp_path):
     clean = read_clean(spark, str(tmp_path / "clean"))
     assert clean.count() == 0 and tuple(clean.columns) == CLEAN_COLUMNS
     assert read_quarantine(spark, str(tmp_path / "quarantine")).count() == 0
+
+
+def test_dimension_joins_give_the_same_fact(spark, odd_dir):
+    from clicktide.sources.tables import normalized_events
+
+    ev = normalized_events(spark, odd_dir)
+    dims = star.dimensions(ev)
+    joined = star.fact_from_dimension_joins(ev, dims)
+    direct = star.fact_events(ev)
+    key = ["event_id", "year", "month", "day_of_month", "day_of_week", "device_type", "geo_city"]
+    assert joined.count() == direct.count() == ev.count()
+    assert sorted(map(tuple, joined.select(*key).collect()), key=repr) == sorted(
+        map(tuple, direct.select(*key).collect()), key=repr
+    )
+    assert {r.dimension: r.orphan_rows for r in star.orphan_keys(direct, dims).collect()} == {
+        "dim_user": 0, "dim_device": 0, "dim_geo": 0, "dim_time": 0
+    }
+    # A dimension missing a key is reported.
+    partial = dict(dims, dim_user=dims["dim_user"].where("user_id != 'user_0'"))
+    assert {r.dimension: r.orphan_rows for r in star.orphan_keys(direct, partial).collect()}["dim_user"] > 0
