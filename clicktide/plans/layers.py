@@ -34,7 +34,7 @@ from clicktide.sources.layout import (
     read_clean,
     read_normalized,
 )
-from clicktide.sources.storage import write_counted, write_table
+from clicktide.sources.storage import run_concurrently, write_counted, write_table
 from clicktide.sources.tables import event_log, ingested_files, landing_lines
 
 # ---------------------------------------------------------------- bronze
@@ -193,8 +193,15 @@ def run_cleanse(
     try:
         clean, quarantine = q.split_clean(tagged)
         rejected = quarantine.withColumn("run", F.lit(run_id)).select(*QUARANTINE_COLUMNS, "run")
-        n_quarantine = write_counted(rejected, quarantine_path, mode=quarantine_mode, partition_by=("run",))
-        n_clean = write_counted(clean.select(*CLEAN_COLUMNS), clean_path, partition_by=("event_date",))
+        counts = run_concurrently(
+            {
+                "quarantine": lambda: write_counted(
+                    rejected, quarantine_path, mode=quarantine_mode, partition_by=("run",)
+                ),
+                "clean": lambda: write_counted(clean.select(*CLEAN_COLUMNS), clean_path, partition_by=("event_date",)),
+            }
+        )
+        n_quarantine, n_clean = counts["quarantine"], counts["clean"]
     finally:
         tagged.unpersist()
     return CleanseResult(clean_path, quarantine_path, n_quarantine, n_clean)
@@ -217,8 +224,14 @@ def run_silver(spark: SparkSession, bronze: DataFrame, silver_dir: str) -> Clean
     """
     res = run_cleanse(bronze, f"{silver_dir}/clean", f"{silver_dir}/quarantine")
     clean = read_clean(spark, res.clean_path)
-    write_table(shape.extract_properties(clean), f"{silver_dir}/props")
-    write_table(shape.normalize_events(clean), f"{silver_dir}/normalized", partition_by=("event_date",))
+    run_concurrently(
+        {
+            "props": lambda: write_table(shape.extract_properties(clean), f"{silver_dir}/props"),
+            "normalized": lambda: write_table(
+                shape.normalize_events(clean), f"{silver_dir}/normalized", partition_by=("event_date",)
+            ),
+        }
+    )
     return res
 
 
