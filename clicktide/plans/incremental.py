@@ -28,7 +28,13 @@ from clicktide.sources.layout import (
     read_clean,
     read_quarantine,
 )
-from clicktide.sources.storage import clear_partitions, exists_on_storage, write_counted, write_table
+from clicktide.sources.storage import (
+    clear_partitions,
+    exists_on_storage,
+    run_concurrently,
+    write_counted,
+    write_table,
+)
 from clicktide.sources.tables import event_log, normalized_events
 
 
@@ -117,18 +123,27 @@ def merge_into_clean(
         content = winners_clean
     # Materialize before replacing partitions of the table it was read from.
     content = content.checkpoint()
-    write_table(content, clean_path, mode="overwrite", partition_by=("event_date",), dynamic=True)
+    # The rejects come from checkpointed winners and the incoming rows only,
+    # so they can be written while the clean partitions are replaced.
+    results = run_concurrently(
+        {
+            "clean": lambda: write_table(
+                content, clean_path, mode="overwrite", partition_by=("event_date",), dynamic=True
+            ),
+            "quarantine": lambda: write_counted(
+                rejected.select(*QUARANTINE_COLUMNS).withColumn("run", F.lit(run_id)),
+                quarantine_path,
+                mode="overwrite",
+                partition_by=("run",),
+                dynamic=True,
+            ),
+        }
+    )
+    n_rejected = results["quarantine"]
     written = {r.event_date for r in content.select("event_date").distinct().collect()}
     emptied = [d for d in touched if d not in written]
     if emptied and clean is not None:
         clear_partitions(spark, clean_path, CLEAN_SCHEMA, "event_date", [d.isoformat() for d in emptied])
-    n_rejected = write_counted(
-        rejected.select(*QUARANTINE_COLUMNS).withColumn("run", F.lit(run_id)),
-        quarantine_path,
-        mode="overwrite",
-        partition_by=("run",),
-        dynamic=True,
-    )
     return MergeResult(len(touched), len(emptied), n_rejected)
 
 
