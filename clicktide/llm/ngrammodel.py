@@ -187,10 +187,11 @@ def score_documents(docs: DataFrame, model: NgramModel, rare_words: DataFrame) -
         words, back = np.unique(_keys(tokens, 1), return_inverse=True)
         exact, listed = lm.exact(words)
         seen = lm.levels(words)
-        alone = (_count(seen) + 1) / total
+        alone = np.minimum(_count(seen) + 1, total) / total
         before = np.concatenate([[0.0], seen[back][:-1]])
         before[bounds[:-1]] = seen[np.searchsorted(words, _keys(np.array([END]), 1))[0]]
-        together = np.minimum(_count(lm.levels(_keys(_pairs(tokens), 2))), _count(before)) / np.maximum(_count(before), 1)
+        # Counts are only known by level, so a pair can seem more frequent than its first word.
+        together = np.minimum(_count(lm.levels(_keys(_pairs(tokens), 2))) / np.maximum(_count(before), 1), 1)
         trust = before / (before + EVEN_LEVEL)
         chance = trust * together + (1 - trust) * alone[back]
         sums = [np.add.reduceat(v, bounds[:-1]) for v in ((exact > 0)[back].astype(np.int64), np.log10(exact + 1)[back], np.log10(chance))]
