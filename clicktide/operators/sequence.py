@@ -4,8 +4,9 @@ A window ``partitionBy(key).orderBy(...)`` sends every row of a key to one
 task, so a single hot key (a crawler user holding a third of all events)
 becomes one enormous sort.  This scan splits keys instead:
 
-1. ``repartitionByRange`` over (key, order) cuts the sorted stream into
-   segments of similar size, from a sample; a hot key spans many segments.
+1. The first order column cuts each key into fixed segments, such as the hours
+   of event time; a hot key spans many segments.  A row's segment depends on
+   the row alone, so every part of the plan sees the same ones.
 2. Inside each (key, segment), ordinary window functions give local positions,
    previous and next rows, and local run flags.
 3. A summary row per (key, segment) holds its row count and its first and
@@ -14,8 +15,7 @@ becomes one enormous sort.  This scan splits keys instead:
 4. The carries are joined back on (key, segment) and combined with the local
    values.
 
-Every row moves through two exchanges (range, then hash on key and segment);
-only summaries move through the rest.  No task ever holds more than about one
+Rows are shuffled by key and segment; only summaries move through the rest.  No task ever holds more than about one
 segment of rows, whatever the key distribution.
 """
 
@@ -31,12 +31,16 @@ from pyspark.sql import functions as F
 RunRule = Callable[[dict[str, Column], dict[str, Column]], Column]
 
 
-def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *[F.col(o).asc_nulls_first() for o in order]).withColumn(
-        "_seg", F.spark_partition_id()
-    )
+def _segment(df: DataFrame, first: str) -> Column:
+    """The segment of a row: the hour of a time, or one of 4096 parts of a number from 0 to 1."""
+    kind = dict(df.dtypes)[first]
+    if kind.startswith("timestamp"):
+        part = F.floor(F.unix_micros(first) / F.lit(3_600_000_000))
+    elif kind == "double":
+        part = F.floor(F.col(first) * 4096)
+    else:
+        raise TypeError(f"an ordered scan starts with a timestamp or a double, not {first}: {kind}")
+    return F.coalesce(part, F.lit(-(2**62)))
 
 
 def ordered_scan(
@@ -46,7 +50,6 @@ def ordered_scan(
     carry: Sequence[str] = (),
     run_rule: RunRule | None = None,
     run_value: str | None = None,
-    segments: int | None = None,
 ) -> DataFrame:
     """Add per-key sequence columns, computed without a per-key task.
 
@@ -65,7 +68,7 @@ def ordered_scan(
     """
     keys, order, carry = list(keys), list(order), list(carry)
     cols = list(dict.fromkeys(carry + ([run_value] if run_value else []) + order))
-    seg = _segments(df, keys, order, segments)
+    seg = df.withColumn("_seg", _segment(df, order[0]))
     part = keys + ["_seg"]
     w = Window.partitionBy(*part).orderBy(*[F.col(o).asc_nulls_first() for o in order])
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

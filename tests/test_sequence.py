@@ -30,8 +30,9 @@ def test_scan_matches_window_with_hot_key(spark):
     def rule(cur, prev):
         return prev["ts"].isNull() | (F.unix_seconds(cur["ts"]) - F.unix_seconds(prev["ts"]) > 1800)
 
-    for segments in (1, 7, 23):
-        out = ordered_scan(df, ["user_id"], ["ts", "id"], carry=["page", "ts"], run_rule=rule, run_value="ts", segments=segments)
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        out = ordered_scan(df, ["user_id"], ["ts", "id"], carry=["page", "ts"], run_rule=rule, run_value="ts")
         w = Window.partitionBy("user_id").orderBy("ts", "id")
         ref = df.withColumns(
             {"seq": F.row_number().over(w), "pp": F.lag("page").over(w), "np": F.lead("page").over(w), "pts": F.lag("ts").over(w)}
@@ -51,15 +52,16 @@ def test_scan_matches_window_with_hot_key(spark):
         )
         assert out.count() == df.count()
         assert joined.where(~ok).count() == 0
+    spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_hot_key_is_spread_over_segments(spark):
     df = _events(spark, n=4000, hot_share=0.5)
-    out = ordered_scan(df, ["user_id"], ["ts", "id"], segments=8)
+    out = ordered_scan(df, ["user_id"], ["ts", "id"])
     per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
     # Before the join back, the hot key spans several range segments.
-    from clicktide.operators.sequence import _segments
+    from clicktide.operators.sequence import _segment
 
-    segs = _segments(df, ["user_id"], ["ts", "id"], 8).where("user_id = 'hot'").select("_seg").distinct().count()
+    segs = df.withColumn("_seg", _segment(df, "ts")).where("user_id = 'hot'").select("_seg").distinct().count()
     assert segs >= 3
     assert sum(r["count"] for r in per_task) == 4000
