@@ -1,15 +1,12 @@
 """Purchase propensity: score sessions by how likely they are to end in a purchase.
 
-A session is a (session_id, user_id) pair.  Its features come only from the
-events before its first purchase (all events if it has none): counts per
-event type, distinct pages, events, time span, the hour it started, the
-device and the plan.  The label is whether the session contains a purchase.
-A logistic regression (Spark ML, trained on executors) learns from sessions
-that started before a time cut and scores every session.
-
-Feature building is two aggregations over events and one join on the session
-key: the first aggregation finds each session's first purchase, the second
-counts what happened before it.
+A session is a (session_id, user_id) pair.  Every session is observed over the
+same opening stretch, its first ``OPENING`` events: counts per event type,
+distinct pages, time span, the hour it started, the device and the plan.  The
+label is a purchase after that stretch; sessions that already bought in it are
+left out.  Buyers and others are thus seen alike, and nothing about the length
+of a session gives the label away.  A logistic regression (Spark ML, trained on
+executors) learns from sessions that started before a time cut and scores all.
 """
 
 from __future__ import annotations
@@ -20,43 +17,38 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.session import ensure_checkpoint_dir
 
 SESSION = ("session_id", "user_id")
 COUNTED_TYPES = ("click", "search", "play", "pause", "signup", "logout")
+OPENING = 5
 CATEGORICAL = ("device_type", "user_plan")
 
 
 def session_features(events: DataFrame) -> DataFrame:
-    """One row per session: label, start time and features of its pre-purchase events."""
+    """One row per session without a purchase in its opening: label, start time and features."""
     events = events.where(F.col("session_id").isNotNull())
-    pos = F.struct(F.col("event_ts_ts").alias("ts"), F.col("event_id").alias("id"))
-    first_buy = (
-        events.where(F.col("event_type") == "purchase")
-        .groupBy(*SESSION)
-        .agg(F.min(pos).alias("_buy"))
-    )
-    tagged = events.join(first_buy, list(SESSION), "left").withColumn(
-        "_before", F.col("_buy").isNull() | (pos < F.col("_buy"))
-    )
-    before = F.col("_before")
-    start = F.min("event_ts_ts")
-    feats = tagged.groupBy(*SESSION).agg(
-        start.alias("session_start"),
-        F.max(F.col("_buy").isNotNull().cast("int")).alias("purchased"),
-        F.count_if(before).cast("double").alias("earlier_events"),
-        *[F.count_if(before & (F.col("event_type") == t)).cast("double").alias(f"n_{t}") for t in COUNTED_TYPES],
-        F.count_distinct(F.when(before, F.col("page"))).cast("double").alias("pages"),
-        (
-            (F.unix_micros(F.max(F.when(before, F.col("event_ts_ts")))) - F.unix_micros(F.min(F.when(before, F.col("event_ts_ts")))))
-            / F.lit(1_000_000.0)
-        ).alias("span_seconds"),
-        F.min_by(F.col("device_type"), pos).alias("device_type"),
-        F.min_by(F.col("user_plan"), pos).alias("user_plan"),
+    pos = F.struct("event_ts_ts", "event_id")
+    place = F.row_number().over(Window.partitionBy(*SESSION).orderBy("event_ts_ts", "event_id"))
+    opening = events.withColumn("_place", place).where(F.col("_place") <= OPENING)
+    bought = F.col("event_type") == "purchase"
+    seen = opening.groupBy(*SESSION).agg(
+        F.min("event_ts_ts").alias("session_start"),
+        F.count_if(bought).alias("_bought"),
+        F.count(F.lit(1)).cast("double").alias("earlier_events"),
+        *[F.count_if(F.col("event_type") == t).cast("double").alias(f"n_{t}") for t in COUNTED_TYPES],
+        F.count_distinct("page").cast("double").alias("pages"),
+        ((F.unix_micros(F.max("event_ts_ts")) - F.unix_micros(F.min("event_ts_ts"))) / F.lit(1_000_000.0)).alias("span_seconds"),
+        F.min_by("device_type", pos).alias("device_type"),
+        F.min_by("user_plan", pos).alias("user_plan"),
     )
+    # Without a purchase in the opening, any purchase comes after it.
+    buyers = events.where(bought).select(*SESSION).distinct().withColumn("_buys", F.lit(1))
+    feats = seen.where(F.col("_bought") == 0).drop("_bought").join(buyers, list(SESSION), "left")
+    feats = feats.withColumn("purchased", F.coalesce("_buys", F.lit(0))).drop("_buys")
     return feats.withColumns(
         {
             "span_seconds": F.coalesce("span_seconds", F.lit(0.0)),

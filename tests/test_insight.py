@@ -147,17 +147,34 @@ def test_page_rank_with_dangling_page(spark):
         assert math.isclose(got[p], want[p], rel_tol=1e-9)
 
 
-def test_purchase_propensity_beats_chance_on_holdout(spark, data_dir):
+def _made_up_sessions(spark, signal: bool):
+    """Made-up sessions of 8 events; with a signal, those that open with searches buy later."""
+    searcher = "pmod(xxhash64(s), 2) = 0"
+    buyer = searcher if signal else "pmod(xxhash64(s, 7), 2) = 0"
+    kind = f"CASE WHEN n = 6 AND {buyer} THEN 'purchase' WHEN n < 5 AND {searcher} THEN 'search' ELSE 'click' END"
+    return spark.range(400 * 8).selectExpr("id DIV 8 AS s", "id % 8 AS n").selectExpr(
+        "concat('s', s) AS session_id", "concat('u', s) AS user_id", "concat(s, '-', n) AS event_id", f"{kind} AS event_type",
+        "timestamp_seconds(1772500000 + s * 1000 + n * 10) AS event_ts_ts", "'home' AS page", "'mobile' AS device_type", "'free' AS user_plan",
+    )
+
+
+@pytest.mark.parametrize("signal", [True, False])
+def test_propensity_finds_a_signal_only_where_there_is_one(spark, signal, tmp_path):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    scores = insight.purchase_propensity(spark, data_dir)
-    holdout = scores.where("split = 'holdout'")
-    assert holdout.count() > 0
-    n_sessions = normalized_events(spark, data_dir).where("session_id IS NOT NULL").select(
-        "session_id", "user_id"
-    ).distinct().count()
-    assert scores.count() == n_sessions
-    auc = BinaryClassificationEvaluator(
-        rawPredictionCol="propensity", labelCol="purchased", metricName="areaUnderROC"
-    ).evaluate(holdout.selectExpr("propensity", "cast(purchased as double) AS purchased"))
-    assert auc > 0.55
+    from clicktide.operators.propensity import score_sessions
+
+    scores = score_sessions(_made_up_sessions(spark, signal), str(tmp_path / "model")).scores
+    assert scores.count() == 400
+    auc = BinaryClassificationEvaluator(rawPredictionCol="propensity", labelCol="purchased").evaluate(
+        scores.where("split = 'holdout'").selectExpr("propensity", "cast(purchased as double) AS purchased")
+    )
+    assert auc > 0.99 if signal else 0.3 < auc < 0.7
+
+
+def test_propensity_leaves_out_sessions_that_bought_early(spark, data_dir):
+    events = normalized_events(spark, data_dir).where("session_id IS NOT NULL")
+    place = "row_number() OVER (PARTITION BY session_id, user_id ORDER BY event_ts_ts, event_id) AS place"
+    early = events.selectExpr("session_id", "user_id", "event_type", place).where("place <= 5 AND event_type = 'purchase'")
+    sessions = events.select("session_id", "user_id").distinct().count() - early.select("session_id", "user_id").distinct().count()
+    assert insight.purchase_propensity(spark, data_dir).count() == sessions
