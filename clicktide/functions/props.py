@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from clicktide.model import INT_PROPS, PROP_ORDER
 
+# Casts also take Java's number suffixes ("12d"), so the text is matched first.
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
@@ -24,7 +26,8 @@ def string_prop(key: str, props: str = "props") -> Column:
 
 def int_prop(key: str, props: str = "props") -> Column:
     """The value under ``key`` as a 32-bit integer truncated toward zero."""
-    number = string_prop(key, props).try_cast("double")
+    text = string_prop(key, props)
+    number = F.when(text.rlike(NUMBER), text.try_cast("double"))
     whole = F.when(~F.isnan(number), F.signum(number) * F.floor(F.abs(number)))
     return F.when(whole.between(INT_MIN, INT_MAX), whole.cast("int"))
 
