@@ -30,7 +30,7 @@ from clicktide.sources.layout import (
 )
 from clicktide.sources.storage import (
     clear_partitions,
-    exists_on_storage,
+    path_exists,
     run_concurrently,
     write_counted,
     write_table,
@@ -76,7 +76,7 @@ def merge_into_clean(
     ensure_checkpoint_dir(spark)
     new = _as_bronze(new_rows)
     ids = new.where(F.col("event_id").isNotNull()).select("event_id").distinct()
-    clean_exists = exists_on_storage(spark, clean_path, CLEAN_SCHEMA)
+    clean_exists = path_exists(spark, clean_path)
     clean = read_clean(spark, clean_path) if clean_exists else None
     parts = [new.where(F.col("event_id").isNotNull())]
     if clean is not None:
@@ -98,7 +98,7 @@ def merge_into_clean(
         )
     else:
         old_date_list = []
-    if exists_on_storage(spark, quarantine_path, CLEAN_SCHEMA):
+    if path_exists(spark, quarantine_path):
         parts.append(
             read_quarantine(spark, quarantine_path)
             .where(F.col("event_id").isNotNull())

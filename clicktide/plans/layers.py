@@ -10,7 +10,6 @@ new files and leaves the metrics unchanged.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,7 +22,7 @@ from clicktide.operators.ingest import event_log_as_bronze, to_bronze
 from clicktide.plans.metrics import write_metrics
 from clicktide.plans.sqlparts import EVENT_TS_PARSE_SQL, FLAT_SELECT_SQL, KEPT_CTE, PROPS_SELECT_SQL
 from clicktide.plans.star import write_star
-from clicktide.session import run_folder
+from clicktide.session import ensure_checkpoint_dir, run_folder
 from clicktide.sources.landing import parse_landing_lines
 from clicktide.sources.layout import (
     BRONZE_SCHEMA,
@@ -34,7 +33,7 @@ from clicktide.sources.layout import (
     read_clean,
     read_normalized,
 )
-from clicktide.sources.storage import run_concurrently, write_counted, write_table
+from clicktide.sources.storage import path_exists, run_concurrently, write_counted, write_table
 from clicktide.sources.tables import event_log, ingested_files, landing_lines
 
 # ---------------------------------------------------------------- bronze
@@ -55,17 +54,6 @@ def _read_commits(spark: SparkSession, commit_path: str) -> DataFrame:
     return spark.read.schema(COMMIT_SCHEMA).parquet(commit_path)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        local = path[len("file:"):] if path.startswith("file:") else path
-        return os.path.exists(local)
-    try:
-        spark.read.format("parquet").schema(COMMIT_SCHEMA).load(path)
-        return True
-    except Exception:
-        return False
-
-
 def committed_files(spark: SparkSession, commit_path: str, seed: DataFrame | None = None, bronze_path: str | None = None) -> DataFrame:
     """Files already loaded: the commit log, its seed, and files of unfinished runs.
 
@@ -78,7 +66,7 @@ def committed_files(spark: SparkSession, commit_path: str, seed: DataFrame | Non
     parts = []
     if seed is not None:
         parts.append(seed.select("source_file", "ingest_ts"))
-    if _path_exists(spark, commit_path):
+    if path_exists(spark, commit_path):
         parts.append(_read_commits(spark, commit_path))
     if not parts:
         commits = spark.createDataFrame([], COMMIT_SCHEMA)
@@ -86,7 +74,7 @@ def committed_files(spark: SparkSession, commit_path: str, seed: DataFrame | Non
         commits = parts[0]
         for p in parts[1:]:
             commits = commits.unionByName(p)
-    if bronze_path is not None and _path_exists(spark, bronze_path):
+    if bronze_path is not None and path_exists(spark, bronze_path):
         last = commits.agg(F.max("ingest_ts")).scalar()
         unfinished = (
             spark.read.schema(BRONZE_SCHEMA)
@@ -109,13 +97,14 @@ def ingest_lines(
 ) -> IngestResult:
     """Load landing lines of files not yet committed into bronze, then commit those files.
 
-    Order of effects: bronze append (one job, all-or-nothing), then commit-log
-    append.  A stop between the two is repaired on the next run by
-    ``committed_files``, which also treats files present in bronze as loaded.
+    The list of files is fixed in the checkpoint folder before bronze changes,
+    and exactly that list is committed after the append, together with files
+    that an earlier run loaded but never committed.  A stop between the two
+    steps is therefore repaired by the next run.  A stop while the append moves
+    its finished files into place can leave part of a run in bronze.
     ``ingest_ts`` is one value per run, later than every committed stamp.
     """
     done = committed_files(spark, commit_path, committed, bronze_path)
-    pending = lines.join(done.select("source_file").distinct(), "source_file", "left_anti")
     latest = done.agg(F.max("ingest_ts").alias("m")).first()["m"]
     run_ts = _now()
     if not_before is not None and not_before >= run_ts:
@@ -124,14 +113,16 @@ def ingest_lines(
         latest = latest if latest.tzinfo else latest.replace(tzinfo=dt.timezone.utc)
         if latest >= run_ts:
             run_ts = latest + dt.timedelta(microseconds=1)
-    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bronze = to_bronze(parse_landing_lines(pending, keep=("source_file",)), F.lit(run_ts), strict)
-        rows = write_counted(bronze, bronze_path, mode="append", partition_by=("event_date", "event_hour"))
-        files = pending.select("source_file").distinct().withColumn("ingest_ts", F.lit(run_ts).cast("timestamp"))
-        n_files = write_counted(files, commit_path, mode="append")
-    finally:
-        pending.unpersist()
+    ensure_checkpoint_dir(spark)
+    names = lines.select("source_file").distinct().join(done.select("source_file").distinct(), "source_file", "left_anti").checkpoint()
+    logged = committed_files(spark, commit_path, committed).select("source_file").distinct()
+    recovered = done.select("source_file").distinct().join(logged, "source_file", "left_anti").checkpoint()
+    pending = lines.join(names, "source_file", "left_semi")
+    bronze = to_bronze(parse_landing_lines(pending, keep=("source_file",)), F.lit(run_ts), strict)
+    rows = write_counted(bronze, bronze_path, mode="append", partition_by=("event_date", "event_hour"))
+    loaded = names.union(recovered).withColumn("ingest_ts", F.lit(run_ts).cast("timestamp"))
+    write_table(loaded, commit_path, mode="append")
+    n_files = names.count()
     return IngestResult(run_ts, rows, n_files)
 
 

@@ -8,7 +8,6 @@ gets a private folder, so tests and laptops run without configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,9 +66,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run of a job, under the shared checkpoint folder."""
+    """A new path for one run of a job, under the shared checkpoint folder; writing creates it."""
     base = ensure_checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/clicktide/{name}-{uuid.uuid4().hex}"
-    if "://" not in path and not path.startswith("file:"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/clicktide/{name}-{uuid.uuid4().hex}"

@@ -62,29 +62,15 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType, columns: Se
     return df.select(*(columns or [f.name for f in schema.fields]))
 
 
-def schema_of(df: DataFrame) -> T.StructType:
-    return df.schema
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the file system that the path belongs to.
 
-
-def table_exists(path: str) -> bool:
-    """Whether a layer table exists at ``path`` (local folders are checked directly)."""
-    import os
-
-    if "://" in path:
-        raise ValueError("pass a local path or use exists_on_storage")
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.exists(local)
-
-
-def exists_on_storage(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    """Whether ``path`` can be read as a table; works for any file system."""
-    if "://" not in path:
-        return table_exists(path)
-    try:
-        spark.read.schema(schema).parquet(path)
-        return True
-    except Exception:
-        return False
+    A path without a scheme belongs to the cluster's default file system.
+    Errors other than a missing path are raised, so that a table that can't be
+    reached is never taken for one that isn't there.
+    """
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
 
 def _ddl(schema: T.StructType) -> str:

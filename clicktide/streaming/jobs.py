@@ -154,10 +154,8 @@ SESSION_SCHEMA = T.StructType(
     ]
 )
 
-# Events at most 30 minutes apart share a session.  A session window closes
-# when no event follows within its gap, and its windows merge only when they
-# overlap; one extra microsecond makes a gap of exactly 30 minutes overlap.
-SESSION_GAP = "30 minutes 1 microsecond"
+# Events at most 30 minutes apart share a session: windows that touch merge.
+SESSION_GAP = "30 minutes"
 
 
 def start_session_windows(

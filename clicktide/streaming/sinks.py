@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktide.session import ensure_checkpoint_dir
-from clicktide.sources.storage import exists_on_storage, write_table
+from clicktide.sources.storage import path_exists, write_table
 
 
 def upsert_partitioned(
@@ -28,7 +28,7 @@ def upsert_partitioned(
     spark = updates.sparkSession
     ensure_checkpoint_dir(spark)
     updates = updates.select(*schema.names).checkpoint()
-    if exists_on_storage(spark, path, schema):
+    if path_exists(spark, path):
         current = spark.read.schema(schema).parquet(path).select(*schema.names)
         parts = updates.select(partition_col).distinct()
         touched = current.join(parts, partition_col, "left_semi")

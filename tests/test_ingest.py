@@ -113,6 +113,20 @@ def test_resume_after_stop_between_bronze_and_commit(spark, data_dir):
     assert total == first.rows
 
 
+def test_every_run_commits_the_files_it_loads(spark, tmp_path):
+    # Made-up landing files for the test: each run finds one more.
+    line = '{"event_id":"%s","event_ts":"2026-03-05T01:00:00Z"}'
+    for n in range(1, 4):
+        rows = [(f"f{i}", k, line % f"{i}-{k}") for i in range(n) for k in range(3)]
+        lines = spark.createDataFrame(rows, "source_file string, line_no long, line string")
+        done = layers.ingest_lines(spark, lines, str(tmp_path / "bronze"), str(tmp_path / "log"))
+        assert (done.rows, done.files) == (3, 1)
+        log = spark.read.parquet(str(tmp_path / "log")).select("source_file").collect()
+        assert sorted(r.source_file for r in log) == [f"f{i}" for i in range(n)]
+    assert layers.read_bronze(spark, str(tmp_path / "bronze")).select("event_id").distinct().count() == 9
+    assert layers.read_bronze(spark, str(tmp_path / "bronze")).count() == 9
+
+
 def test_export_round_trip(spark, data_dir):
     from clicktide.sources.tables import event_log
 
