@@ -8,6 +8,7 @@ length, positional and suffix filters leave few pairs to compare in full.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,9 +25,9 @@ from clicktide.llm.wordhash import join_hashes, mix, word_hashes
 FREQUENCY_BITS = 20
 # Prefixes are longer than one shared n-gram needs, by this share of the set, so
 # that a match must share as many: documents with only a common passage drop out.
-EXTRA = 0.05
+EXTRA = 0.03
 # N-grams of a neighbourhood that one task compares; larger ones are compared in blocks.
-TASK_NGRAMS = 4_000_000
+TASK_NGRAMS = 2_000_000
 RANGES = 16
 
 
@@ -107,11 +108,17 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _live(hits: DataFrame) -> DataFrame:
-    """Rows of n-grams that several documents have, of documents with enough of them."""
-    common = hits.groupBy("gram").agg(F.count(F.lit(1)).alias("docs"), F.min("id").alias("low")).where("docs > 1")
-    kept = stored(hits.drop("low").join(common.select("gram", "low"), "gram"), "hits")
-    enough = kept.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.first("shared").alias("least")).where("n >= least")
-    return kept.join(enough.select("id"), "id", "left_semi")
+    """Rows of n-grams that several documents of a ``band`` have, of documents with enough of them there."""
+    common = hits.groupBy("gram", "band").agg(F.count(F.lit(1)).alias("docs"), F.min("id").alias("low")).where("docs > 1")
+    kept = stored(hits.drop("low").join(common.select("gram", "band", "low"), ["gram", "band"]), "hits")
+    enough = kept.groupBy("id", "band").agg(F.count(F.lit(1)).alias("n"), F.first("shared").alias("least")).where("n >= least")
+    return kept.join(enough.select("id", "band"), ["id", "band"], "left_semi")
+
+
+def _size_bands(size: str, percent: int) -> F.Column:
+    """Two neighbouring classes of set size; sets that can be linked have one in common."""
+    band = F.floor(F.log(F.col(size)) / math.log(100 / percent + 1e-9)).cast("int")
+    return F.array(band, band + 1)
 
 
 class _Sets:
@@ -124,9 +131,9 @@ class _Sets:
         _, grams, docs = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         rank = np.empty(len(docs), dtype=np.int64)
         rank[np.argsort(docs, kind="stable")] = np.arange(len(docs))
-        owner = np.repeat(np.arange(len(sets)), self.sizes)
-        order = np.argsort(owner * len(docs) + rank[grams])
-        self.grams, self.owner = rank[grams][order], owner
+        owner, grams = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes), rank[grams]
+        grams = grams[np.argsort(owner * np.int64(len(docs)) + grams)]
+        self.grams, self.owner = grams.astype(np.int32), owner
         self.often = np.sort(docs)  # documents with each n-gram, rarest first
         self.mark = np.zeros(len(docs), dtype=bool)
 
@@ -226,17 +233,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     same = ["digest", "digest2", "n_shingles"]
     copies = stored(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")), "distinct_sets")
     alone = sets.join(copies.select("id"), F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-    hits = _live(alone.select(F.col("doc_id").alias("id"), "n_shingles", "shared", F.explode("rarest").alias("gram")))
-    hits = stored(_live(hits), "hits")
+    hits = _live(alone.select(F.col("doc_id").alias("id"), "n_shingles", "shared", F.explode("rarest").alias("gram"), F.lit(0).alias("band")))
+    hits = stored(_live(hits.withColumn("band", F.explode(_size_bands("n_shingles", percent)))), "hits")
     near = components(hits.select(F.col("id").alias("a"), F.col("low").alias("b")).distinct())
 
     members = hits.select("id", "n_shingles").distinct().join(near, "id")
-    loads = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TASK_NGRAMS).alias("blocks"))
-    placed = members.join(loads, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    meets = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: F.concat_ws("/", "component", F.least(i, "block"), F.greatest(i, "block"))
-    )
-    placed = stored(placed.select("id", meets.alias("tasks")), "tasks")
+    # A large neighbourhood is parted by set size, and what is still too large by blocks that meet in pairs.
+    loads = members.groupBy("component").agg((F.sum("n_shingles") > TASK_NGRAMS).alias("large"))
+    bands = F.when(F.col("large"), _size_bands("n_shingles", percent)).otherwise(F.array(F.lit(0)))
+    placed = members.join(loads, "component").select("id", "component", "n_shingles", F.explode(bands).alias("band"))
+    loads = placed.groupBy("component", "band").agg(F.ceil(F.sum("n_shingles") / TASK_NGRAMS).alias("blocks"))
+    placed = placed.join(loads, ["component", "band"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    meets = F.transform(others, lambda i: F.concat_ws("/", "component", "band", F.least(i, "block"), F.greatest(i, "block")))
+    placed = stored(placed.groupBy("id").agg(F.flatten(F.collect_list(meets)).alias("tasks")), "tasks")
 
     def whole_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         grams, owner = ngram_sets(batch["text"], words)
