@@ -19,16 +19,16 @@ BRONZE_COLUMNS = PARSED_FIELDS + (
 )
 
 
-def to_bronze(parsed: DataFrame, ingest_ts: Column, strict: bool = False) -> DataFrame:
+def to_bronze(parsed: DataFrame, ingest_ts: Column, strict: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Add event time (tolerant, or failing on bad text when ``strict``) and the run stamp.
 
     ``ingest_ts`` is one value for the whole run (a literal), so every row a
     run loads carries the same stamp even when its files are written by
-    several jobs.
+    several jobs.  ``extra`` names further columns to keep.
     """
     return parsed.withColumns(event_time_columns("event_ts", strict=strict)).withColumn(
         "ingest_ts", ingest_ts.cast("timestamp")
-    ).select(*BRONZE_COLUMNS)
+    ).select(*BRONZE_COLUMNS, *extra)
 
 
 def event_log_as_bronze(event_log: DataFrame) -> DataFrame:

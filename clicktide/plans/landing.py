@@ -15,7 +15,7 @@ from clicktide.sources.landing import (
     PARSED_FIELDS,
     infer_lines_schema,
     is_blank,
-    json_object_keys,
+    is_json_object,
     parse_landing_lines,
     read_landing_files,
 )
@@ -55,7 +55,7 @@ def landing_health(lines: DataFrame, committed: DataFrame) -> DataFrame:
     from a join of two per-file tables, so no line is shuffled twice.
     """
     blank = is_blank("line")
-    is_object = json_object_keys("line").isNotNull()
+    is_object = is_json_object("line")
     per_file = lines.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(blank).alias("blank_lines"),
@@ -89,9 +89,9 @@ FROM landing_lines GROUP BY source_file"""
 
 def schema_drift(lines: DataFrame, known: tuple[str, ...] = RAW_FIELDS) -> DataFrame:
     """Top-level fields the fixed schema does not know ('extra') or lacks ('missing')."""
-    keys = json_object_keys("line")
+    keys = F.json_object_keys("line")
     known_arr = F.array(*[F.lit(k) for k in known])
-    drift = lines.select(
+    drift = lines.where(is_json_object("line")).select(
         "source_file",
         F.explode(
             F.concat(
@@ -99,7 +99,7 @@ def schema_drift(lines: DataFrame, known: tuple[str, ...] = RAW_FIELDS) -> DataF
                 F.transform(F.array_except(known_arr, keys), lambda k: F.struct(k.alias("field"), F.lit("missing").alias("kind"))),
             )
         ).alias("d"),
-    ).where(keys.isNotNull())
+    )
     return drift.groupBy(F.col("d.field").alias("field"), F.col("d.kind").alias("kind")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("source_file").alias("files")
     )

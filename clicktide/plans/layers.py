@@ -23,17 +23,18 @@ from clicktide.plans.metrics import write_metrics
 from clicktide.plans.sqlparts import EVENT_TS_PARSE_SQL, FLAT_SELECT_SQL, KEPT_CTE, PROPS_SELECT_SQL
 from clicktide.plans.star import write_star
 from clicktide.session import ensure_checkpoint_dir, run_folder
-from clicktide.sources.landing import parse_landing_lines
+from clicktide.sources.landing import extra_fields, parse_landing_lines
 from clicktide.sources.layout import (
     BRONZE_SCHEMA,
     CLEAN_COLUMNS,
     COMMIT_SCHEMA,
+    OPEN_BRONZE_SCHEMA,
     QUARANTINE_COLUMNS,
     read_bronze,
     read_clean,
     read_normalized,
 )
-from clicktide.sources.storage import path_exists, run_concurrently, write_counted, write_table
+from clicktide.sources.storage import path_exists, read_layer, run_concurrently, write_counted, write_table
 from clicktide.sources.tables import event_log, ingested_files, landing_lines
 
 # ---------------------------------------------------------------- bronze
@@ -126,17 +127,42 @@ def ingest_lines(
     return IngestResult(run_ts, rows, n_files)
 
 
+def ingest_landing_to_bronze(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load every landing line into a new bronze table and return the loaded rows.
 
-def ingest_landing_to_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load every landing line into a new bronze table and return the loaded rows."""
+    In strict mode an event time that can't be read fails the run; otherwise it is NULL.
+    """
     out_dir = out_dir or run_folder(spark, "bronze")
     bronze_path = f"{out_dir}/bronze"
     run_ts = _now()
-    bronze = to_bronze(parse_landing_lines(landing_lines(spark, data_dir), keep=("source_file",)), F.lit(run_ts))
+    bronze = to_bronze(parse_landing_lines(landing_lines(spark, data_dir), keep=("source_file",)), F.lit(run_ts), strict)
     write_table(bronze, bronze_path, mode="append", partition_by=("event_date", "event_hour"))
     return read_bronze(spark, bronze_path)
 
 
+def ingest_inferred_to_bronze(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load landing lines with every field they carry, so new upstream fields need no code change.
+
+    The ten event fields have the bronze types whatever the lines hold; all
+    other top-level fields go to the text map ``extra_fields``.  Readers of
+    bronze that don't ask for the map see the same columns as ever.
+    """
+    bronze_path = f"{out_dir or run_folder(spark, 'open-bronze')}/bronze"
+    lines = landing_lines(spark, data_dir).withColumn("extra_fields", extra_fields())
+    parsed = parse_landing_lines(lines, keep=("source_file", "extra_fields"))
+    write_table(
+        to_bronze(parsed, F.lit(_now()), strict, extra=("extra_fields",)),
+        bronze_path,
+        mode="append",
+        partition_by=("event_date", "event_hour"),
+    )
+    return read_layer(spark, bronze_path, OPEN_BRONZE_SCHEMA, OPEN_BRONZE_SCHEMA.names)
+
+
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load only landing files missing from the commit log, commit them, return their rows."""
     out_dir = out_dir or run_folder(spark, "resume")

@@ -29,6 +29,14 @@ BRONZE_SCHEMA = T.StructType(
         T.StructField("_corrupt_record", T.StringType()),
     ]
 )
+# Bronze with the fields that the event schema does not know, behind those it knows.
+OPEN_BRONZE_SCHEMA = T.StructType(
+    [
+        *BRONZE_SCHEMA.fields[:10],
+        T.StructField("extra_fields", T.MapType(T.StringType(), T.StringType())),
+        *BRONZE_SCHEMA.fields[10:],
+    ]
+)
 CLEAN_COLUMNS = tuple(EVENT_LOG_SCHEMA.names) + ("event_ts_ts", "event_date", "event_hour")
 CLEAN_SCHEMA = T.StructType(
     list(EVENT_LOG_SCHEMA.fields)

@@ -39,30 +39,25 @@ def is_blank(line: str) -> bool:
 
 
 def parse_line(line: str):
-    """The JSON object on a line, or None if the line is not one."""
+    """The JSON object on a line, numbers as written, or None if the line is not one."""
     try:
-        obj = json.loads(line)
+        obj = json.loads(line, parse_float=str, parse_int=str)
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None
 
 
 def as_text(v):
-    """A JSON value as the text a text field holds (numbers compared by value)."""
+    """A JSON value as the text a text field holds."""
     if v is None:
         return None
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, (int, float)):
-        return float(v)
     if isinstance(v, (dict, list)):
         return json.dumps(v, separators=(",", ":"))
     return v
 
 
 def same_text(got, json_value) -> bool:
-    """Whether a text field read from JSON holds the JSON value (numbers by value)."""
-    want = as_text(json_value)
-    if isinstance(want, float):
-        return got is not None and float(got) == want
-    return got == want
+    """Whether a text field read from JSON holds the JSON value."""
+    return got == as_text(json_value)

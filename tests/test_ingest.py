@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.plans import landing, layers
+from clicktide.sources.landing import extra_fields, parse_landing_lines
 from clicktide.sources.tables import ingested_files, landing_lines
 from tests.reference import is_blank, parse_event_ts, parse_line, same_text
 
@@ -54,6 +55,49 @@ def test_scan_json_declared(spark, data_dir):
                 assert [row[struct][f] for f in fields] == [src.get(f) for f in fields]
 
 
+# Made-up landing lines for the test: objects with odd fields, then lines that aren't one object.
+ODD_OBJECTS = {
+    '{"event_id":"a","props":{"amount":1234.70,"duration":1e3,"product_id":12345678901234567890.12345678901234567890}}': (
+        "a",
+        {"amount": "1234.70", "duration": "1e3", "product_id": "12345678901234567890.12345678901234567890"},
+    ),
+    '{"event_id":"b","device":"mobile"}': ("b", None),
+    '{"event_id":"c \\"5, 6\\" 7","props":{"n":-5}}': ('c "5, 6" 7', {"n": "-5"}),
+    '{"event_id":"long","props":{"q":"' + "7 up " * 500_000 + '","n":1.50}}': ("long", {"q": "7 up " * 500_000, "n": "1.50"}),
+    "{}": (None, None),
+}
+NO_OBJECTS = ['{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1}]', "{'a':1}", "null", "5", '[{"event_id":"q"}]', '{"a":01}', "{broken"]
+
+
+def test_odd_landing_lines(spark):
+    texts = [*ODD_OBJECTS, *NO_OBJECTS]
+    lines = spark.createDataFrame([("f", n, line) for n, line in enumerate(texts)], "source_file string, line_no long, line string")
+    rows = {texts[r.line_no]: r for r in parse_landing_lines(lines).collect()}
+    for line, expected in ODD_OBJECTS.items():
+        assert (rows[line].event_id, rows[line].props, rows[line]["_corrupt_record"]) == (*expected, None)
+    for line in NO_OBJECTS:
+        assert rows[line]["_corrupt_record"] == line and rows[line].event_id is None
+    health = landing.landing_health(lines, spark.createDataFrame([], "source_file string")).first()
+    assert (health.events, health.malformed_lines) == (len(ODD_OBJECTS), len(NO_OBJECTS))
+
+
+def test_extra_fields(spark):
+    # Made-up lines for the test.
+    texts = ['{"event_id":"a","v":2.0,"Page":null,"EVENT_ID":"x","o":{"k":[1,"2"]},"s":"{7","t":true}', '{"event_id":"b"}', "{broken"]
+    lines = spark.createDataFrame([(line,) for line in texts], "line string")
+    got = [r.e for r in lines.select(extra_fields().alias("e")).collect()]
+    assert got == [{"v": "2.0", "EVENT_ID": "x", "o": '{"k":[1,"2"]}', "s": "{7", "t": "true"}, {}, None]
+
+
+def test_open_and_fixed_ingest_agree(spark, data_dir, tmp_path):
+    fixed = layers.ingest_landing_to_bronze(spark, data_dir, out_dir=str(tmp_path / "fixed"))
+    opened = layers.ingest_inferred_to_bronze(spark, data_dir, out_dir=str(tmp_path / "open"))
+    again = layers.read_bronze(spark, str(tmp_path / "open/bronze"))
+    rows = [Counter(str(r) for r in df.drop("ingest_ts", "extra_fields").collect()) for df in (fixed, opened, again)]
+    assert rows[0] == rows[1] == rows[2]
+    assert opened.where("_corrupt_record is null and extra_fields is null").count() == 0
+
+
 def test_ingest_landing_to_bronze(spark, data_dir):
     bronze = layers.ingest_landing_to_bronze(spark, data_dir).collect()
     lines = [l for _, _, l in _lines(spark, data_dir) if not is_blank(l)]
@@ -74,7 +118,6 @@ def test_ingest_landing_to_bronze(spark, data_dir):
 
 def test_ingest_strict_mode_fails_on_bad_time(spark):
     from clicktide.operators.ingest import to_bronze
-    from clicktide.sources.landing import parse_landing_lines
 
     # Made-up landing lines for the test: one good, one with junk event time.
     lines = spark.createDataFrame(
