@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktide.functions.eventtime import utc_date
 from clicktide.operators.ingest import to_bronze
 from clicktide.operators.quality import tag_reasons, with_event_time
 from clicktide.sources.landing import parse_landing_lines
 from clicktide.streaming.sinks import upsert_partitioned
 
 
+def _with_date(schema: T.StructType, name: str) -> T.StructType:
+    """``schema`` with a date column to partition the stored table by."""
+    return T.StructType([*schema.fields, T.StructField(name, T.DateType())])
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
@@ -101,7 +107,10 @@ WINDOW_SCHEMA = T.StructType(
 def start_event_type_windows(
     events: DataFrame, metric_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Events per type in one-hour event-time windows (aligned to UTC hours), late rows included."""
+    """Events per type in one-hour event-time windows (aligned to UTC hours), late rows included.
+
+    The table is partitioned by the window's date, so a batch rewrites only the dates it touches.
+    """
     counts = events.groupBy(F.window("event_ts_ts", "1 hour"), "event_type").agg(
         F.count(F.lit(1)).alias("events")
     ).select(
@@ -112,7 +121,9 @@ def start_event_type_windows(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitioned(batch, metric_path, ["window_start", "event_type"], "event_type", WINDOW_SCHEMA)
+        dated = batch.withColumn("window_date", utc_date("window_start"))
+        stored = _with_date(WINDOW_SCHEMA, "window_date")
+        upsert_partitioned(dated, metric_path, ["window_start", "event_type"], "window_date", stored)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -130,7 +141,10 @@ MONITOR_SCHEMA = T.StructType(
 def start_quarantine_monitor(
     bronze: DataFrame, metric_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Rows breaking each rule per ingest run, over every streamed bronze row."""
+    """Rows breaking each rule per ingest run, over every streamed bronze row.
+
+    The table is partitioned by load date, so a batch rewrites only the dates it touches.
+    """
     tagged = tag_reasons(with_event_time(bronze))
     counts = (
         tagged.select("ingest_ts", F.explode("reasons").alias("reason"))
@@ -139,7 +153,9 @@ def start_quarantine_monitor(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitioned(batch, metric_path, ["ingest_ts", "reason"], "reason", MONITOR_SCHEMA)
+        dated = batch.withColumn("ingest_date", utc_date("ingest_ts"))
+        stored = _with_date(MONITOR_SCHEMA, "ingest_date")
+        upsert_partitioned(dated, metric_path, ["ingest_ts", "reason"], "ingest_date", stored)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

@@ -30,8 +30,8 @@ def upsert_partitioned(
     updates = updates.select(*schema.names).checkpoint()
     if path_exists(spark, path):
         current = spark.read.schema(schema).parquet(path).select(*schema.names)
-        parts = updates.select(partition_col).distinct()
-        touched = current.join(parts, partition_col, "left_semi")
+        parts = updates.select(F.col(partition_col).alias("_part")).distinct()
+        touched = current.join(parts, F.col(partition_col).eqNullSafe(F.col("_part")), "left_semi")
         old = touched.alias("o")
         new = updates.select(*keys).alias("n")
         cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys]

@@ -89,11 +89,12 @@ def test_streamed_hau_with_late_rows_in_later_batches(spark, sf001):
 
 
 def test_streamed_sessions_merge_across_batches(spark):
-    # Made-up events for the test: a gap bridged by a late row; a gap of exactly 30 minutes.
+    # Made-up events for the test: a gap bridged by a late row; a gap of exactly 30 minutes; one a microsecond longer.
     base = dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc)
     cols = "event_id string, user_id string, event_ts_ts timestamp"
-    first = [("a1", "u", base), ("a2", "u", base + dt.timedelta(minutes=50)), ("b1", "v", base)]
+    first = [("a1", "u", base), ("a2", "u", base + dt.timedelta(minutes=50)), ("b1", "v", base), ("c1", "w", base)]
     late = [("a3", "u", base + dt.timedelta(minutes=25)), ("b2", "v", base + dt.timedelta(minutes=30))]
+    late.append(("c2", "w", base + dt.timedelta(minutes=30, microseconds=1)))
     root = tempfile.mkdtemp(prefix="sess-src-")
     spark.createDataFrame(first, cols).coalesce(1).write.parquet(f"{root}/p1")
     spark.createDataFrame(late, cols).coalesce(1).write.parquet(f"{root}/p2")
@@ -101,8 +102,28 @@ def test_streamed_sessions_merge_across_batches(spark):
     schema = spark.createDataFrame([], cols).schema
     query = jobs.start_session_windows(_stream_folder(spark, root, schema), f"{out}/s", f"{out}/cp")
     query.awaitTermination()
-    got = {(r.user_id, r.events) for r in spark.read.parquet(f"{out}/s").collect()}
-    assert got == {("u", 3), ("v", 2)}
+    got = sorted((r.user_id, r.events) for r in spark.read.parquet(f"{out}/s").collect())
+    assert got == [("u", 3), ("v", 2), ("w", 1), ("w", 1)]
+
+
+def test_event_type_windows_rewrite_only_the_dates_of_a_batch(spark, tmp_path):
+    # Made-up events for the test: the second batch touches the second day only.
+    day = [dt.datetime(2026, 3, n, 10, 5, tzinfo=dt.timezone.utc) for n in (2, 3)]
+    cols = "event_type string, event_ts_ts timestamp"
+    root, out = tmp_path / "src", tmp_path / "out"
+    schema = spark.createDataFrame([], cols).schema
+
+    def run(name, rows):
+        spark.createDataFrame(rows, cols).coalesce(1).write.parquet(str(root / name))
+        jobs.start_event_type_windows(_stream_folder(spark, str(root), schema), str(out / "w"), str(out / "cp")).awaitTermination()
+        return {p.parent.name: p.name for p in (out / "w").rglob("*.parquet")}
+
+    first = run("p1", [("click", day[0]), ("click", day[1]), ("play", day[1])])
+    second = run("p2", [("click", day[1])])
+    assert first["window_date=2026-03-02"] == second["window_date=2026-03-02"]
+    assert first["window_date=2026-03-03"] != second["window_date=2026-03-03"]
+    got = sorted((r.window_start.day, r.event_type, r.events) for r in spark.read.parquet(str(out / "w")).collect())
+    assert got == [(2, "click", 1), (3, "click", 2), (3, "play", 1)]
 
 
 def test_merge_empties_a_date_whose_only_event_turns_bad(spark, tmp_path):
