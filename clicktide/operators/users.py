@@ -109,8 +109,7 @@ def rolling_active_users(events: DataFrame, days: int = 7, name: str = "wau") ->
     """Distinct users active in the ``days`` days ending on each event date.
 
     Each (user, date) pair is fanned out to the ``days`` dates whose window it
-    falls in, restricted to dates present in the input, then counted
-    distinctly.  Work is proportional to pairs x days, never to users x dates.
+    falls in and counted distinctly; then dates absent from the input drop out.  Work is proportional to pairs x days, never to users x dates.
     """
     pairs = active_pairs(events)
     present = events.select("event_date").distinct()
@@ -118,11 +117,8 @@ def rolling_active_users(events: DataFrame, days: int = 7, name: str = "wau") ->
         "user_id",
         F.explode(F.sequence(F.col("event_date"), F.date_add("event_date", days - 1))).alias("window_end"),
     )
-    return (
-        fanned.join(present.withColumnRenamed("event_date", "window_end"), "window_end", "left_semi")
-        .groupBy(F.col("window_end").alias("event_date"))
-        .agg(F.count_distinct("user_id").alias(name))
-    )
+    counts = fanned.groupBy(F.col("window_end").alias("event_date")).agg(F.count_distinct("user_id").alias(name))
+    return counts.join(present, "event_date", "left_semi")
 
 
 def _position(prefix: str = "") -> Column:
@@ -135,26 +131,20 @@ def ordered_user_funnel(events: DataFrame, stages: tuple[str, ...] = ("search",
     For each (user, date) the earliest position of stage 1 is found, then the
     earliest stage-2 event after it, and so on.  Taking the earliest match at
     each step is optimal: any later ordered path could use it too.  Each step
-    is an aggregation (combined map-side) plus a join on (user, date), which
-    adaptive execution splits if one user-day is hot.
+    joins one stage's events to the positions reached so far and keeps the
+    earliest, all on (user, date), so a step costs one scan and one join.
     """
-    keyed = events.where(F.col("event_type").isin(*stages)).select(
-        "user_id", "event_date", "event_type", _position().alias("pos")
-    )
     keys = ["user_id", "event_date"]
-    reached = keyed.where(F.col("event_type") == stages[0]).groupBy(*keys).agg(F.min("pos").alias("s0"))
-    result = reached
-    prev = "s0"
+
+    def positions(stage: str) -> DataFrame:
+        return events.where(F.col("event_type") == stage).select(*keys, _position().alias("pos"))
+
+    result = positions(stages[0]).groupBy(*keys).agg(F.min("pos").alias("s0"))
     for i, stage in enumerate(stages[1:], start=1):
-        step = (
-            keyed.where(F.col("event_type") == stage)
-            .join(result.select(*keys, prev), keys, "inner")
-            .where(F.col("pos") > F.col(prev))
-            .groupBy(*keys)
-            .agg(F.min("pos").alias(f"s{i}"))
-        )
-        result = result.join(step, keys, "left")
-        prev = f"s{i}"
+        later = positions(stage).select(F.col("user_id").alias("_user"), F.col("event_date").alias("_date"), "pos")
+        follows = (F.col("user_id") == F.col("_user")) & (F.col("event_date") == F.col("_date")) & (F.col("pos") > F.col(f"s{i - 1}"))
+        reached = [f"s{n}" for n in range(i)]
+        result = result.join(later, follows, "left").groupBy(*keys, *reached).agg(F.min("pos").alias(f"s{i}"))
     names = ("searched", "clicked", "played", "purchased")
     return result.groupBy("event_date").agg(
         *[F.count(F.col(f"s{i}")).alias(names[i] if i < len(names) else f"stage_{i}") for i in range(len(stages))]

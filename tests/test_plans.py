@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from clicktide.plans import behaviour, layers, metrics, quality, shape
 
@@ -27,6 +28,12 @@ def test_funnel_is_one_scan_and_one_exchange(spark, sf001):
     assert plan.count("Exchange") == 1
 
 
+def test_ordered_funnel_joins_each_stage_once(spark, sf001):
+    plan = _plan(behaviour.ordered_user_funnel(spark, sf001))
+    assert plan.count("FileScan") == 4
+    assert len(re.findall(r"(?:SortMerge|BroadcastHash|ShuffledHash)Join", plan)) == 3
+
+
 def test_dedup_limits_rows_before_the_shuffle(spark, sf001):
     plan = _plan(quality.dedup_latest(spark, sf001))
     assert plan.count("WindowGroupLimit") == 2
