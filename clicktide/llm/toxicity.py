@@ -162,15 +162,20 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column) -> TextClassifie
     """Learn from the labelled rows of ``docs`` where ``learn_from`` holds.
 
     The sample takes up to ``SAMPLE_PER_LABEL`` documents of either label in
-    hashed order.  A quarter of it sets the thresholds: one for all texts,
+    hashed order, each id once; only the texts of the sample are moved.  A quarter of it sets the thresholds: one for all texts,
     which becomes score 0.5, and one for each language with enough examples.
     """
     labelled = labels.select(F.col("doc_id").alias("_id"), "toxic").where("toxic in (0, 1)")
-    known = docs.where(learn_from).select("doc_id", "text", "lang").join(labelled, F.col("doc_id") == F.col("_id")).drop("_id")
+    read = docs.where(learn_from).select("doc_id", "text", "lang", F.coalesce(F.length("text"), F.lit(0)).alias("_chars"))
+    known = read.select("doc_id", "_chars").join(labelled, F.col("doc_id") == F.col("_id"))
     counted = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    short = known.where(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARS)
-    parts = [short.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_LABEL) for t in (0, 1)]
-    sample = parts[0].unionByName(parts[1]).toArrow()
+    ids = known.where(F.col("_chars") <= SAMPLE_CHARS).select("_id", "toxic").distinct()
+    parts = [ids.where(F.col("toxic") == t).orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_PER_LABEL) for t in (0, 1)]
+    chosen = F.broadcast(parts[0].unionByName(parts[1]))  # at most SAMPLE_PER_LABEL ids of either label
+    found = read.where(F.col("_chars") <= SAMPLE_CHARS).join(chosen, F.col("doc_id") == F.col("_id"))
+    one = found.groupBy("doc_id", "toxic").agg(F.min(F.struct("text", "lang")).alias("d"))
+    sample = one.select("doc_id", "toxic", "d.text", "d.lang", F.xxhash64("doc_id").alias("place")).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in ("toxic", "place", "doc_id")])
     texts, toxic, langs = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.float32), sample["lang"].to_pylist()
     flat, bounds = word_hashes(texts, LETTER_BYTES)
     hashes = [flat[a:b] for a, b in zip(bounds, bounds[1:])]
