@@ -107,10 +107,13 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return map_texts(docs.select("doc_id", whole_text()), prefix, schema)
 
 
-def _live(hits: DataFrame) -> DataFrame:
-    """Rows of n-grams that several documents of a ``band`` have, of documents with enough of them there."""
-    common = hits.groupBy("gram", "band").agg(F.count(F.lit(1)).alias("docs"), F.min("id").alias("low")).where("docs > 1")
-    kept = stored(hits.drop("low").join(common.select("gram", "band", "low"), ["gram", "band"]), "hits")
+def _live(hits: DataFrame, *also: F.Column) -> DataFrame:
+    """Rows of n-grams that several documents of a ``band`` have, of documents with enough of them there.
+
+    ``also`` are aggregates over all documents with the n-gram, added to its rows.
+    """
+    common = hits.groupBy("gram", "band").agg(F.count(F.lit(1)).alias("docs"), *also).where("docs > 1").drop("docs")
+    kept = stored(hits.join(common, ["gram", "band"]), "hits")
     enough = kept.groupBy("id", "band").agg(F.count(F.lit(1)).alias("n"), F.first("shared").alias("least")).where("n >= least")
     return kept.join(enough.select("id", "band"), ["id", "band"], "left_semi")
 
@@ -199,8 +202,8 @@ class _Sets:
                     group[group == group[z]] = group[x]
 
 
-def _link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links inside each run of rows with the same ``task``."""
+def _link(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between the texts of each run of rows with the same ``task``."""
 
     def found(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         links = list(_Sets(np.array(ids), sets, percent).links()) if len(ids) > 1 else []
@@ -208,14 +211,17 @@ def _link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     task, ids, sets = None, [], []
-    for batch in batches:
-        for key, doc_id, grams in zip(batch["task"].to_pylist(), batch["id"].to_pylist(), batch["grams"]):
+    for batch in text_slices(batches):
+        grams, owner = ngram_sets(batch["text"], words)
+        order = np.argsort(owner, kind="stable")
+        parts = np.split(grams[order], np.cumsum(np.bincount(owner, minlength=batch.num_rows))[:-1])
+        for key, doc_id, part in zip(batch["task"].to_pylist(), batch["id"].to_pylist(), parts):
             if key != task and ids:
                 yield found(ids, sets)
                 ids, sets = [], []
             task = key
             ids.append(doc_id)
-            sets.append(np.frombuffer(grams.as_buffer(), dtype=np.uint64))
+            sets.append(np.unique(part))
     if ids:
         yield found(ids, sets)
 
@@ -231,11 +237,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     sets = stored(_prefixes(docs, words, percent), "prefixes")
     same = ["digest", "digest2", "n_shingles"]
-    copies = stored(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")), "distinct_sets")
-    alone = sets.join(copies.select("id"), F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
-    hits = _live(alone.select(F.col("doc_id").alias("id"), "n_shingles", "shared", F.explode("rarest").alias("gram"), F.lit(0).alias("band")))
-    hits = stored(_live(hits.withColumn("band", F.explode(_size_bands("n_shingles", percent)))), "hits")
-    near = components(hits.select(F.col("id").alias("a"), F.col("low").alias("b")).distinct())
+    first = [F.first(name).alias(name) for name in ("rarest", "shared")]  # the same for equal sets
+    copies = stored(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), *first), "distinct_sets")
+    hits = _live(copies.select("id", "n_shingles", "shared", F.explode("rarest").alias("gram"), F.lit(0).alias("band")))
+    hits = _live(hits.withColumn("band", F.explode(_size_bands("n_shingles", percent))), F.min("id").alias("low"))
+    hits = stored(hits.select("id", "n_shingles", "low"), "hits")
+    near = components(hits.select(F.col("id").alias("a"), F.col("low").alias("b")))
 
     members = hits.select("id", "n_shingles").distinct().join(near, "id")
     # A large neighbourhood is parted by set size, and what is still too large by blocks that meet in pairs.
@@ -248,15 +255,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     meets = F.transform(others, lambda i: F.concat_ws("/", "component", "band", F.least(i, "block"), F.greatest(i, "block")))
     placed = stored(placed.groupBy("id").agg(F.flatten(F.collect_list(meets)).alias("tasks")), "tasks")
 
-    def whole_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        grams, owner = ngram_sets(batch["text"], words)
-        order = np.argsort(owner, kind="stable")
-        parts = np.split(grams[order], np.cumsum(np.bincount(owner, minlength=batch.num_rows))[:-1])
-        return pa.RecordBatch.from_arrays([batch["id"], batch["tasks"], pa.array([np.unique(p).tobytes() for p in parts], pa.binary())], ["id", "tasks", "grams"])
-
-    full = map_texts(join_texts(docs, placed), whole_sets, "id long, tasks array<string>, grams binary")
-    dealt = full.select("id", F.explode("tasks").alias("task"), "grams").repartition("task").sortWithinPartitions("task")
-    found = components(dealt.mapInArrow(partial(_link, percent=percent), "a long, b long"))
+    # Texts take half the room of their hashed n-grams in a shuffle, so tasks hash them again.
+    dealt = join_texts(docs, placed).select("id", F.explode("tasks").alias("task"), "text").repartition("task").sortWithinPartitions("task")
+    found = components(dealt.mapInArrow(partial(_link, words=words, percent=percent), "a long, b long"))
 
     groups = copies.join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return sets.drop("rarest", "shared").join(groups, same, "left").select(

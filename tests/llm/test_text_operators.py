@@ -109,9 +109,10 @@ def test_large_neighbourhoods_are_compared_in_blocks(docs, monkeypatch):
     assert _collect(shinglejoin.similar_documents(docs, 3, 90), *columns) == whole
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("task_edges", [1_000, 0])
+def test_components_of_a_long_chain_and_a_hub(spark, task_edges):
     chain = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 140)] + [(5, 5)]
-    found = dict(_collect(components(spark.createDataFrame(chain, "a long, b long")), "id", "component"))
+    found = dict(_collect(components(spark.createDataFrame(chain, "a long, b long").repartition(5), task_edges), "id", "component"))
     assert found == {**{i: 10 for i in range(10, 61)}, **{i: 100 for i in range(100, 140)}}
 
 
