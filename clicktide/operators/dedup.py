@@ -93,15 +93,3 @@ def latest_per_event(
         .where(F.col("_rank") == 1)
         .drop("_rank", "_null_key_row")
     )
-
-
-def superseded_flag(
-    df: DataFrame,
-    key: str = "event_id",
-    version: tuple[str, ...] = ("ingest_ts", "source_file"),
-) -> DataFrame:
-    """Every row with ``_winner``: true for the row that survives deduplication."""
-    order = _version_order(df, key, version)
-    keyed = df.withColumn("_null_key_row", F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
-    w = Window.partitionBy(key, "_null_key_row").orderBy(*order)
-    return keyed.withColumn("_winner", F.row_number().over(w) == 1).drop("_null_key_row")

@@ -38,78 +38,35 @@ def pagerank(
 ) -> DataFrame:
     """(node, rank) for the nodes of a weighted edge list (src, dst, w).
 
-    Rank held by nodes without outgoing edges is routed through one extra
-    hub node: each such node links to the hub, and the hub links to every
-    node with weight 1/N.  The edge list stays linear in the graph, and each
-    step reads the previous rank vector exactly once (one join, one
-    aggregation), so a block of steps plans as a chain, not a tree.
+    Everything but the incoming rank is the same for every page, so the ranks
+    are in proportion to the solution of y(b) = 1 + d * sum_a y(a) * w(a, b) / W(a),
+    which needs no term for pages without outgoing moves.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    nodes = (
-        edges.select(F.col("src").alias("node"))
-        .union(edges.select(F.col("dst").alias("node")))
-        .distinct()
-        .withColumn("hub", F.lit(False))
-        .checkpoint()
-    )
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    real = edges.join(out_w, "src").select(
-        F.col("src").alias("src"),
-        F.lit(False).alias("src_hub"),
-        F.col("dst").alias("dst"),
-        F.lit(False).alias("dst_hub"),
-        (F.col("w") / F.col("out_weight")).alias("p"),
-    )
-    dangling = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").select(
-        F.col("node").alias("src"),
-        F.lit(False).alias("src_hub"),
-        F.lit("").alias("dst"),
-        F.lit(True).alias("dst_hub"),
-        F.lit(1.0).alias("p"),
-    )
-    spread = nodes.select(
-        F.lit("").alias("src"),
-        F.lit(True).alias("src_hub"),
-        F.col("node").alias("dst"),
-        F.lit(False).alias("dst_hub"),
-        F.lit(1.0 / n).alias("p"),
-    )
-    probs = real.unionByName(dangling).unionByName(spread).checkpoint()
-    hub = nodes.sparkSession.createDataFrame([("", True)], "node string, hub boolean")
-    vertices = nodes.unionByName(hub).checkpoint()
-
-    base = (1.0 - damping) / n
-    # Start uniform over pages, nothing in the hub.
-    rank = vertices.select("node", "hub", F.when(F.col("hub"), F.lit(0.0)).otherwise(F.lit(1.0 / n)).alias("rank"))
-    done = 0
-    while done < max_iter:
-        prev = rank
+    probs = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")).checkpoint()
+    nodes = probs.select(F.col("src").alias("node")).union(probs.select("dst")).distinct().checkpoint()
+    rank = nodes.withColumn("rank", F.lit(1.0 / (1.0 - damping)))
+    for _ in range(0, max_iter, check_every):
+        before = rank
         for _ in range(check_every):
-            contrib = (
-                probs.join(
-                    rank.select(F.col("node").alias("src"), F.col("hub").alias("src_hub"), "rank"),
-                    ["src", "src_hub"],
-                )
-                .groupBy(F.col("dst").alias("node"), F.col("dst_hub").alias("hub"))
+            incoming = (
+                probs.join(rank.withColumnRenamed("node", "src"), "src")
+                .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
             )
-            c = F.coalesce("c", F.lit(0.0))
-            rank = vertices.join(contrib, ["node", "hub"], "left").select(
-                "node", "hub", F.when(F.col("hub"), c).otherwise(F.lit(base) + F.lit(damping) * c).alias("rank")
+            rank = nodes.join(incoming, "node", "left").select(
+                "node", (F.lit(1.0) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
             )
         rank = rank.checkpoint()
-        done += check_every
-        change = (
-            rank.join(prev.withColumnRenamed("rank", "old"), ["node", "hub"])
-            .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d"))
-            .first()["d"]
+        change, total = (
+            rank.join(before.withColumnRenamed("rank", "old"), "node")
+            .agg(F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum("rank"))
+            .first()
         )
-        if change is None or change < tol:
-            break
-    return rank.where(~F.col("hub")).select("node", "rank")
+        if total is None or change < tol * total:
+            return rank.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
+    raise RuntimeError(f"page ranks have not settled after {max_iter} steps")
 
 
 def page_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:

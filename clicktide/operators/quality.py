@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.eventtime import event_time_columns, utc_date
 from clicktide.functions.rules import reasons_column, rule_flags
 from clicktide.model import REASONS
-from clicktide.operators.dedup import latest_per_event, superseded_flag, payload_text
+from clicktide.operators.dedup import latest_per_event, payload_text
 
 
 def with_event_time(df: DataFrame, text: str = "event_ts") -> DataFrame:
@@ -50,18 +50,26 @@ def cleanse(bronze: DataFrame, corrupt_record: str | None = "_corrupt_record") -
 def row_accounting(bronze: DataFrame) -> DataFrame:
     """One row: bronze, clean, quarantined and superseded row counts.
 
-    Single pass: the dedup window marks winners, and one aggregate counts the
-    three outcomes, so clean + quarantined + superseded always equals bronze.
+    One aggregate per event id: its number of rows, and whether the copy that
+    deduplication keeps breaks a rule.  Copies that agree on every column
+    compared here break the same rules.  NULL-id rows are all quarantined.
     """
     if "event_ts_ts" not in bronze.columns:
         bronze = with_event_time(bronze)
-    flagged = superseded_flag(bronze)
-    bad = F.size(reasons_column()) > 0
-    return flagged.agg(
-        F.count(F.lit(1)).alias("bronze_rows"),
-        F.count_if(F.col("_winner") & ~bad).alias("clean_rows"),
-        F.count_if(F.col("_winner") & bad).alias("quarantined_rows"),
-        F.count_if(~F.col("_winner")).alias("superseded_rows"),
+    version = F.struct("ingest_ts", "source_file", "event_ts", "user_id", "session_id", "event_type")
+    events = bronze.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max_by(F.size(reasons_column()) > 0, version).alias("bad")
+    )
+    known = F.col("event_id").isNotNull()
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0))
+
+    return events.agg(
+        total(F.col("rows")).alias("bronze_rows"),
+        F.count_if(known & ~F.col("bad")).alias("clean_rows"),
+        total(F.when(known, F.col("bad").cast("long")).otherwise(F.col("rows"))).alias("quarantined_rows"),
+        total(F.when(known, F.col("rows") - 1).otherwise(0)).alias("superseded_rows"),
     )
 
 
@@ -118,12 +126,3 @@ def duplicate_delivery_report(bronze: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
-
-
-def reasons_exploded(tagged: DataFrame, by: list[str | Column]) -> DataFrame:
-    """Rows breaking each rule, per ``by`` group and reason."""
-    return (
-        tagged.select(*by, F.explode("reasons").alias("reason"))
-        .groupBy(*[c for c in by], "reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )

@@ -65,6 +65,9 @@ def merge_into_clean(
     * events whose newer copy arrived are updated, new events inserted;
     * events whose newest copy is now bad leave clean and are quarantined;
     * NULL-id rows go straight to quarantine;
+    * quarantine keeps the rejects of every run; ``current_quarantine`` gives
+      those that still stand, and a reject stored by an earlier run isn't
+      stored again;
     * only event-date partitions that change are rewritten; a date left with
       no rows is emptied.
 
@@ -78,7 +81,7 @@ def merge_into_clean(
     ids = new.where(F.col("event_id").isNotNull()).select("event_id").distinct()
     clean_exists = path_exists(spark, clean_path)
     clean = read_clean(spark, clean_path) if clean_exists else None
-    parts = [new.where(F.col("event_id").isNotNull())]
+    parts = [new.where(F.col("event_id").isNotNull()).withColumn("_stored", F.lit(False))]
     if clean is not None:
         # Two-phase lookup: a narrow scan (id, date) finds the dates that hold
         # arriving ids; full rows are then read only from those date
@@ -94,23 +97,26 @@ def merge_into_clean(
         ]
         in_old_dates = clean.where(F.col("event_date").isin(old_date_list))
         parts.append(
-            in_old_dates.join(ids, "event_id", "left_semi").withColumn("_corrupt_record", F.lit(None).cast("string"))
+            in_old_dates.join(ids, "event_id", "left_semi").withColumns(
+                {"_corrupt_record": F.lit(None).cast("string"), "_stored": F.lit(True)}
+            )
         )
     else:
         old_date_list = []
     if path_exists(spark, quarantine_path):
         parts.append(
             read_quarantine(spark, quarantine_path)
-            .where(F.col("event_id").isNotNull())
+            # A retried run writes its own rejects anew.
+            .where(F.col("event_id").isNotNull() & (F.col("run") != run_id))
             .join(ids, "event_id", "left_semi")
-            .select(*CLEAN_COLUMNS, "_corrupt_record")
+            .select(*CLEAN_COLUMNS, "_corrupt_record", F.lit(True).alias("_stored"))
         )
     candidates = parts[0]
     for p in parts[1:]:
         candidates = candidates.unionByName(p)
     tagged = q.tag_reasons(latest_per_event(candidates), "_corrupt_record").checkpoint()
     winners_clean = tagged.where(F.size("reasons") == 0).select(*CLEAN_COLUMNS)
-    rejected = tagged.where(F.size("reasons") > 0).unionByName(
+    rejected = tagged.where((F.size("reasons") > 0) & ~F.col("_stored")).drop("_stored").unionByName(
         q.tag_reasons(new.where(F.col("event_id").isNull()), "_corrupt_record")
     )
 
@@ -147,6 +153,12 @@ def merge_into_clean(
     return MergeResult(len(touched), len(emptied), n_rejected)
 
 
+def current_quarantine(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Rejects that still stand: the latest of each event that isn't clean by now, and all NULL-id rows."""
+    latest = latest_per_event(read_quarantine(spark, quarantine_path).drop("run"))
+    return latest.join(read_clean(spark, clean_path).select("event_id"), "event_id", "left_anti").select(*QUARANTINE_COLUMNS)
+
+
 UPSERT_CUT = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 
 
@@ -170,13 +182,13 @@ def backfill_daily_active_users(events: DataFrame, metric_path: str, arrived_sin
     """Recompute DAU for dates that received rows loaded at or after ``arrived_since``.
 
     The affected dates come from the new rows; each is recomputed over all
-    its rows (a semi-join on the date partition column, which Spark can use to
-    prune partitions of a date-partitioned source).  Only those dates' metric
+    its rows.  They are calendar days, a short list, so they filter the scan
+    itself and no event of another date is shuffled.  Only those dates' metric
     partitions are replaced.
     """
     since = F.lit(arrived_since).cast("timestamp")
-    affected = events.where(F.col("ingest_ts") >= since).select("event_date").distinct()
-    recomputed = daily_active_users(events.join(affected, "event_date", "left_semi"))
+    affected = [r.event_date for r in events.where(F.col("ingest_ts") >= since).select("event_date").distinct().collect()]
+    recomputed = daily_active_users(events.where(F.col("event_date").isin(affected)))
     write_table(recomputed, metric_path, mode="overwrite", partition_by=("event_date",), dynamic=True)
     return recomputed
 

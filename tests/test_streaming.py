@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicktide.model import EVENT_LOG_SCHEMA, NORMALIZED_SCHEMA
 from clicktide.operators import quality as q
 from clicktide.plans import streams
-from clicktide.plans.incremental import merge_into_clean
+from clicktide.plans.incremental import current_quarantine, merge_into_clean
 from clicktide.plans.layers import run_cleanse
 from clicktide.sources.layout import CLEAN_COLUMNS, read_clean
 from clicktide.sources.tables import event_log, landing_lines, normalized_events
@@ -150,3 +150,29 @@ def test_merge_empties_a_date_whose_only_event_turns_bad(spark, tmp_path):
     # Replaying the same batch leaves the same tables.
     merge_into_clean(spark, spark.createDataFrame(new, EVENT_LOG_SCHEMA), clean_path, q_path, "r2")
     assert _clean_key(read_clean(spark, clean_path)) == _clean_key(full)
+
+
+def test_merges_leave_the_quarantine_of_a_full_cleanse(spark, tmp_path):
+    def event(event_id, user, day):
+        loaded = dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc)
+        return (event_id, "2026-03-05T10:00:00Z", user, None, "click", None, None, None, None, None, loaded, f"f{day}")
+
+    # Made-up events; a missing user makes a copy bad.
+    runs = [
+        [event("mended", None, 10), event("bad", None, 10), event("good", "u1", 10), event(None, "u1", 10)],
+        [event("mended", "u2", 11), event("bad", "u3", 9), event("good", None, 11), event(None, "u1", 11)],
+        [event("bad", None, 12), event("good", None, 11)],
+    ]
+    clean_path, q_path = str(tmp_path / "clean"), str(tmp_path / "q")
+    run_cleanse(spark.createDataFrame(runs[0], EVENT_LOG_SCHEMA), clean_path, q_path, run_id="r0")
+    stored = []
+    for i in (1, 1, 2):
+        stored.append(merge_into_clean(spark, spark.createDataFrame(runs[i], EVENT_LOG_SCHEMA), clean_path, q_path, f"r{i}").quarantined)
+    assert stored == [2, 2, 1]  # a retry writes the same rejects; stored ones aren't written again
+    clean, quarantine = q.cleanse(spark.createDataFrame(sum(runs, []), EVENT_LOG_SCHEMA))
+    assert _clean_key(read_clean(spark, clean_path)) == _clean_key(clean)
+
+    def key(df):
+        return sorted((r.event_id or "", r.ingest_ts, r.source_file) for r in df.collect())
+
+    assert key(current_quarantine(spark, clean_path, q_path)) == key(quarantine)
