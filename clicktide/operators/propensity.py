@@ -1,12 +1,15 @@
 """Purchase propensity: score sessions by how likely they are to end in a purchase.
 
-A session is a (session_id, user_id) pair.  Every session is observed over the
-same opening stretch, its first ``OPENING`` events: counts per event type,
-distinct pages, time span, the hour it started, the device and the plan.  The
-label is a purchase after that stretch; sessions that already bought in it are
-left out.  Buyers and others are thus seen alike, and nothing about the length
-of a session gives the label away.  A logistic regression (Spark ML, trained on
-executors) learns from sessions that started before a time cut and scores all.
+A session is a (session_id, user_id) pair.  It is observed over its opening,
+the first ``OPENING`` events, but never beyond the event before its first
+purchase: counts per event type, distinct pages, time span, the hour it
+started, the device and the plan.  A session that buys early is thus seen for
+fewer events than most others, which must not give the label away.  So the
+model learns from every session at each number of events after which it had
+not bought yet, and sees only how a session differs from all those observed
+for the same number of events, never that number itself.  A logistic
+regression (Spark ML, trained on executors) learns from sessions that started
+before a time cut and scores all.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.session import ensure_checkpoint_dir
@@ -28,38 +31,67 @@ OPENING = 5
 CATEGORICAL = ("device_type", "user_plan")
 
 
+def _count_type(event_type: str) -> Column:
+    """Number of seen events of a type."""
+    return F.size(F.filter("_seen", lambda event: event["event_type"] == event_type)).cast("double")
+
+
 def session_features(events: DataFrame) -> DataFrame:
-    """One row per session without a purchase in its opening: label, start time and features."""
+    """Each session after 0, 1, ... ``OPENING`` events, as far as it goes without a purchase.
+
+    ``earlier_events`` is the number of events seen; the row with the most
+    (``whole``) is the one to score.  ``share`` adds up to one per session.
+    """
     events = events.where(F.col("session_id").isNotNull())
-    pos = F.struct("event_ts_ts", "event_id")
     place = F.row_number().over(Window.partitionBy(*SESSION).orderBy("event_ts_ts", "event_id"))
     opening = events.withColumn("_place", place).where(F.col("_place") <= OPENING)
-    bought = F.col("event_type") == "purchase"
-    seen = opening.groupBy(*SESSION).agg(
+    pos = F.col("_place")
+    sessions = opening.groupBy(*SESSION).agg(
         F.min("event_ts_ts").alias("session_start"),
-        F.count_if(bought).alias("_bought"),
-        F.count(F.lit(1)).cast("double").alias("earlier_events"),
-        *[F.count_if(F.col("event_type") == t).cast("double").alias(f"n_{t}") for t in COUNTED_TYPES],
-        F.count_distinct("page").cast("double").alias("pages"),
-        ((F.unix_micros(F.max("event_ts_ts")) - F.unix_micros(F.min("event_ts_ts"))) / F.lit(1_000_000.0)).alias("span_seconds"),
         F.min_by("device_type", pos).alias("device_type"),
         F.min_by("user_plan", pos).alias("user_plan"),
+        F.min(F.when(F.col("event_type") == "purchase", pos)).alias("_bought"),
+        F.array_sort(F.collect_list(F.struct("_place", "event_ts_ts", "event_type", "page"))).alias("_events"),
     )
-    # Without a purchase in the opening, any purchase comes after it.
-    buyers = events.where(bought).select(*SESSION).distinct().withColumn("_buys", F.lit(1))
-    feats = seen.where(F.col("_bought") == 0).drop("_bought").join(buyers, list(SESSION), "left")
-    feats = feats.withColumn("purchased", F.coalesce("_buys", F.lit(0))).drop("_buys")
-    return feats.withColumns(
+    buyers = events.where(F.col("event_type") == "purchase").select(*SESSION).distinct().withColumn("_buys", F.lit(1))
+    sessions = sessions.join(buyers, list(SESSION), "left").withColumns(
         {
-            "span_seconds": F.coalesce("span_seconds", F.lit(0.0)),
+            "purchased": F.when(F.col("_bought").isNotNull(), 1).otherwise(F.coalesce("_buys", F.lit(0))),
+            "_most": F.coalesce(F.col("_bought") - 1, F.size("_events")),
             "start_hour": F.hour(F.convert_timezone(None, F.lit("UTC"), F.col("session_start"))).cast("double"),
             "device_type": F.coalesce("device_type", F.lit("unknown")),
             "user_plan": F.coalesce("user_plan", F.lit("unknown")),
         }
     )
+    cuts = sessions.withColumn("_cut", F.explode(F.sequence(F.lit(0), "_most"))).withColumn("_seen", F.slice("_events", F.lit(1), F.col("_cut")))
+    times = F.col("_seen.event_ts_ts")
+    span = (F.unix_micros(F.array_max(times)) - F.unix_micros(F.array_min(times))) / F.lit(1_000_000.0)
+    return cuts.select(
+        *SESSION,
+        "session_start",
+        "purchased",
+        "device_type",
+        "user_plan",
+        "start_hour",
+        F.col("_cut").cast("double").alias("earlier_events"),
+        (F.col("_cut") == F.col("_most")).alias("whole"),
+        (1 / (F.col("_most") + 1)).alias("share"),
+        *[_count_type(t).alias(f"n_{t}") for t in COUNTED_TYPES],
+        F.size(F.array_compact(F.array_distinct("_seen.page"))).cast("double").alias("pages"),
+        F.coalesce(span, F.lit(0.0)).alias("span_seconds"),
+    )
+
+
+# What grows with the number of events seen, and is compared among sessions with the same number.
+GROWING = (*[f"n_{t}" for t in COUNTED_TYPES], "pages", "span_seconds")
+NUMERIC = (*GROWING, "start_hour")
 
 
-NUMERIC = ("earlier_events", *[f"n_{t}" for t in COUNTED_TYPES], "pages", "span_seconds", "start_hour")
+def against_peers(feats: DataFrame, peers: DataFrame) -> DataFrame:
+    """``feats`` with growing features less their mean over ``peers`` seen for as many events."""
+    means = peers.groupBy("earlier_events").agg(*[F.avg(c).alias(f"_{c}") for c in GROWING])
+    joined = feats.join(means, "earlier_events", "left")
+    return joined.withColumns({c: F.coalesce(F.col(c) - F.col(f"_{c}"), F.lit(0.0)) for c in GROWING}).drop(*[f"_{c}" for c in GROWING])
 
 
 def propensity_pipeline() -> Pipeline:
@@ -70,7 +102,7 @@ def propensity_pipeline() -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[*NUMERIC, *[f"{c}_vec" for c in CATEGORICAL]], outputCol="features", handleInvalid="keep"
     )
-    model = LogisticRegression(featuresCol="features", labelCol="purchased", maxIter=50, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="purchased", weightCol="share", maxIter=50, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
@@ -90,13 +122,14 @@ def score_sessions(events: DataFrame, model_path: str, train_fraction: float = 0
     """
     ensure_checkpoint_dir(events.sparkSession)
     feats = session_features(events).checkpoint()
-    cutoff_us = feats.select(F.unix_micros("session_start").alias("t")).approxQuantile("t", [train_fraction], 0.001)[0]
+    cutoff_us = feats.where("whole").select(F.unix_micros("session_start").alias("t")).approxQuantile("t", [train_fraction], 0.001)[0]
     split = F.when(F.unix_micros("session_start") < F.lit(int(cutoff_us)), F.lit("train")).otherwise(F.lit("holdout"))
     feats = feats.withColumn("split", split)
+    feats = against_peers(feats, feats.where(F.col("split") == "train"))
     fitted = propensity_pipeline().fit(feats.where(F.col("split") == "train"))
     fitted.write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
-    scored = model.transform(feats).select(
+    scored = model.transform(feats.where("whole")).select(
         *SESSION,
         "session_start",
         "earlier_events",

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clicktide.operators.sampling import sample_size, stratified_sample
 from clicktide.plans import insight
@@ -147,12 +148,13 @@ def test_page_rank_with_dangling_page(spark):
         assert math.isclose(got[p], want[p], rel_tol=1e-9)
 
 
-def _made_up_sessions(spark, signal: bool):
+def _made_up_sessions(spark, signal: bool, sessions: int = 400):
     """Made-up sessions of 8 events; with a signal, those that open with searches buy later."""
     searcher = "pmod(xxhash64(s), 2) = 0"
     buyer = searcher if signal else "pmod(xxhash64(s, 7), 2) = 0"
     kind = f"CASE WHEN n = 6 AND {buyer} THEN 'purchase' WHEN n < 5 AND {searcher} THEN 'search' ELSE 'click' END"
-    return spark.range(400 * 8).selectExpr("id DIV 8 AS s", "id % 8 AS n").selectExpr(
+    return spark.range(sessions * 8).selectExpr("id DIV 8 AS s", "id % 8 AS n").selectExpr(
+        "s", "n",
         "concat('s', s) AS session_id", "concat('u', s) AS user_id", "concat(s, '-', n) AS event_id", f"{kind} AS event_type",
         "timestamp_seconds(1772500000 + s * 1000 + n * 10) AS event_ts_ts", "'home' AS page", "'mobile' AS device_type", "'free' AS user_plan",
     )
@@ -172,9 +174,26 @@ def test_propensity_finds_a_signal_only_where_there_is_one(spark, signal, tmp_pa
     assert auc > 0.99 if signal else 0.3 < auc < 0.7
 
 
-def test_propensity_leaves_out_sessions_that_bought_early(spark, data_dir):
-    events = normalized_events(spark, data_dir).where("session_id IS NOT NULL")
-    place = "row_number() OVER (PARTITION BY session_id, user_id ORDER BY event_ts_ts, event_id) AS place"
-    early = events.selectExpr("session_id", "user_id", "event_type", place).where("place <= 5 AND event_type = 'purchase'")
-    sessions = events.select("session_id", "user_id").distinct().count() - early.select("session_id", "user_id").distinct().count()
-    assert insight.purchase_propensity(spark, data_dir).count() == sessions
+def test_propensity_scores_every_session(spark, data_dir):
+    sessions = normalized_events(spark, data_dir).where("session_id IS NOT NULL").groupBy("session_id", "user_id")
+    bought = {(r.session_id, r.user_id): r.n > 0 for r in sessions.agg(F.count_if(F.col("event_type") == "purchase").alias("n")).collect()}
+    scores = insight.purchase_propensity(spark, data_dir).collect()
+    assert len(scores) == len(bought)
+    assert {(r.session_id, r.user_id): r.purchased == 1 for r in scores} == bought
+    assert all(0 <= r.propensity <= 1 for r in scores)
+
+
+def test_early_purchases_do_not_give_themselves_away(spark, tmp_path):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from clicktide.operators.propensity import score_sessions
+
+    # Made-up sessions: half of them buy, at any of their 8 events, whatever else they do.
+    kind = "CASE WHEN pmod(xxhash64(s, 7), 16) = n THEN 'purchase' WHEN pmod(xxhash64(s, n), 2) = 0 THEN 'search' ELSE 'click' END"
+    events = _made_up_sessions(spark, False, 2000).withColumn("event_type", F.expr(kind)).drop("s", "n")
+    scores = score_sessions(events, str(tmp_path / "model")).scores
+    assert scores.count() == 2000
+    auc = BinaryClassificationEvaluator(rawPredictionCol="propensity", labelCol="purchased").evaluate(
+        scores.where("split = 'holdout'").selectExpr("propensity", "cast(purchased as double) AS purchased")
+    )
+    assert 0.4 < auc < 0.6
