@@ -23,20 +23,24 @@ def _byte_letters() -> dict[int, str]:
 def byte_bpe_encoder(path: str) -> PieceEncoder:
     """Encoder of the tokenizer file at ``path``, one per Python worker.
 
-    Strings of special tokens that occur in a text are ordinary text.  A piece
-    that is one word of letters is a single pre-token, so it goes straight to
-    the BPE model; all others take the library's full path.
+    Strings of added tokens such as ``<|endoftext|>`` that occur in a text
+    become the id of the token, as the library has it.  A piece that is one word
+    of letters is a single pre-token, so it goes straight to the BPE model; all
+    others take the library's full path.
     """
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     model, letters = tokenizer.model, _byte_letters()
+    tokens = tokenizer.get_added_tokens_decoder().values()
+    if any(t.single_word or t.lstrip or t.rstrip for t in tokens):
+        raise ValueError(f"{path} has added tokens that depend on the text around them")
+    added = {t.content for t in tokens}
 
     def encode(pieces: list[str]) -> list[list[int]]:
         out: list = [None] * len(pieces)
         rest = []
         for i, piece in enumerate(pieces):
             word = piece[1:] if piece[0] == " " else piece
-            if word.isalpha() and max(word) < "ࠀ":
+            if piece not in added and word.isalpha() and max(word) < "ࠀ":
                 if not word.isascii():
                     word = word.encode().decode("latin-1").translate(letters)
                 out[i] = [t.id for t in model.tokenize("Ġ" + word if piece[0] == " " else word)]
@@ -46,4 +50,4 @@ def byte_bpe_encoder(path: str) -> PieceEncoder:
             out[i] = e.ids
         return out
 
-    return PieceEncoder(encode, SPACE_BYTES, marks_apart=True)
+    return PieceEncoder(encode, SPACE_BYTES, marks_apart=True, whole=sorted(added))

@@ -9,6 +9,7 @@ operations.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -44,11 +45,16 @@ class PieceEncoder:
     ``spaces`` begins, but not behind a white-space character outside ASCII,
     which belongs to the same run.  With ``marks_apart`` they are also cut
     between an ASCII letter and an ASCII mark, for tokenizers that never join
-    the two in this order.
+    the two in this order.  Strings in ``whole`` are pieces of their own
+    wherever they occur; the text ends before them and begins anew behind them.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], spaces: Sequence[int], marks_apart: bool = False):
+    def __init__(
+        self, encode: Callable[[list[str]], Sequence[Sequence[int]]], spaces: Sequence[int], marks_apart: bool = False, whole: Sequence[str] = ()
+    ):
         self._encode = encode
+        # Of strings that begin at the same place, the longest counts.
+        self._whole = re.compile(b"|".join(re.escape(w.encode()) for w in sorted(whole, key=len, reverse=True))) if whole else None
         self._marks_apart = marks_apart
         self._space = np.zeros(256, dtype=bool)
         self._space[list(spaces)] = True
@@ -68,9 +74,21 @@ class PieceEncoder:
         cut[at[_after_wide_space(data, at)]] = False
         if self._marks_apart:
             cut[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+        for a, b in self._whole_strings(data, bounds):
+            cut[a:b] = False
+            cut[a] = True
+            cut[b : b + 1] = True
         cut[bounds[:-1][bounds[:-1] < len(data)]] = True
         return np.flatnonzero(cut)
 
+    def _whole_strings(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
+        """Where strings that are pieces of their own begin and end, none across two texts."""
+        raw = data.tobytes() if self._whole else b""
+        if not self._whole or not self._whole.search(raw):
+            return []
+        ends = bounds.tolist()
+        return [found.span() for a, b in zip(ends, ends[1:]) for found in self._whole.finditer(raw, a, b)]
+
     def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         raw = data.tobytes()
         encoded = self._encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())])

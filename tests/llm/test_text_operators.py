@@ -209,12 +209,11 @@ def _ids(texts: list[str | None]) -> list[list[int]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_pieces_encode_like_whole_texts(rows):
-    odd = ["a  b", "a\n\n b", " \n b", "x  y  ", "it's he'll", "<|endoftext|> x<|endoftext|>", "a  b \n c", "a\x1c b\x1f\n c", "word,next (x) a.b"]
+    odd = ["a  b", "a\n\n b", " \n b", "x  y  ", "it's he'll", "<|endoftext|> x<|endoftext|>", "a  <|endoftext|>  b<|endoftext|><|endoftext|>c", "<|endof", "text|>", "a  b \n c", "a\x1c b\x1f\n c", "word,next (x) a.b"]
     texts = [*rows.values(), *odd]
     ids, bounds = byte_bpe_encoder(tokenizer_file(BYTE_BPE)).ids(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == _ids(texts)
