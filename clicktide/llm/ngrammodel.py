@@ -3,8 +3,9 @@
 The filter stores no counts.  An n-gram with a count of at least 2**(i-1) is
 entered once for every level up to i, so probing level after level until one is
 missing gives back its count to within a factor of two.  The filter has a fixed
-size and goes to every worker; probabilities are smoothed from the counts that
-such probes return.
+size and goes to every worker.  N-grams too rare for it stay in a table, which
+is joined to the texts that use them.  Probabilities are smoothed from the
+levels that either gives.
 """
 
 from __future__ import annotations
@@ -75,13 +76,20 @@ def _entry(keys: np.ndarray, level: int) -> np.ndarray:
 
 @dataclass
 class NgramModel:
-    """What the workers need: the filter, exact counts of frequent words, and totals."""
+    """What the workers need: the filter, exact counts of frequent words, and totals.
+
+    The filter has words and pairs from the levels ``words_from`` and
+    ``pairs_from`` on; words from level ``listed_from`` on have exact counts.
+    """
 
     bits: np.ndarray
     words: np.ndarray
     word_counts: np.ndarray
     tokens: int
     distinct: int
+    words_from: int
+    pairs_from: int
+    listed_from: int
 
     def _holds(self, keys: np.ndarray, level: int) -> np.ndarray:
         """Indices of the keys that the filter has at ``level``."""
@@ -115,6 +123,25 @@ def _count(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, 0.75 * 2.0**levels - 0.5, 0.0)
 
 
+def _chance(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: int) -> np.ndarray:
+    """Probability of a word from the levels of the word, the one before it and their pair."""
+    # Counts are only known by level, so a pair can seem more frequent than its first word.
+    together = np.minimum(_count(pair) / np.maximum(_count(before), 1), 1)
+    trust = before / (before + EVEN_LEVEL)
+    return trust * together + (1 - trust) * np.minimum(_count(word) + 1, total) / total
+
+
+def _chance_column(word: Column, before: Column, pair: Column, total: int) -> Column:
+    """``_chance`` for columns."""
+
+    def count(level: Column) -> Column:
+        return F.when(level > 0, 0.75 * F.pow(F.lit(2.0), level) - 0.5).otherwise(0.0)
+
+    together = F.least(count(pair) / F.greatest(count(before), F.lit(1.0)), F.lit(1.0))
+    trust = before / (before + EVEN_LEVEL)
+    return trust * together + (1 - trust) * F.least(count(word) + 1, F.lit(float(total))) / float(total)
+
+
 def _least_level(sizes: dict[int, int], room: int) -> int:
     """The lowest level from which on all sizes together fit into ``room``."""
     level = max(sizes, default=0) + 1
@@ -125,19 +152,22 @@ def _least_level(sizes: dict[int, int], room: int) -> int:
 
 
 def fit(docs: DataFrame) -> tuple[NgramModel, DataFrame]:
-    """Count all n-grams of ``docs`` and build the model; also returns the exact word counts.
+    """Count all n-grams of ``docs`` and build the model; also returns all counts.
 
-    Pairs seen once are left out of the filter.  If the others are too many for
-    it, those with the lowest counts are, whole levels at a time, so that the
-    rate of false hits stays the same for any corpus.
+    The filter takes the most frequent n-grams, whole levels at a time, so that
+    the rate of false hits stays the same for any corpus: words up to half its
+    room, then pairs seen more than once.
     """
     level = F.length(F.bin("n")).alias("level")
-    counts = stored(ngram_counts(docs).where("key & 1 = 0 or n > 1").select("key", "n", level), "ngrams")
+    counts = stored(ngram_counts(docs).select("key", "n", level), "ngrams")
     words = counts.where("key & 1 = 0")
-    by_level = counts.groupBy("level").agg(F.count(F.lit(1)).alias("grams"), F.count_if(F.expr("key & 1 = 0")).alias("words"))
-    sizes = {r["level"]: (r["grams"], r["words"]) for r in by_level.collect()}
-    least = _least_level({i: i * grams for i, (grams, _) in sizes.items()}, (1 << FILTER_BITS) // BITS_PER_ENTRY)
-    often = _least_level({i: n for i, (_, n) in sizes.items()}, FREQUENT_WORDS)
+    by_level = counts.groupBy("level").agg(F.count_if(F.expr("key & 1 = 0")).alias("words"), F.count_if(F.expr("key & 1 = 1")).alias("pairs"))
+    sizes = {r["level"]: (r["words"], r["pairs"]) for r in by_level.collect()}
+    room = (1 << FILTER_BITS) // BITS_PER_ENTRY
+    words_from = _least_level({i: i * n for i, (n, _) in sizes.items()}, room // 2)
+    room -= sum(i * n for i, (n, _) in sizes.items() if i >= words_from)
+    pairs_from = max(2, _least_level({i: i * n for i, (_, n) in sizes.items()}, room))
+    often = _least_level({i: n for i, (n, _) in sizes.items()}, FREQUENT_WORDS)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: dict[int, np.ndarray] = {}
@@ -154,7 +184,7 @@ def fit(docs: DataFrame) -> tuple[NgramModel, DataFrame]:
         yield pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int64()), pa.array(packed, pa.binary())], ["block", "bits"])
 
     block = F.shiftrightunsigned("key", int(_TOP)).alias("block")
-    filled = counts.where(F.col("level") >= least).select("key", "level", block).repartition("block").mapInArrow(fill, "block long, bits binary")
+    filled = counts.where(F.col("level") >= F.when(F.expr("key & 1 = 0"), words_from).otherwise(pairs_from)).select("key", "level", block).repartition("block").mapInArrow(fill, "block long, bits binary")
     bits = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
     size = 1 << (BLOCK_BITS - 3)
     for row in filled.collect():
@@ -163,20 +193,36 @@ def fit(docs: DataFrame) -> tuple[NgramModel, DataFrame]:
     keys = frequent["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     tokens, distinct = words.agg(F.sum("n"), F.count(F.lit(1))).first()
-    model = NgramModel(bits, keys[order], frequent["n"].to_numpy()[order], tokens or 0, distinct)
-    return model, words.where(F.col("level") < often)
+    model = NgramModel(bits, keys[order], frequent["n"].to_numpy()[order], tokens or 0, distinct, words_from, pairs_from, often)
+    return model, counts
+
 
+SCORED = "doc_id long, n_tokens long, known long, base double, score double, rare array<long>, "
+SCORED += "open array<struct<pair:long,word:long,before:long,word_level:tinyint,before_level:tinyint,pair_level:tinyint>>"
 
-SCORED = "doc_id long, n_tokens long, known long, base double, score double, rare array<long>"
 
+def _late_scores(tokens: DataFrame, model: NgramModel, counts: DataFrame, total: int) -> DataFrame:
+    """``row`` and log10 probability (``late``) of tokens with n-grams that the filter lacks."""
+    names = ["pair"] if model.words_from == 1 else ["pair", "word", "before"]
+    for name in names:
+        order, least = (1, model.pairs_from) if name == "pair" else (0, model.words_from)
+        table = counts.where((F.expr("key & 1") == order) & (F.col("level") < least))
+        table = table.select(F.col("key").alias("_key"), F.col("level").alias("_level"))
+        # Words that the filter has are not looked up; the pair's key spreads their rows and matches no word.
+        tokens = tokens.join(table, F.coalesce(name, "pair") == F.col("_key"), "left")
+        tokens = tokens.withColumn(f"{name}_level", F.coalesce("_level", f"{name}_level")).drop("_key", "_level")
+    chance = _chance_column(F.col("word_level"), F.col("before_level"), F.col("pair_level"), total)
+    return tokens.select("row", F.log10(chance).alias("late"))
 
-def score_documents(docs: DataFrame, model: NgramModel, rare_words: DataFrame) -> DataFrame:
+
+def score_documents(docs: DataFrame, model: NgramModel, counts: DataFrame) -> DataFrame:
     """Log10 probabilities of whole texts (NULL: empty, which is one end).
 
     Returns one row per row: ``doc_id``, ``n_tokens`` (words and the end),
     ``n_known`` (tokens that occur in training), ``train_tokens``,
     ``base_score`` (exact word counts with one added to each) and ``score``
-    (the model).  Counts of words too rare for the workers' list are joined.
+    (the model).  What the workers don't have is looked up in ``counts`` by
+    joins: exact counts of rare words, and levels of n-grams outside the filter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     total = model.tokens + model.distinct + 1
@@ -187,25 +233,36 @@ def score_documents(docs: DataFrame, model: NgramModel, rare_words: DataFrame) -
         words, back = np.unique(_keys(tokens, 1), return_inverse=True)
         exact, listed = lm.exact(words)
         seen = lm.levels(words)
-        alone = np.minimum(_count(seen) + 1, total) / total
-        before = np.concatenate([[0.0], seen[back][:-1]])
-        before[bounds[:-1]] = seen[np.searchsorted(words, _keys(np.array([END]), 1))[0]]
-        # Counts are only known by level, so a pair can seem more frequent than its first word.
-        together = np.minimum(_count(lm.levels(_keys(_pairs(tokens), 2))) / np.maximum(_count(before), 1), 1)
-        trust = before / (before + EVEN_LEVEL)
-        chance = trust * together + (1 - trust) * alone[back]
+        prior = np.concatenate([[0], back[:-1]])
+        prior[bounds[:-1]] = np.searchsorted(words, _keys(np.array([END]), 1))[0]
+        pairs = _keys(_pairs(tokens), 2)
+        word, before, pair = seen[back], seen[prior], lm.levels(pairs)
+        # A word that the filter lacks may be in the table, unless the filter has all words.
+        no_word, no_before = (word == 0) & (lm.words_from > 1), (before == 0) & (lm.words_from > 1)
+        later = no_word | no_before | ((pair == 0) & (word > 0) & (before > 0))
+        chance = np.where(later, 1, _chance(word, before, pair, total))
         sums = [np.add.reduceat(v, bounds[:-1]) for v in ((exact > 0)[back].astype(np.int64), np.log10(exact + 1)[back], np.log10(chance))]
+        keys = [pa.array(pairs[later].view(np.int64))]
+        keys += [pa.array(words[at[later]].view(np.int64), mask=~no[later]) for at, no in ((back, no_word), (prior, no_before))]
+        levels = [pa.array(v[later].astype(np.int8)) for v in (word, before, pair)]
+        parts = pa.StructArray.from_arrays([*keys, *levels], ["pair", "word", "before", "word_level", "before_level", "pair_level"])
+        unsettled = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(later)])[bounds], pa.int32()), parts)
         missing = ~listed[back]
         offsets = np.concatenate([[0], np.cumsum(missing)])[bounds]
         rare = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(words[back[missing]].view(np.int64)))
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(bounds)), *map(pa.array, sums), rare], ["doc_id", "n_tokens", "known", "base", "score", "rare"]
+            [batch.column("doc_id"), pa.array(np.diff(bounds)), *map(pa.array, sums), rare, unsettled],
+            ["doc_id", "n_tokens", "known", "base", "score", "rare", "open"],
         )
 
     scored = map_texts(docs.select("doc_id", whole_text()), score, SCORED)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    found = scored.select("row", F.explode("rare").alias("key")).join(rare_words.select("key", "n"), "key")
-    found = found.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count(F.lit(1)).alias("others"))
+    words = counts.where("key & 1 = 0")
+    rare = scored.select("row", F.explode("rare").alias("key")).join(words.where(F.col("level") < model.listed_from).select("key", "n"), "key")
+    rare = rare.select("row", F.log10(F.col("n") + 1).alias("more"), F.lit(1).alias("others"), F.lit(0.0).alias("late"))
+    late = _late_scores(scored.select("row", F.inline("open")), model, counts, total)
+    found = rare.unionByName(late.select("row", F.lit(0.0).alias("more"), F.lit(0).alias("others"), "late"))
+    found = found.groupBy("row").agg(F.sum("more").alias("more"), F.sum("others").alias("others"), F.sum("late").alias("late"))
     base = F.col("base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total)))
     return scored.join(found, "row", "left").select(
         "doc_id",
@@ -213,5 +270,5 @@ def score_documents(docs: DataFrame, model: NgramModel, rare_words: DataFrame) -
         (F.col("known") + F.coalesce("others", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("late", F.lit(0.0))).alias("score"),
     )

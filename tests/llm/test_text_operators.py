@@ -150,6 +150,25 @@ def test_base_scores_are_exact_counts(docs, rows, monkeypatch):
         assert row.base_score == pytest.approx(base, rel=1e-9) and row.score < 0
 
 
+@pytest.mark.parametrize("bits_per_entry", [8, 1 << 19, 1 << 28])
+def test_scores_use_all_ngrams_whatever_fits_the_filter(docs, rows, monkeypatch, bits_per_entry):
+    monkeypatch.setattr(ngrammodel, "BITS_PER_ENTRY", bits_per_entry)
+    model, counts = ngrammodel.fit(docs.where("doc_id % 2 = 0"))
+    known = {i: [None, *_words(t), None] for i, t in rows.items()}
+    words = Counter(w for i, t in known.items() if i % 2 == 0 for w in t[1:])
+    pairs = Counter(p for i, t in known.items() if i % 2 == 0 for p in zip(t, t[1:]))
+    total = sum(words.values()) + len(words) + 1
+    middle = lambda n: 0.75 * 2 ** n.bit_length() - 0.5 if n else 0.0
+    for row in ngrammodel.score_documents(docs, model, counts).collect():
+        score = 0.0
+        for a, b in zip(known[row.doc_id], known[row.doc_id][1:]):
+            level = words[a].bit_length()
+            trust = level / (level + ngrammodel.EVEN_LEVEL)
+            together = min(middle(pairs[a, b]) / max(middle(words[a]), 1), 1)
+            score += math.log10(trust * together + (1 - trust) * min(middle(words[b]) + 1, total) / total)
+        assert row.score == pytest.approx(score, rel=1e-6)
+
+
 def test_the_filter_gives_back_levels(docs):
     model, _ = ngrammodel.fit(docs)
     levels = model.levels(model.words)
