@@ -21,13 +21,10 @@ from tokenizers import Regex, Tokenizer, models, normalizers
 
 from clicktide.llm.arrow import map_texts, whole_text
 from clicktide.llm.units import PieceEncoder
-from clicktide.llm.wordhash import text_bytes
 
 SPACE_MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-# Texts whose number of UTF-8 bytes is a multiple of this are also encoded by the SentencePiece library.
-PARITY_STEP = 251
 
 ENCODED_SCHEMA = "doc_id long, n_tokens long, ids array<int>, round_trip boolean, parity boolean"
 
@@ -184,13 +181,10 @@ def _library(path: str):
     return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
-def _parity(path: str, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> list[bool | None]:
-    """Whether the SentencePiece library gives the same ids; None for texts it isn't asked about."""
-    _, ends = text_bytes(texts)
-    out: list[bool | None] = [None] * len(texts)
-    for i in np.flatnonzero(np.diff(ends) % PARITY_STEP == 0).tolist():
-        out[i] = _library(path).encode(texts[i].as_py() or "") == ids[bounds[i] : bounds[i + 1]].tolist()
-    return out
+def _parity(path: str, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> list[bool]:
+    """Whether the SentencePiece library gives the same ids for each text."""
+    library, ends = _library(path), bounds.tolist()
+    return [library.encode(t or "") == ids[a:b].tolist() for t, a, b in zip(texts.to_pylist(), ends, ends[1:])]
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
@@ -199,8 +193,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     Takes ``doc_id`` and ``text`` (NULL: empty, which has no ids); other
     columns are ignored.  Returns one row per row: ``n_tokens``, ``ids``,
     ``round_trip`` (decoding gives back the normalised text) and ``parity``
-    (the SentencePiece library gives the same ids; NULL for texts not compared,
-    which are those whose length in bytes isn't a multiple of 251).
+    (the SentencePiece library gives the same ids for the whole text).
     """
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:

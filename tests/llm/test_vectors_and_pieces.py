@@ -58,7 +58,7 @@ def test_ids_and_texts_match_the_library(spark):
     encoded = piecemodel.encode_documents(docs, path)
     rows = encoded.collect()
     assert {r.doc_id: r.ids for r in rows} == {i: library.encode(t or "") for i, t in enumerate(TEXTS)}
-    assert all(r.parity is not False and r.n_tokens == len(r.ids) for r in rows)
+    assert all(r.parity is True and r.n_tokens == len(r.ids) for r in rows)
     assert {r.doc_id: r.text for r in piecemodel.decode_documents(encoded, path).collect()} == {i: library.decode(library.encode(t or "")) for i, t in enumerate(TEXTS)}
 
 
