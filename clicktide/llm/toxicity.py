@@ -2,8 +2,8 @@
 
 Words are hashed to embeddings, filters of several widths slide over them, and
 the strongest response of each filter over the whole text feeds a logistic
-output.  The model learns from a bounded sample of labelled documents; scoring
-reads every text in full.
+output.  The weights are learned from a bounded sample of labelled documents,
+the thresholds from all others; scoring reads every text in full.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.arrow import map_texts, text_slices, whole_text
+from clicktide.llm.arrow import FEW_IDS, map_texts, text_slices, whole_text
 from clicktide.llm.wordhash import LETTER_BYTES, word_hashes
 
 # The training sample: so many documents of either label at most, none longer than this.
@@ -30,6 +30,10 @@ BUCKETS = 1 << 15
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 EMBEDDING = 12
+# Thresholds are chosen from counts of logits in steps of this size, up to the limit on either side.
+LOGIT_STEP = 1 / 64
+LOGIT_LIMIT = 30
+LEAST_TOXIC = 20  # toxic documents that a language needs for a threshold of its own
 GAP = max(WIDTHS)  # empty places behind each text
 
 
@@ -72,10 +76,13 @@ class TextClassifier:
     def logits(self, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return self.features(rows, starts, sizes)[0] @ self.output + self.offset
 
+    def text_logits(self, texts: pa.Array) -> np.ndarray:
+        hashes, bounds = word_hashes(texts, LETTER_BYTES)
+        return self.logits(*_laid_out(self.buckets(hashes), bounds)).astype(np.float64)
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability-like score of each text, 0 to 1; 0.5 parts the labels best."""
-        hashes, bounds = word_hashes(texts, LETTER_BYTES)
-        return 1 / (1 + np.exp(-self.logits(*_laid_out(self.buckets(hashes), bounds)).astype(np.float64)))
+        return 1 / (1 + np.exp(-self.text_logits(texts)))
 
     def flags(self, scores: np.ndarray, langs: pa.Array) -> np.ndarray:
         """Whether each score reaches the threshold of its language."""
@@ -158,12 +165,35 @@ def _best_threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     return float(logits[order][best : best + 2].mean())
 
 
+def _logit_counts(docs: DataFrame, labelled: DataFrame, model: TextClassifier, learned: np.ndarray) -> pa.Table:
+    """Number of labelled documents, other than the ``learned`` ones, by language, label and step of their logit."""
+    shared = docs.sparkSession.sparkContext.broadcast((model, learned))
+
+    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+        classifier, seen = shared.value
+        batch = batch.filter(pa.array(~np.isin(batch["doc_id"].to_numpy(), seen)))
+        if batch.num_rows == 0:
+            steps = np.zeros(0, dtype=np.int32)
+        else:
+            logits = classifier.text_logits(batch["text"])
+            steps = np.floor(np.clip(logits, -LOGIT_LIMIT, LOGIT_LIMIT) / LOGIT_STEP).astype(np.int32)
+        return pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array(steps)], ["doc_id", "lang", "step"])
+
+    texts = docs.select("doc_id", whole_text(), F.coalesce("lang", F.lit("None")).alias("lang"))
+    if labelled.count() <= FEW_IDS:  # else it's cheaper to score all texts than to move the labelled ones
+        texts = texts.join(F.broadcast(labelled.select("_id")), F.col("doc_id") == F.col("_id"), "left_semi")
+    placed = map_texts(texts, place, "doc_id long, lang string, step int")
+    return placed.join(labelled, F.col("doc_id") == F.col("_id")).groupBy("lang", "toxic", "step").agg(F.count(F.lit(1)).alias("n")).toArrow()
+
+
 def fit(docs: DataFrame, labels: DataFrame, learn_from: Column) -> TextClassifier:
     """Learn from the labelled rows of ``docs`` where ``learn_from`` holds.
 
     The sample takes up to ``SAMPLE_PER_LABEL`` documents of either label in
-    hashed order, each id once; only the texts of the sample are moved.  A quarter of it sets the thresholds: one for all texts,
-    which becomes score 0.5, and one for each language with enough examples.
+    hashed order, each id once; only the texts of the sample are moved.  Three
+    quarters of it train the weights.  All other labelled documents, however long,
+    set the thresholds: one for all texts, which becomes score 0.5, and one for
+    each language with enough toxic examples.
     """
     labelled = labels.select(F.col("doc_id").alias("_id"), "toxic").where("toxic in (0, 1)")
     read = docs.where(learn_from).select("doc_id", "text", "lang", F.coalesce(F.length("text"), F.lit(0)).alias("_chars"))
@@ -173,26 +203,27 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column) -> TextClassifie
     parts = [ids.where(F.col("toxic") == t).orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_PER_LABEL) for t in (0, 1)]
     chosen = F.broadcast(parts[0].unionByName(parts[1]))  # at most SAMPLE_PER_LABEL ids of either label
     found = read.where(F.col("_chars") <= SAMPLE_CHARS).join(chosen, F.col("doc_id") == F.col("_id"))
-    one = found.groupBy("doc_id", "toxic").agg(F.min(F.struct("text", "lang")).alias("d"))
-    sample = one.select("doc_id", "toxic", "d.text", "d.lang", F.xxhash64("doc_id").alias("place")).toArrow()
+    one = found.groupBy("doc_id", "toxic").agg(F.min(F.struct("text")).alias("d"))
+    sample = one.select("doc_id", "toxic", "d.text", F.xxhash64("doc_id").alias("place")).toArrow()
     sample = sample.sort_by([(name, "ascending") for name in ("toxic", "place", "doc_id")])
-    texts, toxic, langs = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.float32), sample["lang"].to_pylist()
+    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.float32)
     flat, bounds = word_hashes(texts, LETTER_BYTES)
     hashes = [flat[a:b] for a, b in zip(bounds, bounds[1:])]
     tuning = np.arange(len(hashes)) % 4 == 3
     model = train([h for h, t in zip(hashes, tuning) if not t], toxic[~tuning])
-    if len(set(toxic[tuning].tolist())) < 2:
+    found = _logit_counts(read, labelled, model, sample["doc_id"].to_numpy()[~tuning])
+    truth, n = found["toxic"].to_numpy().astype(np.float64), found["n"].to_numpy()
+    if len(set(truth.tolist())) < 2:
         return model
-    held = [h for h, t in zip(hashes, tuning) if t]
-    rows = _laid_out(model.buckets(np.concatenate(held)), np.cumsum([0, *map(len, held)]))
-    logits, truth = model.logits(*rows), toxic[tuning]
-    weight = np.array([counted.get(int(t), 0) / max(1, (toxic == t).sum()) for t in truth])
+    logits = (found["step"].to_numpy() + 0.5) * LOGIT_STEP
+    # The training part is missing here, so either label counts as much as it does among all documents.
+    weight = n * np.where(truth == 1, counted[1] / n[truth == 1].sum(), counted[0] / n[truth == 0].sum())
     middle = _best_threshold(logits, truth, weight)
     model.offset -= middle
-    spoken = np.array([str(lang) for lang, t in zip(langs, tuning) if t])
+    spoken = np.array(found["lang"].to_pylist())
     for lang in set(spoken.tolist()):
         own = spoken == lang
-        if truth[own].sum() >= 20:
+        if n[own & (truth == 1)].sum() >= LEAST_TOXIC:
             model.thresholds[lang] = float(1 / (1 + np.exp(middle - _best_threshold(logits[own], truth[own], weight[own]))))
     return model
 

@@ -272,6 +272,19 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert hits > 0.65 * toxic and wrong < 0.1 * toxic
 
 
+def test_thresholds_come_from_all_labelled_documents(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_LABEL", 100)
+    monkeypatch.setattr(toxicity, "SAMPLE_CHARS", 100)
+    # Made-up texts; those in "xx" are all too long for the training sample.
+    text = "concat(if(id % 2 = 0, 'nasty words ', 'kind words '), repeat('and more ', if(id % 10 < 2, 20, 2)))"
+    texts = spark.range(600).selectExpr("id AS doc_id", f"{text} AS text", "if(id % 10 < 2, 'xx', 'en') AS lang")
+    labels = spark.range(600).selectExpr("id AS doc_id", "cast(id % 2 = 0 AS int) AS toxic")
+    model = toxicity.fit(texts, labels, texts.doc_id >= 0)
+    assert set(model.thresholds) == {"en", "xx"}
+    flagged = {r.doc_id for r in toxicity.score_documents(texts, model).where("flagged").collect()}
+    assert flagged == set(range(0, 600, 2))
+
+
 def test_toxicity_scores_odd_texts_and_needs_no_labels(spark, docs):
     none = spark.createDataFrame([(0, None), (3, 1)], "doc_id long, toxic int")
     model = toxicity.fit(docs, none, docs.doc_id >= 0)
