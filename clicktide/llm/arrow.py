@@ -15,19 +15,19 @@ from clicktide.session import run_folder
 SLICE_BYTES = 4 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``SLICE_BYTES`` of text, so that memory stays bounded."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes of text, so that memory stays bounded."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
-        for first, last in blocks(bounds, SLICE_BYTES):
+        for first, last in blocks(bounds, size):
             yield batch.slice(first, last - first)
 
 
-def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, size: int = SLICE_BYTES) -> DataFrame:
     """Apply ``function`` to slices of the rows of ``docs``, which has a ``text`` column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=size):
             yield function(part)
 
     return docs.mapInArrow(run, schema)
@@ -38,7 +38,7 @@ def whole_text() -> F.Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
@@ -46,7 +46,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     that depend on partitioning keep the values they had.
     """
     path = f"{run_folder(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -26,6 +26,8 @@ SPACE_MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
+# Texts are encoded and compared in slices of this size: ids as Python numbers take some 20 times as much.
+ENCODED_BYTES = 1 << 19
 ENCODED_SCHEMA = "doc_id long, n_tokens long, ids array<int>, round_trip boolean, parity boolean"
 
 
@@ -205,7 +207,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
         columns = [batch.column("doc_id"), pa.array(np.diff(bounds)), lists, same, pa.array(_parity(model_path, texts, ids, bounds), pa.bool_())]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "round_trip", "parity"])
 
-    return map_texts(docs.select("doc_id", whole_text()), encode, ENCODED_SCHEMA)
+    return map_texts(docs.select("doc_id", whole_text()), encode, ENCODED_SCHEMA, size=ENCODED_BYTES)
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Every operator of this package applied to whole tables of a data folder.
 
 Each function takes the session and a folder with the Parquet tables
-``documents``, ``embeddings`` and ``labels``.  Tokenizer files come from the
+``documents``, ``embeddings``, ``labels`` and ``benchmark``.  Tokenizer files come from the
 folder that the environment variable ``TOKENIZER_DIR`` names on every machine.
 """
 
@@ -12,7 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.llm import bitslices, exactdedup, lengths, mixing, ngrammodel, piecemodel, repeats, shinglejoin, tokenfiles, toxicity
+from clicktide.llm import (
+    bitslices,
+    decontamination,
+    exactdedup,
+    lengths,
+    mixing,
+    ngrammodel,
+    phrases,
+    piecemodel,
+    repeats,
+    shinglejoin,
+    tokenfiles,
+    toxicity,
+)
 from clicktide.session import run_folder
 from clicktide.sources.tables import read_table
 
@@ -116,3 +129,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur elsewhere."""
     cleaned = repeats.remove_repeats(read_table(spark, folder, "documents"), length=400)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def word_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most often occur together rather than apart."""
+    found = phrases.collocations(read_table(spark, folder, "documents"), longest=5, least=100)
+    return phrases.best_collocations(found, 2000).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document consists of ten or more words in a row from a benchmark item."""
+    found = decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10)
+    n_hit = F.size("hits").cast("long")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
