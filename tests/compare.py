@@ -10,9 +10,6 @@ import os
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("event_log", "landing_lines", "ingested_files", "normalized_events")
-
-
 def canon(v):
     if isinstance(v, Row):
         return canon(v.asDict(recursive=False))
@@ -38,10 +35,10 @@ def canon(v):
 def duck(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in sorted(os.listdir(data_dir)):
+        table, kind = os.path.splitext(name)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 
