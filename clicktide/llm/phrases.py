@@ -29,7 +29,7 @@ PIECE_ENDS[[*b".,;:!?\n\v\f\r"]] = True
 PHRASE_WORDS = ~PIECE_ENDS
 PHRASE_WORDS[[*b" \t"]] = False
 # Text of one language that is indexed together.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 # Frequent phrases go to the workers as a bitmap of this many bits (16 MB) at any corpus size. It only
 # spares work: a phrase that is let through by a shared bit is counted and then found to be rare.
 BITMAP_BITS = 27
