@@ -1,11 +1,11 @@
 """An n-gram language model held in a log-frequency Bloom filter.
 
-The filter stores no counts.  An n-gram with a count of at least 2**(i-1) is
-entered once for every level up to i, so probing level after level until one is
-missing gives back its count to within a factor of two.  The filter has a fixed
-size and goes to every worker.  N-grams too rare for it stay in a table, which
-is joined to the texts that use them.  Probabilities are smoothed from the
-levels that either gives.
+The filter stores no counts.  Counts are put into levels that double every other
+time, and an n-gram is entered once for every level up to its own, so probing
+level after level until one is missing gives back its count to within a half.
+The filter has a fixed size and goes to every worker.  N-grams too rare for it
+stay in a table, which is joined to the texts that use them.  Probabilities are
+smoothed from what either gives.
 """
 
 from __future__ import annotations
@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from clicktide.llm.arrow import map_texts, stored, text_slices, whole_text
 from clicktide.llm.wordhash import join_hashes, mix, word_hashes
 
-# The filter: 2**28 bits (32 MB) in blocks that are built independently.
-FILTER_BITS = 28
+# The filter: 2**29 bits (64 MB) in blocks that are built independently.
+FILTER_BITS = 29
 BLOCK_BITS = 20
 PROBES = 4
 BITS_PER_ENTRY = 8
 # Exact counts of at most this many of the most frequent words go to the workers too (16 MB).
 FREQUENT_WORDS = 1 << 20
-# Pairs get half of the say behind a word of this level, less behind rarer words.
-EVEN_LEVEL = 15.0
+# Pairs get half of the say behind a word whose count has this many binary digits, less behind rarer words.
+EVEN_DIGITS = 15.0
 
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, and for what precedes its first word
 _TOP = np.uint64(64 - (FILTER_BITS - BLOCK_BITS))
@@ -118,28 +118,42 @@ class NgramModel:
         return np.where(listed, self.word_counts[at], 0), listed
 
 
-def _count(levels: np.ndarray) -> np.ndarray:
-    """The middle of the counts that share a level."""
-    return np.where(levels > 0, 0.75 * 2.0**levels - 0.5, 0.0)
+def _least(levels: np.ndarray) -> np.ndarray:
+    """The smallest count of each level: 1, 2, 3, 4, 6, 8, 12 and so on; 0 for level 0."""
+    return np.where(levels < 2, levels, (2 + levels % 2) * 2.0 ** (levels // 2 - 1))
+
+
+def _most(levels: np.ndarray) -> np.ndarray:
+    """The greatest count of each level."""
+    return np.where(levels > 0, _least(levels + 1) - 1, 0)
+
+
+def _least_column(level: Column) -> Column:
+    """``_least`` for columns."""
+    return F.when(level < 2, level).otherwise((2 + level % 2) * F.pow(F.lit(2.0), F.floor(level / 2) - 1)).cast("double")
+
+
+def _level_column(n: Column) -> Column:
+    digits = F.length(F.bin(n))
+    return F.when(n < 2, n).otherwise(2 * digits - 2 + (n >= 3 * F.pow(F.lit(2.0), digits - 2)).cast("int")).cast("int")
 
 
 def _chance(word: np.ndarray, before: np.ndarray, pair: np.ndarray, total: int) -> np.ndarray:
-    """Probability of a word from the levels of the word, the one before it and their pair."""
-    # Counts are only known by level, so a pair can seem more frequent than its first word.
-    together = np.minimum(_count(pair) / np.maximum(_count(before), 1), 1)
-    trust = before / (before + EVEN_LEVEL)
-    return trust * together + (1 - trust) * np.minimum(_count(word) + 1, total) / total
+    """Probability of a word from the counts of the word, the one before it and their pair.
+
+    Word and pair must not be counted too high, nor the word before too low:
+    then the chances of all next words never add up to more than 1.
+    """
+    digits = np.log2(np.maximum(before, 0.5)) + 1
+    trust = digits / (digits + EVEN_DIGITS)
+    return trust * pair / np.maximum(before, 1) + (1 - trust) * (word + 1) / total
 
 
 def _chance_column(word: Column, before: Column, pair: Column, total: int) -> Column:
     """``_chance`` for columns."""
-
-    def count(level: Column) -> Column:
-        return F.when(level > 0, 0.75 * F.pow(F.lit(2.0), level) - 0.5).otherwise(0.0)
-
-    together = F.least(count(pair) / F.greatest(count(before), F.lit(1.0)), F.lit(1.0))
-    trust = before / (before + EVEN_LEVEL)
-    return trust * together + (1 - trust) * F.least(count(word) + 1, F.lit(float(total))) / float(total)
+    digits = F.log2(F.greatest(before, F.lit(0.5))) + 1
+    trust = digits / (digits + EVEN_DIGITS)
+    return trust * pair / F.greatest(before, F.lit(1.0)) + (1 - trust) * (word + 1) / float(total)
 
 
 def _least_level(sizes: dict[int, int], room: int) -> int:
@@ -158,8 +172,7 @@ def fit(docs: DataFrame) -> tuple[NgramModel, DataFrame]:
     the rate of false hits stays the same for any corpus: words up to half its
     room, then pairs seen more than once.
     """
-    level = F.length(F.bin("n")).alias("level")
-    counts = stored(ngram_counts(docs).select("key", "n", level), "ngrams")
+    counts = stored(ngram_counts(docs).select("key", "n", _level_column(F.col("n")).alias("level")), "ngrams")
     words = counts.where("key & 1 = 0")
     by_level = counts.groupBy("level").agg(F.count_if(F.expr("key & 1 = 0")).alias("words"), F.count_if(F.expr("key & 1 = 1")).alias("pairs"))
     sizes = {r["level"]: (r["words"], r["pairs"]) for r in by_level.collect()}
@@ -198,24 +211,25 @@ def fit(docs: DataFrame) -> tuple[NgramModel, DataFrame]:
 
 
 SCORED = "doc_id long, n_tokens long, known long, base double, score double, rare array<long>, "
-SCORED += "open array<struct<pair:long,word:long,before:long,word_level:tinyint,before_level:tinyint,pair_level:tinyint>>"
+SCORED += "open array<struct<pair:long,word:long,before:long,word_n:double,before_n:double>>"
 
 
 def _late_scores(tokens: DataFrame, model: NgramModel, counts: DataFrame, total: int) -> DataFrame:
     """``row`` and log10 probability (``late``) of tokens with n-grams that the filter lacks."""
-    names = ["pair"] if model.words_from == 1 else ["pair", "word", "before"]
-    for name in names:
+    level = F.coalesce("_level", F.lit(0))
+    found = {"pair": _least_column(level), "word": _least_column(level), "before": F.when(level > 0, _least_column(level + 1) - 1).otherwise(0.0)}
+    tokens = tokens.withColumn("pair_n", F.lit(None).cast("double"))
+    for name in ["pair"] if model.words_from == 1 else found:
         order, least = (1, model.pairs_from) if name == "pair" else (0, model.words_from)
         table = counts.where((F.expr("key & 1") == order) & (F.col("level") < least))
         table = table.select(F.col("key").alias("_key"), F.col("level").alias("_level"))
-        # Words that the filter has are not looked up; the pair's key spreads their rows and matches no word.
+        # Words that are known are not looked up; the pair's key spreads their rows and matches no word.
         tokens = tokens.join(table, F.coalesce(name, "pair") == F.col("_key"), "left")
-        tokens = tokens.withColumn(f"{name}_level", F.coalesce("_level", f"{name}_level")).drop("_key", "_level")
-    chance = _chance_column(F.col("word_level"), F.col("before_level"), F.col("pair_level"), total)
-    return tokens.select("row", F.log10(chance).alias("late"))
+        tokens = tokens.withColumn(f"{name}_n", F.coalesce(f"{name}_n", found[name])).drop("_key", "_level")
+    return tokens.select("row", F.log10(_chance_column(F.col("word_n"), F.col("before_n"), F.col("pair_n"), total)).alias("late"))
 
 
-def score_documents(docs: DataFrame, model: NgramModel, counts: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, model: NgramModel, counts: DataFrame, trained: Column | None = None) -> DataFrame:
     """Log10 probabilities of whole texts (NULL: empty, which is one end).
 
     Returns one row per row: ``doc_id``, ``n_tokens`` (words and the end),
@@ -223,6 +237,8 @@ def score_documents(docs: DataFrame, model: NgramModel, counts: DataFrame) -> Da
     ``base_score`` (exact word counts with one added to each) and ``score``
     (the model).  What the workers don't have is looked up in ``counts`` by
     joins: exact counts of rare words, and levels of n-grams outside the filter.
+    ``trained`` marks rows that the model was fitted to.  If the filter has all
+    pairs seen twice, theirs outside it were seen once and need no join.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     total = model.tokens + model.distinct + 1
@@ -232,20 +248,23 @@ def score_documents(docs: DataFrame, model: NgramModel, counts: DataFrame) -> Da
         tokens, bounds = _tokens(batch.column("text"))
         words, back = np.unique(_keys(tokens, 1), return_inverse=True)
         exact, listed = lm.exact(words)
-        seen = lm.levels(words)
+        levels = lm.levels(words)
         prior = np.concatenate([[0], back[:-1]])
         prior[bounds[:-1]] = np.searchsorted(words, _keys(np.array([END]), 1))[0]
         pairs = _keys(_pairs(tokens), 2)
-        word, before, pair = seen[back], seen[prior], lm.levels(pairs)
-        # A word that the filter lacks may be in the table, unless the filter has all words.
+        word, before = np.where(listed, exact, _least(levels))[back], np.where(listed, exact, _most(levels))[prior]
+        pair = _least(lm.levels(pairs))
+        if lm.pairs_from == 2:
+            pair[np.repeat(batch["trained"].to_numpy(zero_copy_only=False), np.diff(bounds)) & (pair == 0)] = 1
+        # A word that is neither listed nor in the filter may be in the table, unless the filter has all words.
         no_word, no_before = (word == 0) & (lm.words_from > 1), (before == 0) & (lm.words_from > 1)
-        later = no_word | no_before | ((pair == 0) & (word > 0) & (before > 0))
+        later = (pair == 0) & (no_word | (word > 0)) & (no_before | (before > 0)) | no_word | no_before
         chance = np.where(later, 1, _chance(word, before, pair, total))
         sums = [np.add.reduceat(v, bounds[:-1]) for v in ((exact > 0)[back].astype(np.int64), np.log10(exact + 1)[back], np.log10(chance))]
         keys = [pa.array(pairs[later].view(np.int64))]
         keys += [pa.array(words[at[later]].view(np.int64), mask=~no[later]) for at, no in ((back, no_word), (prior, no_before))]
-        levels = [pa.array(v[later].astype(np.int8)) for v in (word, before, pair)]
-        parts = pa.StructArray.from_arrays([*keys, *levels], ["pair", "word", "before", "word_level", "before_level", "pair_level"])
+        known = [pa.array(v[later].astype(np.float64), mask=no[later]) for v, no in ((word, no_word), (before, no_before))]
+        parts = pa.StructArray.from_arrays([*keys, *known], ["pair", "word", "before", "word_n", "before_n"])
         unsettled = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(later)])[bounds], pa.int32()), parts)
         missing = ~listed[back]
         offsets = np.concatenate([[0], np.cumsum(missing)])[bounds]
@@ -255,7 +274,8 @@ def score_documents(docs: DataFrame, model: NgramModel, counts: DataFrame) -> Da
             ["doc_id", "n_tokens", "known", "base", "score", "rare", "open"],
         )
 
-    scored = map_texts(docs.select("doc_id", whole_text()), score, SCORED)
+    marked = F.lit(False) if trained is None else F.coalesce(trained, F.lit(False))
+    scored = map_texts(docs.select("doc_id", whole_text(), marked.alias("trained")), score, SCORED)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     words = counts.where("key & 1 = 0")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words.where(F.col("level") < model.listed_from).select("key", "n"), "key")

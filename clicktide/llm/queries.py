@@ -68,7 +68,7 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document; one fold of seven is held out from training."""
     docs = read_table(spark, folder, "documents")
     model, rare = ngrammodel.fit(docs.where(_fold(7) != 2))
-    scored = ngrammodel.score_documents(docs, model, rare)
+    scored = ngrammodel.score_documents(docs, model, rare, trained=_fold(7) != 2)
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

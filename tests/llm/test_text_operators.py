@@ -10,12 +10,14 @@ import hashlib
 import math
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clicktide.llm import exactdedup, lengths, mixing, ngrammodel, repeats, shinglejoin, tokenfiles, toxicity
 from clicktide.llm.arrow import stored
@@ -158,22 +160,27 @@ def test_scores_use_all_ngrams_whatever_fits_the_filter(docs, rows, monkeypatch,
     words = Counter(w for i, t in known.items() if i % 2 == 0 for w in t[1:])
     pairs = Counter(p for i, t in known.items() if i % 2 == 0 for p in zip(t, t[1:]))
     total = sum(words.values()) + len(words) + 1
-    middle = lambda n: 0.75 * 2 ** n.bit_length() - 0.5 if n else 0.0
-    for row in ngrammodel.score_documents(docs, model, counts).collect():
-        score = 0.0
-        for a, b in zip(known[row.doc_id], known[row.doc_id][1:]):
-            level = words[a].bit_length()
-            trust = level / (level + ngrammodel.EVEN_LEVEL)
-            together = min(middle(pairs[a, b]) / max(middle(words[a]), 1), 1)
-            score += math.log10(trust * together + (1 - trust) * min(middle(words[b]) + 1, total) / total)
-        assert row.score == pytest.approx(score, rel=1e-6)
+    steps = [0, 1, *(n for i in range(40) for n in (2 << i, 3 << i))]
+
+    def chance(a: str | None, b: str | None) -> float:
+        digits = math.log2(words[a]) + 1 if words[a] else 0
+        trust = digits / (digits + ngrammodel.EVEN_DIGITS)
+        pair = steps[bisect_right(steps, pairs[a, b]) - 1]
+        return trust * pair / max(words[a], 1) + (1 - trust) * (words[b] + 1) / total
+
+    for trained in (None, F.col("doc_id") % 2 == 0):
+        for row in ngrammodel.score_documents(docs, model, counts, trained).collect():
+            score = sum(math.log10(chance(a, b)) for a, b in zip(known[row.doc_id], known[row.doc_id][1:]))
+            assert row.score == pytest.approx(score, rel=1e-6)
+    for a in words:
+        assert sum(chance(a, b) for b in words) <= 1
 
 
 def test_the_filter_gives_back_levels(docs):
     model, _ = ngrammodel.fit(docs)
     levels = model.levels(model.words)
-    exact = np.floor(np.log2(model.word_counts)) + 1
-    assert (levels >= exact).all() and (levels == exact).mean() > 0.95
+    least, most = ngrammodel._least(levels), ngrammodel._most(levels)
+    assert (most >= model.word_counts).all() and (least <= model.word_counts).mean() > 0.95
 
 
 def test_the_model_beats_word_counts_on_held_out_texts(spark, sf001):
