@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -15,12 +16,21 @@ from clicktide.session import run_folder
 SLICE_BYTES = 4 << 20
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; otherwise an idle Python worker keeps it from its executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``size`` bytes of text, so that memory stays bounded."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
         for first, last in blocks(bounds, size):
             yield batch.slice(first, last - first)
+    release_memory()
 
 
 def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, size: int = SLICE_BYTES) -> DataFrame:
