@@ -26,12 +26,12 @@ SLICES = 6
 def whole_vectors(vectors: DataFrame, id_column: str, column: str, scale: float) -> DataFrame:
     """``id`` and ``values``: each component times ``scale``, rounded down.
 
-    Vectors that are NULL or hold a NULL or non-finite component are left out.
+    Vectors that are NULL, empty or hold a NULL or non-finite component are left out.
     """
     parts = F.col(column).cast("array<double>")
     finite = F.forall(parts, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), F.lit(False)))
     values = F.transform(parts, lambda x: F.floor(x * F.lit(float(scale))))
-    return vectors.where(finite).select(F.col(id_column).cast("long").alias("id"), values.alias("values"))
+    return vectors.where(finite & (F.size(parts) > 0)).select(F.col(id_column).cast("long").alias("id"), values.alias("values"))
 
 
 def _blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
@@ -109,7 +109,7 @@ class Segment:
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and exact scores of rows that include the ``k`` best other than the query's own."""
-        sums, wanted = self._sums(query), k + 1
+        sums, wanted = self._sums(query), k + int((self.ids == query_id).sum())
         better, even, boundary = np.zeros_like(self.rows), self.rows.copy(), 0
         for i in reversed(range(len(sums))):
             upper = even & sums[i]
@@ -139,14 +139,14 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest inner products of each query with the candidates.
 
     Both tables have ``id`` and ``values`` (see ``whole_vectors``).  A row never
-    finds its own id; ties go to the smaller id; a query with fewer candidates
-    gets all.  Only vectors of the same length are compared.  Returns
+    finds its own id, also if that is repeated, and a repeated query is asked once;
+    ties go to the smaller id; a query with fewer candidates gets all.  Only vectors of the same length are compared.  Returns
     ``query_id``, ``rank`` from 1, ``id`` and ``score``.  Every block of
     queries is sent to every segment of the index once.
     """
     segments = max(1, -(-candidates.count() // SEGMENT_ROWS))
     index = _blocks(candidates.coalesce(segments), SEGMENT_ROWS, "row").withColumn("segment", F.spark_partition_id())
-    asked = _blocks(queries, QUERY_ROWS, "query").withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(segments - 1))))
+    asked = _blocks(queries.dropDuplicates(["id"]), QUERY_ROWS, "query").withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(segments - 1))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -85,7 +85,7 @@ def plan_mix(
 
 
 def take_mix(docs: DataFrame, mix: DataFrame, passes: int = 2, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` as often as ``mix`` takes them.
+    """The rows of ``docs`` as often as ``mix`` takes them; ``doc_id`` must be unique.
 
     Every source is served in its shuffled order, so the mix takes a document
     at least ``i`` times exactly if it comes no later than the last one taken

@@ -82,3 +82,10 @@ def test_a_unigram_model_with_scores():
     texts = ["ab", "abab ba", " b  a ", "aba", "", "bbbaab ab"]
     ids, bounds = own.encode(own.normalize(pa.array(texts)))
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode(t) for t in texts]
+
+
+def test_empty_vectors_and_repeated_ids(spark):
+    rows = [(1, [1.0, 2.0])] * 4 + [(2, [0.5, 1.0]), (3, [3.0, 0.0]), (4, []), (5, [2.0, 1.0])]
+    vectors = bitslices.whole_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", 2)
+    found = bitslices.top_k(vectors, vectors.where("id = 1"), 2).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 5, 16), (1, 2, 3, 12)]
