@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 # Text must begin with a four-digit year, two-digit month and two-digit day.
 DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-# A trailing UTC designator or numeric offset.
+# A trailing UTC designator or numeric offset, and a time without seconds, which Spark reads only without a zone.
 ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+NO_SECONDS = r"^([0-9-]{10}[T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,7 +34,8 @@ def parse_event_ts(text: Column | str, strict: bool = False) -> Column:
     loaders that must stop on bad input.
     """
     text = _col(text)
-    zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("+00:00")))
+    full = F.when(F.length(text) < 23, F.regexp_replace(text, NO_SECONDS, "$1:00$2")).otherwise(text)
+    zoned = F.when(full.rlike(ZONE_SUFFIX), full).otherwise(F.concat(full, F.lit("+00:00")))
     parsed = F.when(text.rlike(DATE_PREFIX), zoned.try_cast("timestamp"))
     if not strict:
         return parsed

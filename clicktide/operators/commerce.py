@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.text import normalize_query
+from clicktide.functions.text import QUERY_WHITESPACE, normalize_query
+from clicktide.operators.asof import latest_before
 
 
 def purchases(events: DataFrame) -> DataFrame:
@@ -130,3 +131,35 @@ def hourly_volume_outliers(events: DataFrame, threshold: float = 3.0) -> DataFra
         .withColumn("z", (F.col("events") - F.col("mean")) / F.col("stddev"))
         .select("event_date", F.col("event_hour").cast("int").alias("event_hour"), "events", "mean", "stddev", "z")
     )
+
+
+def search_revenue_attribution(events: DataFrame) -> DataFrame:
+    """What each search query sells: a purchase counts for the last search before it in its session.
+
+    Of equally late searches the greatest ``event_id`` counts.  Purchases without
+    an earlier search, or without a session, count for the NULL query, so that
+    purchases add up to all purchase rows.  Raw texts are kept until purchases
+    are added up, and only then normalized.
+    """
+    is_purchase = F.col("event_type") == "purchase"
+    searched = (F.col("event_type") == "search") & (F.trim("prop_search_query", F.lit(QUERY_WHITESPACE)) != "")
+    columns = ["user_id", "session_id", "event_ts_ts", "event_id", "event_type", "prop_amount", "prop_search_query"]
+    rows = events.select(*columns).where(is_purchase | searched)
+    search = F.when(searched, F.struct("event_ts_ts", "event_id", "prop_search_query"))
+    credited = latest_before(
+        rows.where(F.col("session_id").isNotNull()).withColumn("search", search), ["user_id", "session_id"], "event_ts_ts", "search", "credit"
+    )
+    sales = credited.select("event_type", "user_id", "prop_amount", F.col("credit.prop_search_query").alias("text"))
+    alone = rows.where(F.col("session_id").isNull()).select("event_type", "user_id", "prop_amount", F.lit(None).cast("string").alias("text"))
+    by_buyer = sales.union(alone).where(is_purchase).groupBy("text", "user_id").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("prop_amount").alias("revenue")
+    )
+    sold = by_buyer.withColumn("query", normalize_query("text")).groupBy("query").agg(
+        F.lit(0).cast("long").alias("searches"),
+        F.sum("purchases").alias("purchases"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.sum("revenue").alias("revenue"),
+    )
+    none = F.lit(0).cast("long")
+    asked = search_counts(events, ()).select("query", "searches", none.alias("purchases"), none.alias("buyers"), F.lit(None).cast("long").alias("revenue"))
+    return asked.union(sold).groupBy("query").agg(*[F.sum(c).alias(c) for c in ("searches", "purchases", "buyers", "revenue")])

@@ -122,7 +122,11 @@ def score_sessions(events: DataFrame, model_path: str, train_fraction: float = 0
     """
     ensure_checkpoint_dir(events.sparkSession)
     feats = session_features(events).checkpoint()
-    cutoff_us = feats.where("whole").select(F.unix_micros("session_start").alias("t")).approxQuantile("t", [train_fraction], 0.001)[0]
+    quantiles = feats.where("whole").select(F.unix_micros("session_start").alias("t")).approxQuantile("t", [train_fraction], 0.001)
+    if not quantiles:  # no sessions, so there is nothing to learn and nothing to score
+        nothing = [F.lit(None).cast("string").alias("split"), F.lit(None).cast("double").alias("propensity")]
+        return PropensityResult(feats.where("whole").select(*SESSION, "session_start", "earlier_events", "purchased", *nothing), None)
+    cutoff_us = quantiles[0]
     split = F.when(F.unix_micros("session_start") < F.lit(int(cutoff_us)), F.lit("train")).otherwise(F.lit("holdout"))
     feats = feats.withColumn("split", split)
     feats = against_peers(feats, feats.where(F.col("split") == "train"))

@@ -7,9 +7,10 @@ plain aggregations, combined map-side before their shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.eventtime import utc_date
 from clicktide.operators.sequence import ordered_scan
 
 EVENT_ORDER = ("event_ts_ts", "event_id")
@@ -104,3 +105,28 @@ def page_transition_counts(events: DataFrame) -> DataFrame:
     return page_transitions(events).groupBy("from_page", "to_page").agg(
         F.count(F.lit(1)).alias("transitions")
     )
+
+
+# Lower bounds of the classes of session length (events) and duration (seconds).
+LENGTH_CLASSES = (1, 2, 6, 11, 21)
+DURATION_CLASSES = (0, 60, 600, 3600, 86_400, 604_800)
+
+
+def session_length_distribution(events: DataFrame) -> DataFrame:
+    """Sessions per date of their first event, class of length and class of duration.
+
+    A session is a (session_id, user_id) pair and counts once, also past midnight.
+    """
+    start, end = F.min("event_ts_ts"), F.max("event_ts_ts")
+    sessions = events.where(F.col("session_id").isNotNull()).groupBy("session_id", "user_id").agg(
+        utc_date(start).alias("session_date"), F.count(F.lit(1)).alias("events"), (F.unix_micros(end) - F.unix_micros(start)).alias("micros")
+    )
+
+    def least(value: Column, classes: tuple[int, ...], unit: int = 1) -> Column:
+        return F.greatest(*[F.when(value >= bound * unit, bound) for bound in classes]).cast("int")
+
+    return sessions.groupBy(
+        "session_date",
+        least(F.col("events"), LENGTH_CLASSES).alias("min_events"),
+        least(F.col("micros"), DURATION_CLASSES, 1_000_000).alias("min_seconds"),
+    ).agg(F.count(F.lit(1)).alias("sessions"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.operators import commerce, sessions, traffic, users
+from clicktide.operators import commerce, recommend, sessions, traffic, users
 from clicktide.operators.metrics import active_users_by
+from clicktide.session import ensure_checkpoint_dir
 from clicktide.sources.tables import normalized_events
 
 
@@ -278,3 +279,44 @@ SELECT h.user_id, h.event_date, CAST(h.event_hour AS INTEGER) AS event_hour, h.e
   CAST(m.median_hourly_events AS DOUBLE) AS median_hourly_events, h.events / m.median_hourly_events AS ratio
 FROM h JOIN m USING (user_id)
 WHERE h.events >= 10 AND h.events > 5 * m.median_hourly_events"""
+
+
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions by length and duration, to watch engagement shift and to spot crawlers."""
+    return sessions.session_length_distribution(normalized_events(spark, data_dir))
+
+
+SESSION_LENGTH_DISTRIBUTION_SQL = """WITH s AS (
+  SELECT CAST(timezone('UTC', min(event_ts_ts)) AS DATE) AS session_date, count(*) AS n,
+         epoch_us(max(event_ts_ts)) - epoch_us(min(event_ts_ts)) AS us
+  FROM normalized_events WHERE session_id IS NOT NULL GROUP BY session_id, user_id
+)
+SELECT session_date, CAST(CASE WHEN n >= 21 THEN 21 WHEN n >= 11 THEN 11 WHEN n >= 6 THEN 6 WHEN n >= 2 THEN 2 ELSE 1 END AS INTEGER) AS min_events,
+  CAST(CASE WHEN us >= 604800000000 THEN 604800 WHEN us >= 86400000000 THEN 86400 WHEN us >= 3600000000 THEN 3600
+    WHEN us >= 600000000 THEN 600 WHEN us >= 60000000 THEN 60 ELSE 0 END AS INTEGER) AS min_seconds, count(*) AS sessions
+FROM s GROUP BY 1, 2, 3"""
+
+
+def search_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches, purchases, buyers and revenue of every search query; the last search before a purchase sold it."""
+    return commerce.search_revenue_attribution(normalized_events(spark, data_dir))
+
+
+SEARCH_REVENUE_ATTRIBUTION_SQL = r"""WITH e AS (
+  SELECT *, nullif(lower(trim(nfc_normalize(CASE WHEN event_type = 'search' THEN prop_search_query END), E' \t\n\r\f\v')), '') AS query
+  FROM normalized_events
+), credited AS (
+  SELECT p.event_id, p.user_id, p.prop_amount, arg_max(s.query, (s.event_ts_ts, s.event_id)) AS query
+  FROM e p LEFT JOIN e s ON s.query IS NOT NULL AND s.user_id = p.user_id AND s.session_id = p.session_id AND s.event_ts_ts < p.event_ts_ts
+  WHERE p.event_type = 'purchase' GROUP BY 1, 2, 3
+), sold AS (
+  SELECT query, count(*) AS purchases, count(DISTINCT user_id) AS buyers, CAST(sum(prop_amount) AS BIGINT) AS revenue FROM credited GROUP BY query
+), asked AS (SELECT query, count(*) AS searches FROM e WHERE query IS NOT NULL GROUP BY query)
+SELECT coalesce(a.query, s.query) AS query, coalesce(searches, 0) AS searches, coalesce(purchases, 0) AS purchases, coalesce(buyers, 0) AS buyers, revenue
+FROM asked a FULL JOIN sold s ON a.query = s.query"""
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every buyer, learned from what buyers with similar purchases bought."""
+    ensure_checkpoint_dir(spark)
+    return recommend.recommend_products(normalized_events(spark, data_dir))

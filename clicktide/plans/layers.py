@@ -32,6 +32,7 @@ from clicktide.sources.layout import (
     QUARANTINE_COLUMNS,
     read_bronze,
     read_clean,
+    read_committed_bronze,
     read_normalized,
 )
 from clicktide.sources.storage import path_exists, read_layer, run_concurrently, write_counted, write_table
@@ -51,42 +52,20 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _read_commits(spark: SparkSession, commit_path: str) -> DataFrame:
-    return spark.read.schema(COMMIT_SCHEMA).parquet(commit_path)
-
-
-def committed_files(spark: SparkSession, commit_path: str, seed: DataFrame | None = None, bronze_path: str | None = None) -> DataFrame:
-    """Files already loaded: the commit log, its seed, and files of unfinished runs.
-
-    A run that wrote bronze but stopped before committing left rows stamped
-    later than every commit; those files count as loaded, so resuming never
-    loads them twice.  Only bronze rows newer than the last commit are read,
-    which Parquet row-group statistics on ``ingest_ts`` (one value per run)
-    let the scan skip almost entirely.
-    """
-    parts = []
-    if seed is not None:
-        parts.append(seed.select("source_file", "ingest_ts"))
+def committed_files(spark: SparkSession, commit_path: str, seed: DataFrame | None = None) -> DataFrame:
+    """Files already loaded: those of the commit log and of ``seed``."""
+    commits = spark.createDataFrame([], COMMIT_SCHEMA) if seed is None else seed.select("source_file", "ingest_ts")
     if path_exists(spark, commit_path):
-        parts.append(_read_commits(spark, commit_path))
-    if not parts:
-        commits = spark.createDataFrame([], COMMIT_SCHEMA)
-    else:
-        commits = parts[0]
-        for p in parts[1:]:
-            commits = commits.unionByName(p)
-    if bronze_path is not None and path_exists(spark, bronze_path):
-        last = commits.agg(F.max("ingest_ts")).scalar()
-        unfinished = (
-            spark.read.schema(BRONZE_SCHEMA)
-            .parquet(bronze_path)
-            .where(F.coalesce(F.col("ingest_ts") > last, F.lit(True)))
-            .select("source_file", "ingest_ts")
-        )
-        commits = commits.unionByName(unfinished)
+        commits = commits.unionByName(spark.read.schema(COMMIT_SCHEMA).parquet(commit_path))
     return commits
 
 
+def _later(stamp: dt.datetime, *others: dt.datetime | None) -> dt.datetime:
+    """``stamp``, or the first microsecond after the latest of the others."""
+    known = [other if other.tzinfo else other.replace(tzinfo=dt.timezone.utc) for other in others if other is not None]
+    return max([stamp, *[other + dt.timedelta(microseconds=1) for other in known]])
+
+
 def ingest_lines(
     spark: SparkSession,
     lines: DataFrame,
@@ -98,33 +77,30 @@ def ingest_lines(
 ) -> IngestResult:
     """Load landing lines of files not yet committed into bronze, then commit those files.
 
-    The list of files is fixed in the checkpoint folder before bronze changes,
-    and exactly that list is committed after the append, together with files
-    that an earlier run loaded but never committed.  A stop between the two
-    steps is therefore repaired by the next run.  A stop while the append moves
-    its finished files into place can leave part of a run in bronze.
-    ``ingest_ts`` is one value per run, later than every committed stamp.
+    Bronze rows count only once the stamp of their run is in the commit log (see
+    ``read_committed_bronze``).  A run that stops on the way, even while its files
+    are moved into place, leaves rows that nobody reads, and the next run loads
+    its landing files again.  The list of files is fixed before bronze changes
+    and committed as one file, so a run is committed as a whole or not at all.
+    ``ingest_ts`` is one value per run, later than that of every other run,
+    stopped ones included.
     """
-    done = committed_files(spark, commit_path, committed, bronze_path)
+    done = committed_files(spark, commit_path, committed)
     latest = done.agg(F.max("ingest_ts").alias("m")).first()["m"]
-    run_ts = _now()
-    if not_before is not None and not_before >= run_ts:
-        run_ts = not_before + dt.timedelta(microseconds=1)
-    if latest is not None:
-        latest = latest if latest.tzinfo else latest.replace(tzinfo=dt.timezone.utc)
-        if latest >= run_ts:
-            run_ts = latest + dt.timedelta(microseconds=1)
+    stopped = None
+    if path_exists(spark, bronze_path):
+        # Row-group statistics on ingest_ts (one value per run) let the scan skip committed runs.
+        rows = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+        rows = rows if latest is None else rows.where(F.col("ingest_ts") > F.lit(latest))
+        stopped = rows.agg(F.max("ingest_ts").alias("m")).first()["m"]
+    run_ts = _later(_now(), latest, stopped, not_before)
     ensure_checkpoint_dir(spark)
     names = lines.select("source_file").distinct().join(done.select("source_file").distinct(), "source_file", "left_anti").checkpoint()
-    logged = committed_files(spark, commit_path, committed).select("source_file").distinct()
-    recovered = done.select("source_file").distinct().join(logged, "source_file", "left_anti").checkpoint()
     pending = lines.join(names, "source_file", "left_semi")
     bronze = to_bronze(parse_landing_lines(pending, keep=("source_file",)), F.lit(run_ts), strict)
     rows = write_counted(bronze, bronze_path, mode="append", partition_by=("event_date", "event_hour"))
-    loaded = names.union(recovered).withColumn("ingest_ts", F.lit(run_ts).cast("timestamp"))
-    write_table(loaded, commit_path, mode="append")
-    n_files = names.count()
-    return IngestResult(run_ts, rows, n_files)
+    write_table(names.withColumn("ingest_ts", F.lit(run_ts).cast("timestamp")).coalesce(1), commit_path, mode="append")
+    return IngestResult(run_ts, rows, names.count())
 
 
 def ingest_landing_to_bronze(
@@ -284,7 +260,7 @@ def run_layers(
         if not_before is not None and not_before.tzinfo is None:
             not_before = not_before.replace(tzinfo=dt.timezone.utc)
     ingest_lines(spark, lines, bronze_path, f"{warehouse}/commit_log", committed=seed, not_before=not_before)
-    bronze = read_bronze(spark, bronze_path)
+    bronze = read_committed_bronze(spark, bronze_path, f"{warehouse}/commit_log")
     if existing_bronze is not None:
         bronze = event_log_as_bronze(existing_bronze).unionByName(bronze)
     run_silver(spark, bronze, f"{warehouse}/silver")

@@ -1,7 +1,8 @@
 """Layout of the layer tables: schemas, column orders and readers.
 
 bronze      raw events with event time, run stamp, source file and corrupt text;
-            partitioned by event_date, event_hour; appended per run.
+            partitioned by event_date, event_hour; appended per run. Rows count once
+            their run's stamp is in the commit log.
 commit_log  (source_file, ingest_ts) of every landing file loaded; appended.
 clean       deduplicated valid events; partitioned by event_date; replaced.
 quarantine  rejected winners and NULL-id rows with reasons; partitioned by run.
@@ -66,6 +67,12 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return read_layer(spark, path, BRONZE_SCHEMA, BRONZE_COLUMNS)
 
 
+def read_committed_bronze(spark: SparkSession, path: str, commit_path: str) -> DataFrame:
+    """Bronze rows of finished runs: those whose stamp is in the commit log."""
+    runs = spark.read.schema(COMMIT_SCHEMA).parquet(commit_path).select("ingest_ts").distinct()
+    return read_bronze(spark, path).join(runs, "ingest_ts", "left_semi").select(*BRONZE_COLUMNS)
+
+
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     return read_layer(spark, path, CLEAN_SCHEMA, CLEAN_COLUMNS)
 

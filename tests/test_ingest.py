@@ -143,17 +143,31 @@ def test_resume_loads_each_file_once(spark, data_dir):
     assert second == []
 
 
-def test_resume_after_stop_between_bronze_and_commit(spark, data_dir):
+def test_resume_after_stop_before_the_commit(spark, data_dir):
     out = tempfile.mkdtemp(prefix="stopped-")
-    lines = landing_lines(spark, data_dir)
-    seed = ingested_files(spark, data_dir)
-    # A run that loaded bronze but stopped before its commit: write bronze only.
+    lines, seed = landing_lines(spark, data_dir), ingested_files(spark, data_dir)
+    # A run that loaded bronze but stopped before its commit: its log goes elsewhere.
     first = layers.ingest_lines(spark, lines, f"{out}/bronze", f"{out}/unused_commit_log", committed=seed)
     again = layers.ingest_lines(spark, lines, f"{out}/bronze", f"{out}/commit_log", committed=seed)
-    assert first.rows > 0
-    assert again.rows == 0
-    total = layers.read_bronze(spark, f"{out}/bronze").count()
-    assert total == first.rows
+    assert again.rows == first.rows > 0
+    assert again.ingest_ts > first.ingest_ts
+    assert layers.read_committed_bronze(spark, f"{out}/bronze", f"{out}/commit_log").count() == first.rows
+
+
+def test_no_line_is_lost_after_a_stopped_append(spark, tmp_path):
+    # Made-up landing lines for the test; the first run got only half of the second file into bronze.
+    line = '{"event_id":"%s","event_ts":"2026-03-0%dT01:00:00Z"}'
+    rows = [(f"f{i}", k, line % (f"{i}-{k}", 1 + k % 5)) for i in range(3) for k in range(10)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, line string")
+    bronze, log = str(tmp_path / "bronze"), str(tmp_path / "log")
+    layers.ingest_lines(spark, lines.where("source_file = 'f0'"), bronze, log)
+    layers.ingest_lines(spark, lines.where("source_file = 'f1' and line_no < 5"), bronze, str(tmp_path / "lost"))
+    files = {path for path in (tmp_path / "bronze").rglob("*.parquet")}
+    for expected in (20, 0):
+        assert layers.ingest_lines(spark, lines, bronze, log).rows == expected
+        found = layers.read_committed_bronze(spark, bronze, log)
+        assert sorted(r.event_id for r in found.collect()) == sorted(f"{i}-{k}" for i in range(3) for k in range(10))
+    assert files <= {path for path in (tmp_path / "bronze").rglob("*.parquet")}
 
 
 def test_every_run_commits_the_files_it_loads(spark, tmp_path):

@@ -67,6 +67,8 @@ CASES = {
     "stream_quarantine_monitor": (streams.stream_quarantine_monitor, streams.STREAM_QUARANTINE_MONITOR_SQL),
     "stream_session_windows": (streams.stream_session_windows, streams.STREAM_SESSION_WINDOWS_SQL),
     "active_users_by_country": (behaviour.active_users_by_country, behaviour.ACTIVE_USERS_BY_COUNTRY_SQL),
+    "session_length_distribution": (behaviour.session_length_distribution, behaviour.SESSION_LENGTH_DISTRIBUTION_SQL),
+    "search_revenue_attribution": (behaviour.search_revenue_attribution, behaviour.SEARCH_REVENUE_ATTRIBUTION_SQL),
     "crawler_burst_report": (behaviour.crawler_burst_report, behaviour.CRAWLER_BURST_REPORT_SQL),
 }
 
