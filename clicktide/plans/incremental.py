@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.operators import quality as q
@@ -43,6 +45,7 @@ class MergeResult:
     changed_dates: int
     cleared_dates: int
     quarantined: int
+    dates: list[dt.date]
 
 
 def _as_bronze(rows: DataFrame) -> DataFrame:
@@ -59,6 +62,7 @@ def merge_into_clean(
     clean_path: str,
     quarantine_path: str,
     run_id: str | None = None,
+    before_change: Callable[[list[dt.date]], None] | None = None,
 ) -> MergeResult:
     """Merge newly loaded bronze rows into the clean and quarantine tables.
 
@@ -68,8 +72,8 @@ def merge_into_clean(
     * quarantine keeps the rejects of every run; ``current_quarantine`` gives
       those that still stand, and a reject stored by an earlier run isn't
       stored again;
-    * only event-date partitions that change are rewritten; a date left with
-      no rows is emptied.
+    * only event-date partitions whose rows change are rewritten; a date left
+      with no rows is emptied.  ``before_change`` gets these dates first.
 
     Replaying the same rows (a retried stream batch) gives the same tables:
     the winners do not change and the quarantine partition of the run is
@@ -81,7 +85,7 @@ def merge_into_clean(
     ids = new.where(F.col("event_id").isNotNull()).select("event_id").distinct()
     clean_exists = path_exists(spark, clean_path)
     clean = read_clean(spark, clean_path) if clean_exists else None
-    parts = [new.where(F.col("event_id").isNotNull()).withColumn("_stored", F.lit(False))]
+    parts = [new.where(F.col("event_id").isNotNull()).withColumns({"_stored": F.lit(False), "_clean": F.lit(False)})]
     if clean is not None:
         # Two-phase lookup: a narrow scan (id, date) finds the dates that hold
         # arriving ids; full rows are then read only from those date
@@ -96,11 +100,8 @@ def merge_into_clean(
             .collect()
         ]
         in_old_dates = clean.where(F.col("event_date").isin(old_date_list))
-        parts.append(
-            in_old_dates.join(ids, "event_id", "left_semi").withColumns(
-                {"_corrupt_record": F.lit(None).cast("string"), "_stored": F.lit(True)}
-            )
-        )
+        old_rows = in_old_dates.join(ids, "event_id", "left_semi")
+        parts.append(old_rows.withColumns({"_corrupt_record": F.lit(None).cast("string"), "_stored": F.lit(True), "_clean": F.lit(True)}))
     else:
         old_date_list = []
     if path_exists(spark, quarantine_path):
@@ -109,19 +110,28 @@ def merge_into_clean(
             # A retried run writes its own rejects anew.
             .where(F.col("event_id").isNotNull() & (F.col("run") != run_id))
             .join(ids, "event_id", "left_semi")
-            .select(*CLEAN_COLUMNS, "_corrupt_record", F.lit(True).alias("_stored"))
+            .select(*CLEAN_COLUMNS, "_corrupt_record", F.lit(True).alias("_stored"), F.lit(False).alias("_clean"))
         )
     candidates = parts[0]
     for p in parts[1:]:
         candidates = candidates.unionByName(p)
     tagged = q.tag_reasons(latest_per_event(candidates), "_corrupt_record").checkpoint()
-    winners_clean = tagged.where(F.size("reasons") == 0).select(*CLEAN_COLUMNS)
-    rejected = tagged.where((F.size("reasons") > 0) & ~F.col("_stored")).drop("_stored").unionByName(
+    valid = tagged.where(F.size("reasons") == 0)
+    rejected = tagged.where((F.size("reasons") > 0) & ~F.col("_stored")).drop("_stored", "_clean").unionByName(
         q.tag_reasons(new.where(F.col("event_id").isNull()), "_corrupt_record")
     )
 
-    new_dates = [r.event_date for r in winners_clean.select("event_date").distinct().collect()]
-    touched = sorted(set(old_date_list) | set(new_dates))
+    # A date changes if it gets a new winner or loses a stored row that no longer wins.
+    changed = valid.where("not _clean").select("event_date")
+    if clean is not None:
+        version = ("event_date", "ingest_ts", "source_file")
+        winners = tagged.select("event_id", "_clean", *[F.col(c).alias(f"_{c}") for c in version])
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in version], F.col("_clean"))
+        changed = changed.union(old_rows.join(winners, "event_id").where(~same).select("event_date"))
+    touched = sorted(r.event_date for r in changed.distinct().collect())
+    if before_change:
+        before_change(touched)
+    winners_clean = valid.where(F.col("event_date").isin(touched)).select(*CLEAN_COLUMNS)
     if clean is not None:
         kept = clean.where(F.col("event_date").isin(touched)).join(ids, "event_id", "left_anti")
         content = kept.unionByName(winners_clean)
@@ -150,7 +160,7 @@ def merge_into_clean(
     emptied = [d for d in touched if d not in written]
     if emptied and clean is not None:
         clear_partitions(spark, clean_path, CLEAN_SCHEMA, "event_date", [d.isoformat() for d in emptied])
-    return MergeResult(len(touched), len(emptied), n_rejected)
+    return MergeResult(len(touched), len(emptied), n_rejected, touched)
 
 
 def current_quarantine(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:

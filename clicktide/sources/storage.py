@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# The folder of rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -78,10 +82,13 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def clear_partitions(
-    spark: SparkSession, path: str, schema: T.StructType, partition_col: str, values: list
+    spark: SparkSession, path: str, schema: T.StructType, partition_by: str | Sequence[str], values: Sequence
 ) -> None:
     """Empty the given partitions of a partitioned Parquet table at ``path``.
 
+    ``values`` are those of the partition column, or tuples of them for several;
+    None is the partition of NULL.
+
     Uses a temporary external catalog table and a static-partition
     ``INSERT OVERWRITE`` of no rows, which is how Spark replaces a partition
     with nothing; dropping the temporary table keeps the data.
@@ -91,20 +98,21 @@ def clear_partitions(
     if not values:
         return
     name = f"clicktide_clear_{uuid.uuid4().hex}"
-    data_cols = [f for f in schema.fields if f.name != partition_col]
-    part = schema[partition_col]
+    keys = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    data_cols = [f for f in schema.fields if f.name not in keys]
+    # As texts, partition values match the names of their folders, that of NULL included.
+    texts = [T.StructField(k, T.StringType()) for k in keys]
     spark.sql(
-        f"CREATE TABLE {name} ({_ddl(T.StructType(data_cols))}, `{partition_col}` {part.dataType.simpleString()}) "
-        f"USING parquet PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
+        f"CREATE TABLE {name} ({_ddl(T.StructType([*data_cols, *texts]))}) "
+        f"USING parquet PARTITIONED BY ({', '.join(f'`{k}`' for k in keys)}) LOCATION '{path}'"
     )
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        for v in values:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = '{v}') "
-                f"SELECT {cols} WHERE false"
-            )
+        for value in values:
+            parts = zip(keys, value if isinstance(value, tuple) else (value,))
+            spec = ", ".join(f"`{k}` = '{NULL_PARTITION if v is None else v}'" for k, v in parts)
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {cols} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
