@@ -13,11 +13,11 @@ from clicktide.llm.wordhash import blocks, text_bytes
 from clicktide.session import run_folder
 
 # Text handed to a function at once; a longer text comes alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def release_memory() -> None:
-    """Give freed memory back to the system; otherwise an idle Python worker keeps it from its executor."""
+    """Give freed memory back to the system; otherwise a Python worker keeps it from its executor."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
@@ -30,7 +30,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: i
         _, bounds = text_bytes(batch.column(column))
         for first, last in blocks(bounds, size):
             yield batch.slice(first, last - first)
-    release_memory()
+            release_memory()
 
 
 def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, size: int = SLICE_BYTES) -> DataFrame:

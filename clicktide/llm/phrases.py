@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.arrow import stored, text_slices, whole_text
+from clicktide.llm.arrow import release_memory, stored, text_slices, whole_text
 from clicktide.llm.wordhash import FOLDED_VALUES, SpanHasher, blocks, join_hashes, mix, text_bytes
 
 # Bytes that end a piece of text: . , ; : ! ? and line feed to carriage return. Phrases never cross them.
@@ -154,10 +154,10 @@ class Phrases:
 
 
 class Shard:
-    """The bidirectional index of one shard."""
+    """The part of a shard's index that phrases grow by."""
 
-    def __init__(self, keys: np.ndarray, previous: np.ndarray, following: np.ndarray):
-        self.keys, self.previous, self.following = keys, previous, following
+    def __init__(self, keys: np.ndarray, following: np.ndarray):
+        self.keys, self.following = keys, following
         n = len(following)
         self._steps = np.sort(following.astype(np.int64) * n + np.arange(n))
 
@@ -192,11 +192,13 @@ class Shard:
         return pa.array(self.keys[np.maximum(least, 1) - 1].view(np.int64), mask=(least != most) | (least == 0))
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, Shard]]:
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Shard]]:
+    """The indexes of all shards, each with its row."""
     for batch in batches:
         for row in range(batch.num_rows):
-            numbers = [np.frombuffer(batch[c][row].as_buffer(), dtype=t) for c, t in (("keys", np.uint64), ("previous", np.int32), ("following", np.int32))]
-            yield batch["lang"][row].as_py(), batch["words"][row].as_py(), Shard(*numbers)
+            keys = np.frombuffer(batch["keys"][row].as_buffer(), dtype=np.uint64)
+            yield batch.slice(row, 1), Shard(keys, np.frombuffer(batch["following"][row].as_buffer(), dtype=np.int32))
+            release_memory()
 
 
 def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -229,7 +231,7 @@ def _count(index: DataFrame, size: int, frequent: DataFrame | None) -> DataFrame
     shared = index.sparkSession.sparkContext.broadcast(_bitmap(frequent)) if frequent is not None else None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, shard in _shards(batches):
+        for _, shard in _shards(batches):
             if shared is None:
                 words = shard.single_words()
                 found = [words, shard.extend(words)]
@@ -239,7 +241,7 @@ def _count(index: DataFrame, size: int, frequent: DataFrame | None) -> DataFrame
                 keys = pa.array(shard.key(phrases.words).view(np.int64))
                 yield pa.RecordBatch.from_arrays([keys, pa.array(phrases.size)], ["key", "n"])
 
-    return index.select("lang", "keys", "words", "previous", "following").mapInArrow(count, COUNTS).groupBy("key").agg(F.sum("n").alias("n"))
+    return index.select("keys", "following").mapInArrow(count, COUNTS).groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _describe(index: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
@@ -247,8 +249,10 @@ def _describe(index: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
     shared = index.sparkSession.sparkContext.broadcast(_bitmap(frequent))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, text, shard in _shards(batches):
-            words, phrases = np.array(text.split(" "), dtype=object), shard.single_words()
+        for row, shard in _shards(batches):
+            lang, text, previous = (row[c][0] for c in ("lang", "words", "previous"))
+            previous = np.frombuffer(previous.as_buffer(), dtype=np.int32)
+            words, phrases = np.array(text.as_py().split(" "), dtype=object), shard.single_words()
             for size in range(2, longest + 1):
                 phrases = shard.extend(phrases.where(_has(shared.value, shard.key(phrases.words))))
                 keys = shard.key(phrases.words)
@@ -257,11 +261,11 @@ def _describe(index: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
                 cuts = np.column_stack([shard.key(part) for k in range(1, size) for part in (phrases.words[:, :k], phrases.words[:, k:])])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([lang] * len(keys), pa.string()),
+                        pa.array([lang.as_py()] * len(keys), pa.string()),
                         pa.array(keys.view(np.int64)),
                         pa.array([" ".join(row) for row in words[phrases.words]], pa.string()),
                         pa.array(phrases.size),
-                        shard.only_word(shard.previous, phrases.start, phrases.size) if len(keys) else pa.array([], pa.int64()),
+                        shard.only_word(previous, phrases.start, phrases.size) if len(keys) else pa.array([], pa.int64()),
                         shard.only_word(shard.following, phrases.mirror, phrases.size) if len(keys) else pa.array([], pa.int64()),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * cuts.shape[1], pa.int32()), pa.array(cuts.ravel().view(np.int64))),
                     ],
