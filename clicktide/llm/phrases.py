@@ -3,10 +3,11 @@
 Texts are indexed in shards of bounded size.  A shard's index is bidirectional:
 one Burrows-Wheeler transform tells the word before each sorted suffix, another
 the word behind each sorted, reversed prefix.  A phrase is a pair of intervals,
-one in each transform, and adding a word on the right narrows both.  Phrases
+one in each transform, and adding a word on either side narrows both.  Phrases
 grow word by word in all shards at once.  After every step their counts are
 added up over the shards, and only phrases that are frequent in the whole
-corpus grow further.
+corpus grow further.  A phrase knows the two phrases that it extends by a word,
+so scores follow from counts alone, and words are spelled out only at the end.
 """
 
 from __future__ import annotations
@@ -34,9 +35,8 @@ SHARD_BYTES = 4 << 20
 # spares work: a phrase that is let through by a shared bit is counted and then found to be rare.
 BITMAP_BITS = 27
 
-INDEX = "lang string, n_words long, keys binary, words string, previous binary, following binary"
-COUNTS = "key long, n long"
-FOUND = "lang string, key long, phrase string, n long, before long, behind long, cuts array<long>"
+INDEX = "lang string, language long, n_words long, keys binary, words string, previous binary, following binary"
+COUNTS = "key long, head long, tail long, n long"
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -111,9 +111,10 @@ def _index(lang: str, texts: pa.Array) -> pa.RecordBatch | None:
         beside = line[suffix_order(line) - 1] - pieces
         columns.append(np.maximum(beside, 0).astype(np.int32).tobytes())
     seed = np.frombuffer(hashlib.blake2b(lang.encode(), digest_size=8).digest(), dtype=np.uint64)
-    values = ([lang], [len(starts)], [mix(keys ^ seed).tobytes()], [words], columns[:1], columns[1:])
-    types = (pa.string(), pa.int64(), pa.binary(), pa.string(), pa.binary(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], ["lang", "n_words", "keys", "words", "previous", "following"])
+    values = ([lang], seed.view(np.int64), [len(starts)], [mix(keys ^ seed).tobytes()], [words], columns[:1], columns[1:])
+    types = (pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.string(), pa.binary(), pa.binary())
+    names = ["lang", "language", "n_words", "keys", "words", "previous", "following"]
+    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names)
 
 
 def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,52 +155,38 @@ class Phrases:
 
 
 class Shard:
-    """The part of a shard's index that phrases grow by."""
+    """The part of a shard's index that phrases grow by; without ``previous`` they grow on the right only."""
 
-    def __init__(self, keys: np.ndarray, following: np.ndarray):
-        self.keys, self.following = keys, following
-        n = len(following)
-        self._steps = np.sort(following.astype(np.int64) * n + np.arange(n))
+    def __init__(self, keys: np.ndarray, following: np.ndarray, previous: np.ndarray | None = None):
+        self.keys, self.following, self.previous = keys, following, previous
 
     def single_words(self) -> Phrases:
         counts = np.bincount(self.following, minlength=len(self.keys) + 1)
         start = np.cumsum(counts)[:-1]
         return Phrases(np.arange(len(self.keys))[:, None], start, start, counts[1:])
 
-    def extend(self, phrases: Phrases) -> Phrases:
-        """All phrases with one more word on the right."""
+    def extend(self, phrases: Phrases, left: bool = False) -> Phrases:
+        """All phrases with one more word on the right, or on the left."""
+        beside, near, far = (self.previous, phrases.start, phrases.mirror) if left else (self.following, phrases.mirror, phrases.start)
         wide, offset = len(self.keys) + 1, np.cumsum(phrases.size) - phrases.size
-        rows = np.arange(int(phrases.size.sum())) + np.repeat(phrases.mirror - offset, phrases.size)
-        grown = np.repeat(np.arange(len(phrases.size)), phrases.size) * wide + self.following[rows]
+        rows = np.arange(int(phrases.size.sum())) + np.repeat(near - offset, phrases.size)
+        grown = np.repeat(np.arange(len(phrases.size)), phrases.size) * wide + beside[rows]
         grown, size = np.unique(grown, return_counts=True)
         parent, word = np.divmod(grown, wide)
-        # The suffixes of a phrase are sorted by the next word, so smaller words come first.
-        start = phrases.start[parent] + np.cumsum(size) - size - offset[parent]
+        # In the other transform the phrase's rows are sorted by the new word, so smaller words come first.
+        far = far[parent] + np.cumsum(size) - size - offset[parent]
         inside = word > 0
-        parent, word = parent[inside], word[inside]
-        mirror = np.searchsorted(self._steps, word * len(self.following) + phrases.mirror[parent])
-        return Phrases(np.column_stack([phrases.words[parent], word - 1]), start[inside], mirror, size[inside])
+        parent, word, far, size = parent[inside], word[inside], far[inside], size[inside]
+        steps = np.sort(beside.astype(np.int64) * len(beside) + np.arange(len(beside)))
+        near = np.searchsorted(steps, word * len(beside) + near[parent])
+        if left:
+            return Phrases(np.column_stack([word - 1, phrases.words[parent]]), near, far, size)
+        return Phrases(np.column_stack([phrases.words[parent], word - 1]), far, near, size)
 
     def key(self, words: np.ndarray) -> np.ndarray:
         """Hash of each row of word numbers, the same in all shards."""
         return join_hashes(*[self.keys[column] for column in words.T]) if len(words) else np.zeros(0, dtype=np.uint64)
 
-    def only_word(self, beside: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
-        """Key of the word that stands beside every occurrence; NULL if there are several or a piece ends."""
-        edges = np.column_stack([start, start + size]).ravel()
-        padded = np.append(beside, 0)
-        least, most = np.minimum.reduceat(padded, edges)[::2], np.maximum.reduceat(padded, edges)[::2]
-        return pa.array(self.keys[np.maximum(least, 1) - 1].view(np.int64), mask=(least != most) | (least == 0))
-
-
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Shard]]:
-    """The indexes of all shards, each with its row."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            keys = np.frombuffer(batch["keys"][row].as_buffer(), dtype=np.uint64)
-            yield batch.slice(row, 1), Shard(keys, np.frombuffer(batch["following"][row].as_buffer(), dtype=np.int32))
-            release_memory()
-
 
 def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     bit = keys >> np.uint64(64 - BITMAP_BITS)
@@ -219,63 +206,85 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
 def _frequent_phrases(shard: Shard, bitmap: np.ndarray, size: int) -> Phrases:
     """Phrases of ``size`` words in a shard of which all shorter parts are frequent."""
     phrases = shard.single_words()
-    for length in range(2, size + 1):
+    for length in range(1, size):
         phrases = phrases.where(_has(bitmap, shard.key(phrases.words)))
-        phrases = shard.extend(phrases)
-        phrases = phrases.where(_has(bitmap, shard.key(phrases.words[:, 1:])))
-    return phrases
+        phrases = shard.extend(phrases, left=length == size - 1)
+    return phrases.where(_has(bitmap, shard.key(phrases.words[:, :-1])))
 
 
 def _count(index: DataFrame, size: int, frequent: DataFrame | None) -> DataFrame:
-    """``key`` and ``n`` of phrases of ``size`` words; without ``frequent``, of all words and pairs."""
+    """Phrases of ``size`` words and their counts ``n``; without ``frequent``, all words and pairs.
+
+    ``head`` and ``tail`` are the keys of the phrase without its last and its
+    first word.  A single word has the key of its language as ``head``.
+    """
     shared = index.sparkSession.sparkContext.broadcast(_bitmap(frequent)) if frequent is not None else None
+    sides = ["following"] if frequent is None else ["following", "previous"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, shard in _shards(batches):
-            if shared is None:
-                words = shard.single_words()
-                found = [words, shard.extend(words)]
-            else:
-                found = [_frequent_phrases(shard, shared.value, size)]
-            for phrases in found:
-                keys = pa.array(shard.key(phrases.words).view(np.int64))
-                yield pa.RecordBatch.from_arrays([keys, pa.array(phrases.size)], ["key", "n"])
-
-    return index.select("keys", "following").mapInArrow(count, COUNTS).groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _describe(index: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
-    """Frequent phrases of each shard: text, count, the only word on either side, and the keys of both parts of every cut."""
-    shared = index.sparkSession.sparkContext.broadcast(_bitmap(frequent))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, shard in _shards(batches):
-            lang, text, previous = (row[c][0] for c in ("lang", "words", "previous"))
-            previous = np.frombuffer(previous.as_buffer(), dtype=np.int32)
-            words, phrases = np.array(text.as_py().split(" "), dtype=object), shard.single_words()
-            for size in range(2, longest + 1):
-                phrases = shard.extend(phrases.where(_has(shared.value, shard.key(phrases.words))))
-                keys = shard.key(phrases.words)
-                chosen = _has(shared.value, keys)
-                phrases, keys = phrases.where(chosen), keys[chosen]
-                cuts = np.column_stack([shard.key(part) for k in range(1, size) for part in (phrases.words[:, :k], phrases.words[:, k:])])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang.as_py()] * len(keys), pa.string()),
-                        pa.array(keys.view(np.int64)),
-                        pa.array([" ".join(row) for row in words[phrases.words]], pa.string()),
-                        pa.array(phrases.size),
-                        shard.only_word(previous, phrases.start, phrases.size) if len(keys) else pa.array([], pa.int64()),
-                        shard.only_word(shard.following, phrases.mirror, phrases.size) if len(keys) else pa.array([], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * cuts.shape[1], pa.int32()), pa.array(cuts.ravel().view(np.int64))),
-                    ],
-                    ["lang", "key", "phrase", "n", "before", "behind", "cuts"],
-                )
-
-    return index.select("lang", "keys", "words", "previous", "following").mapInArrow(describe, FOUND)
-
-
-def collocations(docs: DataFrame, longest: int = 5, least: int = 100) -> DataFrame:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                keys = np.frombuffer(batch["keys"][row].as_buffer(), dtype=np.uint64)
+                shard = Shard(keys, *[np.frombuffer(batch[side][row].as_buffer(), dtype=np.int32) for side in sides])
+                if shared is None:
+                    words = shard.single_words()
+                    language = pa.array(np.full(len(keys), batch["language"][row].as_py()))
+                    columns = [pa.array(shard.key(words.words).view(np.int64)), language, pa.nulls(len(keys), pa.int64()), pa.array(words.size)]
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "head", "tail", "n"])
+                    phrases = shard.extend(words)
+                else:
+                    phrases = _frequent_phrases(shard, shared.value, size)
+                parts = (phrases.words, phrases.words[:, :-1], phrases.words[:, 1:])
+                columns = [pa.array(shard.key(part).view(np.int64)) for part in parts]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(phrases.size)], ["key", "head", "tail", "n"])
+                release_memory()
+
+    counted = index.select("language", "keys", *sides).mapInArrow(count, COUNTS)
+    return counted.groupBy("key", "head", "tail").agg(F.sum("n").alias("n"))
+
+
+def _join_parts(longer: DataFrame, parts: DataFrame) -> DataFrame:
+    """Phrases with their words and the counts of both parts of every cut, from the phrases one word shorter."""
+    heads = parts.select(F.col("key").alias("head"), "language", F.struct("words", "n", "lefts").alias("h"))
+    tails = parts.select(F.col("key").alias("tail"), F.struct("words", "n", "rights").alias("t"))
+    return longer.join(heads, "head").join(tails, "tail").select(
+        "key",
+        "head",
+        "tail",
+        "language",
+        "n",
+        F.concat("h.words", F.slice("t.words", -1, 1)).alias("words"),
+        F.concat("h.lefts", F.array("h.n")).alias("lefts"),
+        F.concat(F.array("t.n"), "t.rights").alias("rights"),
+    )
+
+
+def _outermost(phrases: DataFrame, longer: DataFrame) -> DataFrame:
+    """Phrases that also occur outside of every phrase that is a word longer."""
+    around = longer.select("head", "n").union(longer.select("tail", "n")).toDF("key", "around")
+    around = around.groupBy("key").agg(F.max("around").alias("around"))
+    return phrases.join(around, "key", "left").where(F.col("around").isNull() | (F.col("around") < F.col("n"))).drop("around")
+
+
+def _spelled(index: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``key`` and text of phrases whose ``words`` are keys."""
+    places = phrases.select("key", F.posexplode("words").alias("place", "word"))
+    shared = index.sparkSession.sparkContext.broadcast(_bitmap(places.select(F.col("word").alias("key"))))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                keys = join_hashes(np.frombuffer(batch["keys"][row].as_buffer(), dtype=np.uint64))
+                wanted = np.flatnonzero(_has(shared.value, keys))
+                words = batch["words"][row].as_py().split(" ")
+                yield pa.RecordBatch.from_arrays([pa.array(keys[wanted].view(np.int64)), pa.array([words[i] for i in wanted], pa.string())], ["word", "text"])
+
+    words = index.select("keys", "words").mapInArrow(spell, "word long, text string").dropDuplicates(["word"])
+    spelled = places.join(words, "word").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("words"))
+    return spelled.select("key", F.array_join("words.text", " ").alias("phrase"))
+
+
+def collocations(docs: DataFrame, longest: int = 5, least: int = 100, best: int | None = None) -> DataFrame:
     """Phrases of 2 to ``longest`` words that occur at least ``least`` times, with their scores.
 
     Takes ``lang`` (NULL: ``und``) and ``text`` (NULL: empty); repeated rows
@@ -285,33 +294,37 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100) -> DataFra
     ``l`` and ``r`` times scores ``floor(1000 * a * n / (l * r))``, taking the
     cut with the least score, and the first such cut.  A phrase that always
     stands inside the same phrase of at most ``longest`` words is left out.
+    With ``best``, only that many phrases of each language are returned, those
+    with the highest score and then count, and all that tie with the last.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole_text())
     index = stored(texts.mapInArrow(_index_shards, INDEX), "phrase_index", compression="zstd")
-    frequent = stored(_count(index, 2, None).where(F.col("n") >= least), "frequent_words_and_pairs")
+    counted = stored(_count(index, 2, None).where(F.col("n") >= least), "frequent_words_and_pairs")
+    nothing = F.array().cast("array<long>")
+    words = counted.where(F.col("tail").isNull())
+    words = words.select("key", F.col("head").alias("language"), "n", F.array("key").alias("words"), nothing.alias("lefts"), nothing.alias("rights"))
+    phrases = stored(_join_parts(counted.where(F.col("tail").isNotNull()), words), "frequent_phrases_of_2")
+    frequent, found = counted.select("key"), None
     for size in range(3, longest + 1):
-        frequent = frequent.union(stored(_count(index, size, frequent).where(F.col("n") >= least), f"frequent_phrases_of_{size}"))
-
-    def always(side: str) -> F.Column:
-        return (F.count(side) == F.count(F.lit(1))) & (F.min(side) == F.max(side))
-
-    found = _describe(index, longest, frequent).groupBy("lang", "key").agg(
-        F.sum("n").alias("a"),
-        F.any_value("phrase").alias("phrase"),
-        F.any_value("cuts").alias("cuts"),
-        F.coalesce(always("before") | always("behind"), F.lit(False)).alias("inside"),
-    )
-    found = found.where((F.col("a") >= least) & (~F.col("inside") | (F.size("cuts") == 2 * longest - 2)))
-    cuts = found.select("lang", "phrase", "a", "cuts", F.explode(F.expr("sequence(1, int(size(cuts) / 2))")).alias("k"))
-    cuts = cuts.select("lang", "phrase", "a", "k", F.expr("cuts[2 * k - 2]").alias("left"), F.expr("cuts[2 * k - 1]").alias("right"))
-    for side, count in (("left", "l"), ("right", "r")):
-        cuts = cuts.join(frequent.select(F.col("key").alias(side), F.col("n").alias(count)), side)
-    totals = index.groupBy("lang").agg(F.sum("n_words").alias("n"))
+        longer = _count(index, size, frequent).where(F.col("n") >= least)
+        longer = stored(_join_parts(longer, phrases), f"frequent_phrases_of_{size}")
+        outermost = _outermost(phrases, longer)
+        found = outermost if found is None else found.union(outermost)
+        frequent, phrases = frequent.union(longer.select("key")), longer
+    found = phrases if found is None else found.union(phrases)
+
+    totals = index.groupBy("language", "lang").agg(F.sum("n_words").alias("total"))
     # Products of counts can pass 64 bits; whole decimals are exact.
-    score = F.expr("(cast(1000 as decimal(38, 0)) * a * n) div (cast(l as decimal(38, 0)) * r)").alias("score")
-    scored = cuts.join(totals, "lang").select("lang", "phrase", "a", "l", "r", "n", "k", score)
-    least_cut = F.min_by(F.struct("score", "l", "r", "n"), F.struct("score", "k")).alias("best")
-    return scored.groupBy("lang", "phrase", "a").agg(least_cut).select("lang", "phrase", "a", "best.l", "best.r", "best.n", "best.score")
+    cut = """array_min(transform(sequence(1, size(lefts)), k -> struct(
+        (cast(1000 as decimal(38, 0)) * n * total) div (cast(lefts[k - 1] as decimal(38, 0)) * rights[k - 1]) as score,
+        k as k, lefts[k - 1] as l, rights[k - 1] as r)))"""
+    scored = found.join(totals, "language").withColumn("cut", F.expr(cut))
+    scored = scored.select("key", "words", "lang", F.col("n").alias("a"), "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
+    if best is not None:
+        place = F.rank().over(Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc()))
+        scored = scored.withColumn("place", place).where(F.col("place") <= best)
+    scored = stored(scored, "scored_phrases")
+    return scored.join(_spelled(index, scored), "key").select("lang", "phrase", "a", "l", "r", "n", "score")
 
 
 def best_collocations(phrases: DataFrame, k: int = 2000) -> DataFrame:

@@ -133,7 +133,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words most often occur together rather than apart."""
-    found = phrases.collocations(read_table(spark, folder, "documents"), longest=5, least=100)
+    found = phrases.collocations(read_table(spark, folder, "documents"), longest=5, least=100, best=2000)
     return phrases.best_collocations(found, 2000).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 

@@ -60,6 +60,15 @@ def test_phrases_equal_a_count_of_all_phrases(docs, rows, monkeypatch, longest,
     assert {tuple(row) for row in found.collect()} == _expected_phrases(rows, longest, least)
 
 
+def test_only_the_best_phrases_are_spelled_out_with_all_ties(docs, rows):
+    expected = defaultdict(list)
+    for row in _expected_phrases(rows, 5, 4):
+        expected[row[0]].append((-row[6], -row[2], row))
+    best = {row for group in expected.values() for *place, row in group if place <= list(sorted(group)[min(7, len(group)) - 1][:2])}
+    assert {tuple(row) for row in phrases.collocations(docs, 5, 4, best=7).collect()} == best
+    assert len(best) < len(_expected_phrases(rows, 5, 4))
+
+
 def test_best_phrases_break_ties_by_count_and_text(spark):
     table = [("en", "b b", 2, 9), ("en", "a b", 2, 9), ("en", "é b", 3, 9), ("en", "c c", 9, 8), ("de", "c c", 9, 8)]
     best = phrases.best_collocations(spark.createDataFrame(table, "lang string, phrase string, a long, score long"), 3)
