@@ -65,6 +65,16 @@ def dimensions(normalized: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def missing_members(events: DataFrame, dim: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Distinct keys of ``events`` that the dimension lacks, each with its number of ``events``.
+
+    Events are counted by key before the join, so a frequent key is one row there.
+    """
+    counts = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("events"))
+    stored = dim.select(*[F.col(k).alias(f"_d_{k}") for k in keys])
+    return counts.join(stored, [counts[k].eqNullSafe(stored[f"_d_{k}"]) for k in keys], "left_anti")
+
+
 def _null_safe_left_join(left: DataFrame, dim: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Left join on natural keys where NULL matches NULL (a NULL key is a dimension value)."""
     renamed = dim.select(*[F.col(c).alias(f"_d_{c}") for c in dim.columns])

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.model import NORMALIZED_SCHEMA
+from clicktide.model import NORMALIZED_COLUMNS, NORMALIZED_SCHEMA
 from clicktide.operators import shape
+from clicktide.operators.pseudonyms import pseudonymize
 from clicktide.plans.sqlparts import FLAT_SELECT_SQL, PARSED_EVENT_LOG_CTE, PROPS_SELECT_SQL
 from clicktide.session import run_folder
 from clicktide.sources.storage import read_layer, write_table
-from clicktide.sources.tables import event_log
+from clicktide.sources.tables import event_log, normalized_events
 
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +47,21 @@ def normalize_clean_events(spark: SparkSession, data_dir: str, out_dir: str | No
 
 NORMALIZE_CLEAN_EVENTS_SQL = f"""WITH {PARSED_EVENT_LOG_CTE}
 SELECT {FLAT_SELECT_SQL}, {PROPS_SELECT_SQL} FROM parsed"""
+
+
+SECRET_SETTING = "spark.clicktide.pseudonyms.secret"
+
+
+def pseudonymize_events(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Events for analysts: keys in place of event, user and session ids, and no IP address.
+
+    Copies made with the same secret can be joined.  Without an argument the
+    secret comes from the session setting ``spark.clicktide.pseudonyms.secret``;
+    if that is unset too, a random one holds until the session ends.
+    """
+    secret = secret or spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        secret = secrets.token_hex(32)
+        spark.conf.set(SECRET_SETTING, secret)
+    events = normalized_events(spark, data_dir).select(*[c for c in NORMALIZED_COLUMNS if c != "geo_ip"])
+    return pseudonymize(events, secret, {"event_id": "event_key", "user_id": "user_key", "session_id": "session_key"})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.operators.sampling import sample_size, stratified_sample
+from clicktide.operators.sketches import daily_user_summaries, users_of_ranges
 from clicktide.plans import insight
 from clicktide.sources.tables import normalized_events
 from tests.compare import duck
@@ -29,6 +31,28 @@ def test_approx_dau_within_five_percent(spark, data_dir):
         assert abs(got[d] - n) <= 0.05 * n
 
 
+def test_users_of_any_range_within_five_percent(spark, data_dir):
+    got = {(r.from_date, r.to_date): r.users_estimate for r in insight.active_users_any_range(spark, data_dir).collect()}
+    _, rows = duck(
+        data_dir,
+        """WITH d AS (SELECT DISTINCT event_date FROM normalized_events), u AS (SELECT DISTINCT event_date, user_id FROM normalized_events)
+        SELECT a.event_date, b.event_date, count(DISTINCT u.user_id)
+        FROM d a JOIN d b ON a.event_date <= b.event_date JOIN u ON u.event_date BETWEEN a.event_date AND b.event_date GROUP BY 1, 2""",
+    )
+    assert got.keys() == {(a, b) for a, b, _ in rows}
+    assert all(abs(got[a, b] - n) <= 0.05 * n for a, b, n in rows)
+
+
+def test_user_summaries_ignore_order_and_repetition(spark):
+    users = spark.range(50_000).select(F.lit("2026-03-01").cast("date").alias("event_date"), F.concat(F.lit("u"), "id").alias("user_id"), "id")
+    tables = [users.orderBy("id").coalesce(1), users.orderBy(F.desc("id")).coalesce(1), users.union(users).repartition(5)]
+    assert len({bytes(daily_user_summaries(table).first().users) for table in tables}) == 1
+    odd = spark.createDataFrame([(dt.date(2026, 3, d), u) for d, u in [(1, ""), (1, None), (1, "a"), (3, "a"), (4, None)]], "event_date date, user_id string")
+    found = {(r.from_date.day, r.to_date.day): r.users_estimate for r in users_of_ranges(daily_user_summaries(odd)).collect()}
+    assert found == {(1, 1): 2, (1, 3): 2, (1, 4): 2, (3, 3): 1, (3, 4): 1, (4, 4): 0}
+    assert users_of_ranges(daily_user_summaries(odd.limit(0))).count() == 0
+
+
 def test_amount_quantiles_rank_error(spark, data_dir):
     res = insight.approx_amount_quantiles(spark, data_dir).collect()
     _, rows = duck(

@@ -23,6 +23,7 @@ CASES = {
     "dim_geo": (star.dim_geo, star.DIM_GEO_SQL),
     "dim_time": (star.dim_time, star.DIM_TIME_SQL),
     "build_star_schema": (star.build_star_schema, star.BUILD_STAR_SCHEMA_SQL),
+    "load_events_into_star": (star.load_events_into_star, star.LOAD_EVENTS_INTO_STAR_SQL),
     "parse_event_time": (quality.parse_event_time, quality.PARSE_EVENT_TIME_SQL),
     "quarantine_reasons": (quality.quarantine_reasons, quality.QUARANTINE_REASONS_SQL),
     "events_quarantined": (quality.events_quarantined, quality.EVENTS_QUARANTINED_SQL),
