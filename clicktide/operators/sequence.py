@@ -154,3 +154,31 @@ def ordered_scan(
     drop = [c for c in joined.columns if c.startswith("_l")]
     drop += [c for c in keep if c not in keys and c in joined.columns]
     return joined.withColumns(out).drop(*drop)
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Column]) -> DataFrame:
+    """Add running and whole sums per key, computed without a per-key task.
+
+    For each name in ``values``: ``_sum_<name>``, the sum over the key's rows up to
+    and including this one in ``order``, and ``_all_<name>``, that over all its
+    rows.  ``_key_start`` and ``_key_end`` are the least and greatest value of the
+    first order column.  Rows are cut into segments as in ``ordered_scan``.
+    """
+    part = [*keys, "_seg"]
+    up_to = Window.partitionBy(*part).orderBy(*[F.col(o).asc_nulls_first() for o in order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged = df.withColumn("_seg", _segment(df, order[0])).withColumns({f"_v_{name}": value.cast("long") for name, value in values.items()})
+    sums = [F.sum(f"_v_{name}").alias(f"_v_{name}") for name in values]
+    summary = staged.groupBy(*part).agg(*sums, F.min(order[0]).alias("_low"), F.max(order[0]).alias("_high"))
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
+        *[F.col(c).alias(f"_c{c}") for c in part],
+        *[F.coalesce(F.sum(f"_v_{name}").over(before), F.lit(0)).alias(f"_before_{name}") for name in values],
+        *[F.sum(f"_v_{name}").over(whole).alias(f"_all_{name}") for name in values],
+        F.min("_low").over(whole).alias("_key_start"),
+        F.max("_high").over(whole).alias("_key_end"),
+    )
+    local = staged.withColumns({f"_sum_{name}": F.coalesce(F.sum(f"_v_{name}").over(up_to), F.lit(0)) for name in values})
+    joined = local.join(carried, [local[c].eqNullSafe(carried[f"_c{c}"]) for c in part])
+    running = {f"_sum_{name}": F.col(f"_sum_{name}") + F.col(f"_before_{name}") for name in values}
+    return joined.withColumns(running).drop("_seg", *[f"_c{c}" for c in part], *[f"{kind}_{name}" for kind in ("_v", "_before") for name in values])

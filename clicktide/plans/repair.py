@@ -27,7 +27,7 @@ from clicktide.sources.swap import finish_replacements, replace_partitions
 from clicktide.sources.tables import event_log
 
 
-def _replace(before: DataFrame, after: DataFrame, path: str, keys: Sequence[str], log: str) -> None:
+def replace_rows(before: DataFrame, after: DataFrame, path: str, keys: Sequence[str], log: str) -> None:
     """Replace the partitions that hold rows of ``before`` with the rows of ``after``."""
     had, has = ({tuple(row) for row in df.select(*keys).distinct().collect()} for df in (before, after))
     replace_partitions(after, path, keys, log, emptied=sorted(had - has, key=str))
@@ -42,7 +42,7 @@ def _change_clean(spark: SparkSession, warehouse: str, ids: DataFrame, added: Da
         note_dates(spark, warehouse, uuid.uuid4().hex, dates)
         rows = clean.where(F.col("event_date").isin(dates))
         kept = rows.join(ids, "event_id", "left_anti").select(*CLEAN_COLUMNS).unionByName(added.select(*CLEAN_COLUMNS))
-        _replace(rows, kept, f"{warehouse}/clean", ["event_date"], f"{warehouse}/swap")
+        replace_rows(rows, kept, f"{warehouse}/clean", ["event_date"], f"{warehouse}/swap")
 
 
 # ---------------------------------------------------------------- replay
@@ -77,7 +77,7 @@ def replay(spark: SparkSession, bronze: DataFrame, warehouse: str) -> DataFrame:
     runs = [row.run for row in quarantine.join(ids, "event_id", "left_semi").select("run").distinct().collect()]
     if runs:
         rows = quarantine.where(F.col("run").isin(runs))
-        _replace(rows, rows.join(ids, "event_id", "left_anti").select(*quarantine.columns), f"{warehouse}/quarantine", ["run"], f"{warehouse}/swap")
+        replace_rows(rows, rows.join(ids, "event_id", "left_anti").select(*quarantine.columns), f"{warehouse}/quarantine", ["run"], f"{warehouse}/swap")
     finish_changes(spark, warehouse)
     return recovered
 
@@ -118,7 +118,7 @@ def erase_users(spark: SparkSession, warehouse: str, users: Sequence[str]) -> No
             continue
         same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
         parts = gone.select(*[F.col(key).alias(f"_{key}") for key in keys])
-        _replace(gone, kept.join(parts, same, "left_semi"), f"{warehouse}/{name}", keys, swap)
+        replace_rows(gone, kept.join(parts, same, "left_semi"), f"{warehouse}/{name}", keys, swap)
 
 
 def erase_user_data(spark: SparkSession, data_dir: str, out_dir: str | None = None, users: Sequence[str] = ("user_0",)) -> DataFrame:

@@ -28,3 +28,7 @@ def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingested_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ingested_files")
+
+
+def visit_events(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "visit_events")
