@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clicktide.model import EVENT_TYPES
 from clicktide.operators.sequence import running_totals
-from clicktide.session import ensure_checkpoint_dir
+from clicktide.session import ensure_checkpoint_dir, run_folder
 
 SESSION = ("session_id", "user_id")
 CATEGORICAL = ("event_type", "page")
@@ -62,5 +62,9 @@ def purchase_outlook(events: DataFrame, held_from: dt.datetime) -> DataFrame:
         VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_is" for c in CATEGORICAL]], outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.001),
     ]
-    scored = Pipeline(stages=stages).fit(known).transform(described)
+    # A fitted model holds its training summary and with it the session, which can't be sent to
+    # executors once it has observed a query.  A saved one holds only what scoring needs.
+    saved = f"{run_folder(events.sparkSession, 'outlook')}/model"
+    Pipeline(stages=stages).fit(known).save(saved)
+    scored = PipelineModel.load(saved).transform(described)
     return scored.select(*result, vector_to_array("probability")[1].alias("score"))

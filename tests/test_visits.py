@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from clicktide.operators import outlook, paths, segments
@@ -136,3 +137,13 @@ def test_outlook_does_not_look_ahead(spark, sf001):
     assert outlook.purchase_outlook(events.limit(0), cut).isEmpty()
     nothing_known = outlook.purchase_outlook(events, dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc))
     assert {r.score for r in nothing_known.collect()} == {0.5}
+
+
+def test_outlook_in_a_session_that_observes_a_query(spark):
+    start = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
+    schema = "session_id string, user_id string, event_id string, event_ts_ts timestamp, event_type string, page string"
+    visits = [(f"s{s}", "u", f"{s}-{i}", start, "purchase" if i == 2 and s % 2 else "click", "home") for s in range(8) for i in range(3)]
+    observed = spark.range(3).observe(Observation("waiting"), F.count(F.lit(1)).alias("rows"))
+    result = outlook.purchase_outlook(spark.createDataFrame(visits, schema), insight.OUTLOOK_HELD_FROM).collect()
+    assert len(result) == len(visits) and all(0 <= row.score <= 1 for row in result)
+    assert observed.count() == 3
