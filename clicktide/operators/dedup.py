@@ -46,16 +46,10 @@ TIE_BREAK_FIELDS = (
     "session_id",
     "event_type",
     "page",
-    "device.device_type",
-    "device.os",
-    "device.browser",
-    "geo.country",
-    "geo.region",
-    "geo.city",
-    "geo.ip",
-    "user_props.plan",
-    "user_props.signup_date",
-    "user_props.referral_source",
+    # Structs compare field by field. Named whole, they need no columns of their own for the sort.
+    "device",
+    "geo",
+    "user_props",
 )
 
 
@@ -67,8 +61,8 @@ def _version_order(df: DataFrame, key: str, version: tuple[str, ...]) -> list[Co
     """
     order = [F.col(c).desc_nulls_last() for c in version]
     top = set(df.columns)
-    order += [F.col(c).desc_nulls_last() for c in TIE_BREAK_FIELDS if c.split(".")[0] in top]
-    covered = {key, *version, *(c.split(".")[0] for c in TIE_BREAK_FIELDS)}
+    order += [F.col(c).desc_nulls_last() for c in TIE_BREAK_FIELDS if c in top]
+    covered = {key, *version, *TIE_BREAK_FIELDS}
     for field in df.schema.fields:
         if field.name in covered and not isinstance(field.dataType, T.MapType):
             continue

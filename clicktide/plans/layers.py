@@ -221,7 +221,7 @@ def run_silver(spark: SparkSession, bronze: DataFrame, silver_dir: str) -> Clean
         {
             "props": lambda: write_table(shape.extract_properties(clean), f"{silver_dir}/props"),
             "normalized": lambda: write_table(
-                shape.normalize_events(clean), f"{silver_dir}/normalized", partition_by=("event_date",)
+                shape.normalize_events(clean), f"{silver_dir}/normalized", partition_by=("event_date",), balanced=False
             ),
         }
     )
@@ -265,7 +265,7 @@ def run_layers(
         bronze = event_log_as_bronze(existing_bronze).unionByName(bronze)
     run_silver(spark, bronze, f"{warehouse}/silver")
     normalized = read_normalized(spark, f"{warehouse}/silver/normalized")
-    write_star(normalized, f"{warehouse}/gold")
+    write_star(normalized, f"{warehouse}/gold", balanced=False)
     fact = spark.read.parquet(f"{warehouse}/gold/fact_events")
     write_metrics(spark, fact, f"{warehouse}/metrics")
     return spark.read.schema("event_date date, dau bigint").parquet(f"{warehouse}/metrics/dau")

@@ -53,14 +53,17 @@ FACT_SCHEMA = T.StructType(
 )
 
 
-def write_star(normalized: DataFrame, out_dir: str) -> None:
-    """Replace the four dimensions and the fact (partitioned by event date), as concurrent jobs."""
+def write_star(normalized: DataFrame, out_dir: str, balanced: bool = True) -> None:
+    """Replace the four dimensions and the fact (partitioned by event date), as concurrent jobs.
+
+    Pass ``balanced=False`` if ``normalized`` is read from a table with the same partitions.
+    """
     tasks = {
         name: (lambda f=frame, n=name: write_table(f, f"{out_dir}/{n}"))
         for name, frame in star.dimensions(normalized).items()
     }
     tasks["fact_events"] = lambda: write_table(
-        star.fact_events(normalized), f"{out_dir}/fact_events", partition_by=("event_date",)
+        star.fact_events(normalized), f"{out_dir}/fact_events", partition_by=("event_date",), balanced=balanced
     )
     run_concurrently(tasks)
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from clicktide.operators import metrics as m
 from clicktide.operators import star
+from clicktide.operators.dedup import latest_per_event
 from clicktide.plans import layers, metrics, star as star_jobs
-from clicktide.sources.layout import read_clean, read_quarantine
+from clicktide.sources.layout import read_clean, read_normalized, read_quarantine
 from clicktide.sources.tables import event_log, normalized_events
 
 
@@ -78,3 +81,21 @@ def test_backfill_touches_only_late_dates(spark, sf001, tmp_path):
     for d, n in table.items():
         assert n == (full[d] if d in touched else old[d])
     assert isinstance(BACKFILL_CUT, dt.datetime)
+
+
+def test_tables_with_the_same_partitions_are_copied_without_a_shuffle(spark, sf0001, tmp_path, monkeypatch):
+    shuffled = []
+    hint = type(spark.range(1)).hint
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda df, name, *keys: shuffled.append(set(df.columns)) or hint(df, name, *keys))
+    layers.run_silver(spark, event_log(spark, sf0001), f"{tmp_path}/silver")
+    normalized = read_normalized(spark, f"{tmp_path}/silver/normalized")
+    star_jobs.write_star(normalized, f"{tmp_path}/gold", balanced=False)
+    # Only the clean table and the quarantine are put together by partition.
+    assert len(shuffled) == 2 and all("device" in columns for columns in shuffled)
+    assert spark.read.parquet(f"{tmp_path}/gold/fact_events").count() == normalized.count() > 0
+
+
+def test_copies_are_compared_without_columns_for_each_field(spark, sf0001):
+    plan = latest_per_event(event_log(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    # Only the sorted entries of the map need a column of their own.
+    assert len(set(re.findall(r" AS (_w\d+)#", plan))) == 1
