@@ -53,6 +53,15 @@ def similar_products(bought: DataFrame, circle: int = CIRCLE, neighbours: int =
     return top_k_per(similar, "product_id", [F.col("similarity").desc(), "similar_id"], neighbours).drop("rank")
 
 
+def beside_bought(bought: DataFrame, similar: DataFrame) -> DataFrame:
+    """Every purchase with each product similar to the bought one.
+
+    This is far more than either table holds, so their small size must not put it all into few tasks.
+    """
+    tasks = int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return bought.repartition(tasks, "product_id").join(similar.repartition(tasks, "product_id", "similar_id"), "product_id")
+
+
 def recommend_products(events: DataFrame, k: int = 10, circle: int = CIRCLE, neighbours: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` best products for every buyer that they haven't bought, or all of them if fewer remain.
 
@@ -61,7 +70,7 @@ def recommend_products(events: DataFrame, k: int = 10, circle: int = CIRCLE, nei
     """
     bought = baskets(events).checkpoint()
     similar = similar_products(bought, circle, neighbours)
-    liked = bought.join(similar, "product_id").groupBy("user_id", F.col("similar_id").alias("product_id")).agg((F.sum("similarity") + 1).alias("score"))
+    liked = beside_bought(bought, similar).groupBy("user_id", F.col("similar_id").alias("product_id")).agg((F.sum("similarity") + 1).alias("score"))
     # Among the most popular products, as many as a buyer has bought and k more, at least k are new to them.
     popular = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")).checkpoint()
     place = _places(popular)

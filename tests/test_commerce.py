@@ -97,3 +97,11 @@ def test_times_without_seconds(spark):
 def test_propensity_of_an_empty_table(spark, sf0001, tmp_path):
     events = spark.read.parquet(f"{sf0001}/normalized_events.parquet").limit(0)
     assert propensity.score_sessions(events, str(tmp_path / "model")).scores.count() == 0
+
+
+def test_similar_products_are_joined_in_all_tasks(spark):
+    # Made up for the test: few enough purchases to fit in one task.
+    bought = spark.createDataFrame([(f"u{i}", f"p{(i + j) % 7}", "purchase") for i in range(40) for j in range(3)], PURCHASE)
+    bought = recommend.baskets(bought).checkpoint()
+    joined = recommend.beside_bought(bought, recommend.similar_products(bought))
+    assert joined.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) and joined.count() == 40 * 3 * 4
