@@ -48,8 +48,8 @@ def stratified_sample(
             ),
         )
     )
-    # One row per stratum; adaptive execution broadcasts it when it is measured small.
-    candidates = keyed.join(sizes, stratum).where(F.col("_u") < F.col("_cut"))
+    # One row per stratum goes to the rows; else the rows of a large stratum would all go to one task.
+    candidates = keyed.join(F.broadcast(sizes), stratum).where(F.col("_u") < F.col("_cut"))
     short = (
         candidates.groupBy(stratum, "_k")
         .agg(F.count(F.lit(1)).alias("_c"))

@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clicktide.operators import sampling
 from clicktide.operators.sampling import sample_size, stratified_sample
+from clicktide.operators.sequence import ordered_scan
 from clicktide.operators.sketches import daily_user_summaries, users_of_ranges
 from clicktide.plans import insight
 from clicktide.sources.tables import normalized_events
@@ -221,3 +223,17 @@ def test_early_purchases_do_not_give_themselves_away(spark, tmp_path):
         scores.where("split = 'holdout'").selectExpr("propensity", "cast(purchased as double) AS purchased")
     )
     assert 0.4 < auc < 0.6
+
+
+def test_sampled_rows_are_not_gathered_by_stratum(spark, sf0001, monkeypatch):
+    scanned = []
+    monkeypatch.setattr(sampling, "ordered_scan", lambda df, *options: scanned.append(df) or ordered_scan(df, *options))
+    monkeypatch.setattr(type(spark.range(1)), "isEmpty", lambda df: True)
+    # Sizes of tables say nothing here, as for tables too large to know.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stratified_sample(normalized_events(spark, sf0001), "event_type", 0.01)
+        plan = scanned[0]._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
