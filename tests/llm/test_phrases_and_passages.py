@@ -60,6 +60,16 @@ def test_phrases_equal_a_count_of_all_phrases(docs, rows, monkeypatch, longest,
     assert {tuple(row) for row in found.collect()} == _expected_phrases(rows, longest, least)
 
 
+def test_few_shards_are_read_at_once(docs, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 300)
+    monkeypatch.setattr(phrases, "SHARDS_PER_FILE", 2)
+    monkeypatch.setattr(phrases, "stored", lambda df, name, **options: kept.setdefault(name, stored(df, name, **options)))
+    phrases.collocations(docs, 2, 4)
+    files = kept["phrase_index"].groupBy("_metadata.file_path").count().toPandas()["count"]
+    assert files.sum() == 12 and files.max() == 2
+
+
 def test_only_the_best_phrases_are_spelled_out_with_all_ties(docs, rows):
     expected = defaultdict(list)
     for row in _expected_phrases(rows, 5, 4):
