@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clicktide.operators import quality as q
 from clicktide.operators.dedup import latest_per_event
+from clicktide.operators.idfilter import id_filter, latest_of_repeated, part_by_filter, with_ids, without_ids
 from clicktide.operators.metrics import daily_active_users
 from clicktide.plans.layers import CLEANSE_BRONZE_TO_SILVER_SQL, run_cleanse
 from clicktide.session import ensure_checkpoint_dir, run_folder
@@ -82,40 +83,31 @@ def merge_into_clean(
     run_id = run_id or uuid.uuid4().hex
     ensure_checkpoint_dir(spark)
     new = _as_bronze(new_rows)
-    ids = new.where(F.col("event_id").isNotNull()).select("event_id").distinct()
+    ids = new.where(F.col("event_id").isNotNull()).select("event_id").distinct().checkpoint()
+    arriving = id_filter(ids)
     clean_exists = path_exists(spark, clean_path)
     clean = read_clean(spark, clean_path) if clean_exists else None
     parts = [new.where(F.col("event_id").isNotNull()).withColumns({"_stored": F.lit(False), "_clean": F.lit(False)})]
     if clean is not None:
-        # Two-phase lookup: a narrow scan (id, date) finds the dates that hold
-        # arriving ids; full rows are then read only from those date
-        # partitions (a filter on the partition column prunes the rest).  The
+        # Two-phase lookup: a narrow scan (id, date) finds the stored ids that
+        # arrive again and their dates; full rows are then read only from those
+        # date partitions (a filter on the partition column prunes the rest).  The
         # dates are calendar days: a short list, bounded by the table's range.
-        old_date_list = [
-            r.event_date
-            for r in clean.select("event_id", "event_date")
-            .join(ids, "event_id", "left_semi")
-            .select("event_date")
-            .distinct()
-            .collect()
-        ]
-        in_old_dates = clean.where(F.col("event_date").isin(old_date_list))
-        old_rows = in_old_dates.join(ids, "event_id", "left_semi")
+        again = with_ids(clean.select("event_id", "event_date"), ids, arriving).checkpoint()
+        again_filter = id_filter(again)
+        old_date_list = [r.event_date for r in again.select("event_date").distinct().collect()]
+        old_rows = with_ids(clean.where(F.col("event_date").isin(old_date_list)), again, again_filter)
         parts.append(old_rows.withColumns({"_corrupt_record": F.lit(None).cast("string"), "_stored": F.lit(True), "_clean": F.lit(True)}))
-    else:
-        old_date_list = []
     if path_exists(spark, quarantine_path):
+        # A retried run writes its own rejects anew.
+        rejects = read_quarantine(spark, quarantine_path).where(F.col("event_id").isNotNull() & (F.col("run") != run_id))
         parts.append(
-            read_quarantine(spark, quarantine_path)
-            # A retried run writes its own rejects anew.
-            .where(F.col("event_id").isNotNull() & (F.col("run") != run_id))
-            .join(ids, "event_id", "left_semi")
-            .select(*CLEAN_COLUMNS, "_corrupt_record", F.lit(True).alias("_stored"), F.lit(False).alias("_clean"))
+            with_ids(rejects, ids, arriving).select(*CLEAN_COLUMNS, "_corrupt_record", F.lit(True).alias("_stored"), F.lit(False).alias("_clean"))
         )
     candidates = parts[0]
     for p in parts[1:]:
         candidates = candidates.unionByName(p)
-    tagged = q.tag_reasons(latest_per_event(candidates), "_corrupt_record").checkpoint()
+    tagged = q.tag_reasons(latest_of_repeated(candidates), "_corrupt_record").checkpoint()
     valid = tagged.where(F.size("reasons") == 0)
     rejected = tagged.where((F.size("reasons") > 0) & ~F.col("_stored")).drop("_stored", "_clean").unionByName(
         q.tag_reasons(new.where(F.col("event_id").isNull()), "_corrupt_record")
@@ -125,15 +117,16 @@ def merge_into_clean(
     changed = valid.where("not _clean").select("event_date")
     if clean is not None:
         version = ("event_date", "ingest_ts", "source_file")
-        winners = tagged.select("event_id", "_clean", *[F.col(c).alias(f"_{c}") for c in version])
+        winners = part_by_filter(tagged, again_filter)[0].select("event_id", "_clean", *[F.col(c).alias(f"_{c}") for c in version])
         same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in version], F.col("_clean"))
         changed = changed.union(old_rows.join(winners, "event_id").where(~same).select("event_date"))
     touched = sorted(r.event_date for r in changed.distinct().collect())
     if before_change:
         before_change(touched)
-    winners_clean = valid.where(F.col("event_date").isin(touched)).select(*CLEAN_COLUMNS)
+    winners_clean = valid.where(F.col("event_date").isin(touched)).select(*CLEAN_COLUMNS).hint("rebalance", "event_date")
     if clean is not None:
-        kept = clean.where(F.col("event_date").isin(touched)).join(ids, "event_id", "left_anti")
+        # Rows that stay lie by date already and aren't shuffled.
+        kept = without_ids(clean.where(F.col("event_date").isin(touched)), again, again_filter, together="event_date")
         content = kept.unionByName(winners_clean)
     else:
         content = winners_clean
@@ -144,7 +137,7 @@ def merge_into_clean(
     results = run_concurrently(
         {
             "clean": lambda: write_table(
-                content, clean_path, mode="overwrite", partition_by=("event_date",), dynamic=True
+                content, clean_path, mode="overwrite", partition_by=("event_date",), dynamic=True, balanced=False
             ),
             "quarantine": lambda: write_counted(
                 rejected.select(*QUARANTINE_COLUMNS).withColumn("run", F.lit(run_id)),

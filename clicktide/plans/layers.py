@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clicktide.operators import quality as q
 from clicktide.operators import shape
+from clicktide.operators.idfilter import latest_of_repeated
 from clicktide.operators.ingest import event_log_as_bronze, to_bronze
 from clicktide.plans.metrics import write_metrics
 from clicktide.plans.sqlparts import EVENT_TS_PARSE_SQL, FLAT_SELECT_SQL, KEPT_CTE, PROPS_SELECT_SQL
@@ -169,6 +170,7 @@ def run_cleanse(
     quarantine_path: str,
     run_id: str = "full",
     quarantine_mode: str = "overwrite",
+    by_date: bool = False,
 ) -> CleanseResult:
     """Deduplicate and validate bronze; replace the clean and quarantine tables.
 
@@ -178,11 +180,16 @@ def run_cleanse(
     quarantine is empty.  Row counts are observed during the writes.  The
     quarantine is partitioned by ``run`` so later incremental merges can add
     their rejects as runs of their own; ``quarantine_mode="append"`` keeps the
-    rejects of earlier full runs as well.
+    rejects of earlier full runs as well.  Pass ``by_date=True`` for the rows of
+    a table that is partitioned by event date: most of them then stay where
+    they are read.
     """
     if "_corrupt_record" not in bronze.columns:
         bronze = bronze.withColumn("_corrupt_record", F.lit(None).cast("string"))
-    tagged = q.tagged_winners(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    winners = latest_of_repeated(bronze, together="event_date" if by_date else None)
+    if "event_ts_ts" not in bronze.columns:
+        winners = q.with_event_time(winners)
+    tagged = q.tag_reasons(winners, "_corrupt_record").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean, quarantine = q.split_clean(tagged)
         rejected = quarantine.withColumn("run", F.lit(run_id)).select(*QUARANTINE_COLUMNS, "run")
@@ -191,7 +198,9 @@ def run_cleanse(
                 "quarantine": lambda: write_counted(
                     rejected, quarantine_path, mode=quarantine_mode, partition_by=("run",)
                 ),
-                "clean": lambda: write_counted(clean.select(*CLEAN_COLUMNS), clean_path, partition_by=("event_date",)),
+                "clean": lambda: write_counted(
+                    clean.select(*CLEAN_COLUMNS), clean_path, partition_by=("event_date",), balanced=not by_date
+                ),
             }
         )
         n_quarantine, n_clean = counts["quarantine"], counts["clean"]
