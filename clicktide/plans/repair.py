@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.text import QUERY_WHITESPACE
 from clicktide.operators.dedup import latest_per_event
+from clicktide.operators.idfilter import id_filter, with_ids, without_ids
 from clicktide.operators.ingest import event_log_as_bronze
 from clicktide.operators.quality import tag_reasons, with_event_time
 from clicktide.plans.layers import run_cleanse
@@ -27,22 +28,23 @@ from clicktide.sources.swap import finish_replacements, replace_partitions
 from clicktide.sources.tables import event_log
 
 
-def replace_rows(before: DataFrame, after: DataFrame, path: str, keys: Sequence[str], log: str) -> None:
+def replace_rows(before: DataFrame, after: DataFrame, path: str, keys: Sequence[str], log: str, balanced: bool = True) -> None:
     """Replace the partitions that hold rows of ``before`` with the rows of ``after``."""
     had, has = ({tuple(row) for row in df.select(*keys).distinct().collect()} for df in (before, after))
-    replace_partitions(after, path, keys, log, emptied=sorted(had - has, key=str))
+    replace_partitions(after, path, keys, log, emptied=sorted(had - has, key=str), balanced=balanced)
 
 
 def _change_clean(spark: SparkSession, warehouse: str, ids: DataFrame, added: DataFrame) -> None:
     """Take events out of the clean table by id, put others in, and let all layers follow."""
     clean = read_clean(spark, f"{warehouse}/clean")
-    changed = clean.join(ids, "event_id", "left_semi").select("event_date").union(added.select("event_date"))
+    listed = id_filter(ids)
+    changed = with_ids(clean.select("event_id", "event_date"), ids, listed).select("event_date").union(added.select("event_date"))
     dates = sorted(row.event_date for row in changed.distinct().collect())
     if dates:
         note_dates(spark, warehouse, uuid.uuid4().hex, dates)
         rows = clean.where(F.col("event_date").isin(dates))
-        kept = rows.join(ids, "event_id", "left_anti").select(*CLEAN_COLUMNS).unionByName(added.select(*CLEAN_COLUMNS))
-        replace_rows(rows, kept, f"{warehouse}/clean", ["event_date"], f"{warehouse}/swap")
+        kept = without_ids(rows, ids, listed, together="event_date").unionByName(added.select(*CLEAN_COLUMNS).hint("rebalance", "event_date"))
+        replace_rows(rows, kept, f"{warehouse}/clean", ["event_date"], f"{warehouse}/swap", balanced=False)
 
 
 # ---------------------------------------------------------------- replay
@@ -55,7 +57,7 @@ def mended_event_type() -> Column:
 
 def recoverable_events(copies: DataFrame, rejected: DataFrame) -> DataFrame:
     """For each rejected ``event_id``, its newest copy that is valid once its type is mended; none without one."""
-    mended = with_event_time(copies.join(rejected, "event_id", "left_semi")).withColumn("event_type", mended_event_type())
+    mended = with_event_time(with_ids(copies, rejected, id_filter(rejected))).withColumn("event_type", mended_event_type())
     valid = tag_reasons(mended).where(F.size("reasons") == 0)
     return latest_per_event(valid.select(*CLEAN_COLUMNS))
 
@@ -70,7 +72,8 @@ def replay(spark: SparkSession, bronze: DataFrame, warehouse: str) -> DataFrame:
     finish_replacements(spark, f"{warehouse}/swap")
     quarantine = read_quarantine(spark, f"{warehouse}/quarantine")
     rejected = quarantine.where("event_id is not null").select("event_id").distinct()
-    rejected = rejected.join(read_clean(spark, f"{warehouse}/clean").select("event_id"), "event_id", "left_anti")
+    clean = with_ids(read_clean(spark, f"{warehouse}/clean").select("event_id"), rejected, id_filter(rejected))
+    rejected = rejected.join(clean, "event_id", "left_anti").checkpoint()
     recovered = recoverable_events(bronze, rejected).checkpoint()
     ids = recovered.select("event_id")
     _change_clean(spark, warehouse, ids, recovered)

@@ -27,15 +27,15 @@ def _note(spark: SparkSession, log: str, staged: str, plan: dict | None) -> None
     write_table(row.coalesce(1), f"{log}/replacements", mode="append")
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], log: str, emptied: Sequence[tuple] = ()) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], log: str, emptied: Sequence[tuple] = (), balanced: bool = True) -> None:
     """Replace all partitions that ``df`` has rows for, and empty those listed; all others stay untouched.
 
     ``df`` may read the table itself.  ``log`` is a folder for notes and copies.
-    The copy is removed when all is done.
+    The copy is removed when all is done.  Pass ``balanced=False`` if rows of a partition lie together in ``df``.
     """
     spark, staged = df.sparkSession, f"{log}/staged-{uuid.uuid4().hex}"
     write_table(df, staged)
-    plan = {"path": path, "keys": list(partition_by), "schema": df.schema.jsonValue(), "emptied": [[None if v is None else str(v) for v in values] for values in emptied]}
+    plan = {"path": path, "keys": list(partition_by), "schema": df.schema.jsonValue(), "balanced": balanced, "emptied": [[None if v is None else str(v) for v in values] for values in emptied]}
     _note(spark, log, staged, plan)
     finish_replacements(spark, log)
     folder = spark._jvm.org.apache.hadoop.fs.Path(staged)
@@ -55,7 +55,7 @@ def finish_replacements(spark: SparkSession, log: str) -> int:
         by_file = FILE in schema.names
         if by_file:
             rows = rows.repartition(*keys, FILE).drop(FILE)
-        write_table(rows, plan["path"], partition_by=keys, balanced=not by_file, dynamic=True)
+        write_table(rows, plan["path"], partition_by=keys, balanced=plan.get("balanced", True) and not by_file, dynamic=True)
         clear_partitions(spark, plan["path"], rows.schema, keys, [tuple(values) for values in plan["emptied"]])
         _note(spark, log, staged, None)
     return len(waiting)
