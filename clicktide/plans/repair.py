@@ -112,23 +112,26 @@ def erase_users(spark: SparkSession, warehouse: str, users: Sequence[str]) -> No
     finish_replacements(spark, swap)
     bronze, quarantine = read_bronze(spark, f"{warehouse}/bronze"), read_quarantine(spark, f"{warehouse}/quarantine")
     ids = bronze.where(belongs_to(users) & F.col("event_id").isNotNull()).select("event_id").distinct().checkpoint()
+    listed = id_filter(ids)
     _change_clean(spark, warehouse, ids, read_clean(spark, f"{warehouse}/clean").limit(0))
     finish_changes(spark, warehouse)
     for rows, name, keys in ((quarantine, "quarantine", ["run"]), (bronze, "bronze", ["event_date", "event_hour"])):
-        kept = rows.where(~belongs_to(users)).join(ids, "event_id", "left_anti").select(*rows.columns)
-        gone = rows.where(belongs_to(users)).select(*keys).union(rows.join(ids, "event_id", "left_semi").select(*keys)).distinct().checkpoint()
+        kept = without_ids(rows.where(~belongs_to(users)), ids, listed, together=keys[0])
+        copies = with_ids(rows.select("event_id", *keys), ids, listed)
+        gone = rows.where(belongs_to(users)).select(*keys).union(copies.select(*keys)).distinct().checkpoint()
         if gone.isEmpty():
             continue
         same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-        parts = gone.select(*[F.col(key).alias(f"_{key}") for key in keys])
-        replace_rows(gone, kept.join(parts, same, "left_semi"), f"{warehouse}/{name}", keys, swap)
+        # Partitions are runs or hours: a short list.
+        parts = F.broadcast(gone.select(*[F.col(key).alias(f"_{key}") for key in keys]))
+        replace_rows(gone, kept.join(parts, same, "left_semi"), f"{warehouse}/{name}", keys, swap, balanced=False)
 
 
 def erase_user_data(spark: SparkSession, data_dir: str, out_dir: str | None = None, users: Sequence[str] = ("user_0",)) -> DataFrame:
     """Build all layers from the event log, erase the users, and return what bronze still holds."""
     warehouse, log = out_dir or run_folder(spark, "erasure"), event_log(spark, data_dir)
     write_table(event_log_as_bronze(log), f"{warehouse}/bronze", partition_by=("event_date", "event_hour"))
-    run_cleanse(log, f"{warehouse}/clean", f"{warehouse}/quarantine")
+    run_cleanse(read_bronze(spark, f"{warehouse}/bronze"), f"{warehouse}/clean", f"{warehouse}/quarantine", by_date=True)
     refresh_dates(spark, warehouse)
     erase_users(spark, warehouse, users)
     return read_bronze(spark, f"{warehouse}/bronze").select(*log.columns)
