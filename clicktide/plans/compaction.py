@@ -38,7 +38,8 @@ def compact_bronze(spark: SparkSession, bronze_path: str, log: str, file_bytes:
     loose = before.where(F.col("files") > needed).select(*[F.col(key).alias(f"_{key}") for key in PARTITION], needed.alias("_needed"))
     if not loose.isEmpty():
         rows = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
-        packed = rows.join(loose, _same_partition(loose)).withColumn(FILE, F.floor(F.rand(7) * F.col("_needed")).cast("int"))
+        # The list of partitions is short. Sent to all tasks, it leaves the rows where they are read, whatever size Spark expects it to have.
+        packed = rows.join(F.broadcast(loose), _same_partition(loose)).withColumn(FILE, F.floor(F.rand(7) * F.col("_needed")).cast("int"))
         replace_partitions(packed.select(*BRONZE_SCHEMA.names, FILE), bronze_path, PARTITION, log)
     spark.catalog.refreshByPath(bronze_path)
     after = partition_files(spark, bronze_path).select(*[F.col(key).alias(f"_{key}") for key in PARTITION], "rows", F.col("files").alias("files_after"))
