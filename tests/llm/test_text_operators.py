@@ -20,7 +20,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.llm import exactdedup, lengths, mixing, ngrammodel, repeats, shinglejoin, tokenfiles, toxicity
-from clicktide.llm.arrow import stored
+from clicktide.llm.arrow import BATCH_BYTES, map_texts, stored
 from clicktide.llm.bytebpe import byte_bpe_encoder
 from clicktide.llm.components import components
 from clicktide.llm.queries import BYTE_BPE, tokenizer_file
@@ -292,6 +292,19 @@ def test_thresholds_come_from_all_labelled_documents(spark, monkeypatch):
     assert flagged == set(range(0, 600, 2))
 
 
+def test_few_bytes_of_texts_are_sent_at_once(spark):
+    size = 100_000
+    texts = spark.range(200, numPartitions=1).select("id", F.repeat(F.lit("a"), F.when(F.col("id") == 7, 60 * size).otherwise(size)).alias("text"))
+
+    def whole_batch(part: pa.RecordBatch) -> pa.RecordBatch:
+        first, sent = part["text"].buffers()[1:]
+        return pa.RecordBatch.from_arrays([part["id"], pa.array([sent.size] * len(part))], ["id", "sent"])
+
+    found = {r.id: r.sent for r in map_texts(texts, whole_batch, "id long, sent long").collect()}
+    assert sorted(found) == list(range(200))
+    assert max(sent for i, sent in found.items() if i > 100) < BATCH_BYTES + 2 * size
+
+
 def test_toxicity_scores_odd_texts_and_needs_no_labels(spark, docs):
     none = spark.createDataFrame([(0, None), (3, 1)], "doc_id long, toxic int")
     model = toxicity.fit(docs, none, docs.doc_id >= 0)
